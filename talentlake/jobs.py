@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from talentlake.metrics import mobility, pay, surveys, talent, workforce
 from talentlake.plans import reports
 from talentlake.plans.warehouse import Warehouse
 
@@ -135,3 +136,190 @@ def top_channels_by_product(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_category_comparison(spark: SparkSession, root: str) -> DataFrame:
     return reports.channel_category_comparison(Warehouse(spark, root))
+
+
+# ----------------------------------------------------------------- workforce metrics
+
+
+def headcount_by_dimension(spark: SparkSession, root: str) -> DataFrame:
+    return workforce.headcount_by_dimension(Warehouse(spark, root))
+
+
+def manager_ratio(spark: SparkSession, root: str) -> DataFrame:
+    return workforce.manager_ratio(Warehouse(spark, root))
+
+
+def headcount_trend(spark: SparkSession, root: str) -> DataFrame:
+    return workforce.headcount_trend(Warehouse(spark, root))
+
+
+def diversity_representation(spark: SparkSession, root: str) -> DataFrame:
+    return workforce.diversity_representation(Warehouse(spark, root))
+
+
+def diversity_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    return workforce.diversity_dashboard(Warehouse(spark, root))
+
+
+def average_tenure(spark: SparkSession, root: str) -> DataFrame:
+    return workforce.average_tenure(Warehouse(spark, root))
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return workforce.cohort_retention(Warehouse(spark, root))
+
+
+def turnover_rates(spark: SparkSession, root: str) -> DataFrame:
+    return workforce.turnover_rates(Warehouse(spark, root))
+
+
+def turnover_ytd(spark: SparkSession, root: str) -> DataFrame:
+    return workforce.turnover_ytd(Warehouse(spark, root))
+
+
+def turnover_by_performance(spark: SparkSession, root: str) -> DataFrame:
+    return workforce.turnover_by_performance(Warehouse(spark, root))
+
+
+def high_performer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return workforce.high_performer_retention(Warehouse(spark, root))
+
+
+# ----------------------------------------------------------------- mobility metrics
+
+
+def mobility_rates(spark: SparkSession, root: str) -> DataFrame:
+    return mobility.mobility_rates(Warehouse(spark, root))
+
+
+def average_time_in_role(spark: SparkSession, root: str) -> DataFrame:
+    return mobility.average_time_in_role(Warehouse(spark, root))
+
+
+def promotion_velocity(spark: SparkSession, root: str) -> DataFrame:
+    return mobility.promotion_velocity(Warehouse(spark, root))
+
+
+def movement_success_rate(spark: SparkSession, root: str) -> DataFrame:
+    return mobility.movement_success_rate(Warehouse(spark, root))
+
+
+def high_potential_movement_rate(spark: SparkSession, root: str) -> DataFrame:
+    return mobility.high_potential_movement_rate(Warehouse(spark, root))
+
+
+def internal_promotion_share(spark: SparkSession, root: str) -> DataFrame:
+    return mobility.internal_promotion_share(Warehouse(spark, root))
+
+
+def mobility_trend(spark: SparkSession, root: str) -> DataFrame:
+    return mobility.mobility_trend(Warehouse(spark, root))
+
+
+# ----------------------------------------------------------------- pay metrics
+
+
+def compensation_by_level(spark: SparkSession, root: str) -> DataFrame:
+    return pay.compensation_by_level(Warehouse(spark, root))
+
+
+def compensation_cost_per_employee(spark: SparkSession, root: str) -> DataFrame:
+    return pay.compensation_cost_per_employee(Warehouse(spark, root))
+
+
+def pay_gap(spark: SparkSession, root: str) -> DataFrame:
+    return pay.pay_gap(Warehouse(spark, root))
+
+
+def pay_percentiles_by_level(spark: SparkSession, root: str) -> DataFrame:
+    return pay.pay_percentiles_by_level(Warehouse(spark, root))
+
+
+def hr_costs(spark: SparkSession, root: str) -> DataFrame:
+    return pay.hr_costs(Warehouse(spark, root))
+
+
+# ----------------------------------------------------------------- surveys metrics
+
+
+def enps(spark: SparkSession, root: str) -> DataFrame:
+    return surveys.enps(Warehouse(spark, root))
+
+
+def engagement_score(spark: SparkSession, root: str) -> DataFrame:
+    return surveys.engagement_score(Warehouse(spark, root))
+
+
+def latest_satisfaction(spark: SparkSession, root: str) -> DataFrame:
+    return surveys.latest_satisfaction(Warehouse(spark, root))
+
+
+def work_life_balance_index(spark: SparkSession, root: str) -> DataFrame:
+    return surveys.work_life_balance_index(Warehouse(spark, root))
+
+
+def diversity_inclusion_index(spark: SparkSession, root: str) -> DataFrame:
+    return surveys.diversity_inclusion_index(Warehouse(spark, root))
+
+
+# ----------------------------------------------------------------- talent metrics
+
+
+def recruitment_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return talent.recruitment_metrics(Warehouse(spark, root))
+
+
+def source_effectiveness(spark: SparkSession, root: str) -> DataFrame:
+    return talent.source_effectiveness(Warehouse(spark, root))
+
+
+def time_to_fill_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return talent.time_to_fill_by_department(Warehouse(spark, root))
+
+
+def recruitment_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return talent.recruitment_funnel(Warehouse(spark, root))
+
+
+def talent_bench_report(spark: SparkSession, root: str) -> DataFrame:
+    return talent.talent_bench_report(Warehouse(spark, root))
+
+
+def training_hours_per_employee(spark: SparkSession, root: str) -> DataFrame:
+    return talent.training_hours_per_employee(Warehouse(spark, root))
+
+
+def training_completion_rate(spark: SparkSession, root: str) -> DataFrame:
+    return talent.training_completion_rate(Warehouse(spark, root))
+
+
+def training_completion_by_program(spark: SparkSession, root: str) -> DataFrame:
+    return talent.training_completion_by_program(Warehouse(spark, root))
+
+
+def training_compliance_rate(spark: SparkSession, root: str) -> DataFrame:
+    return talent.training_compliance_rate(Warehouse(spark, root))
+
+
+def skill_gap(spark: SparkSession, root: str) -> DataFrame:
+    return talent.skill_gap(Warehouse(spark, root))
+
+
+def rating_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return talent.rating_distribution(Warehouse(spark, root))
+
+
+def goal_achievement_rate(spark: SparkSession, root: str) -> DataFrame:
+    return talent.goal_achievement_rate(Warehouse(spark, root))
+
+
+def performance_improvement_rate(spark: SparkSession, root: str) -> DataFrame:
+    return talent.performance_improvement_rate(Warehouse(spark, root))
+
+
+def promotion_readiness_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return talent.promotion_readiness_matrix(Warehouse(spark, root))
+
+
+def development_plans(spark: SparkSession, root: str) -> DataFrame:
+    return talent.development_plans(Warehouse(spark, root))
