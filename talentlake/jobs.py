@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talentlake.metrics import mobility, pay, surveys, talent, workforce
-from talentlake.plans import reports
+from talentlake.metrics import channels, mobility, pay, surveys, talent, workforce
+from talentlake.plans import hierarchies, reports
 from talentlake.plans.warehouse import Warehouse
 
 
@@ -323,3 +323,53 @@ def promotion_readiness_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def development_plans(spark: SparkSession, root: str) -> DataFrame:
     return talent.development_plans(Warehouse(spark, root))
+
+
+# ----------------------------------------------------------------- channel metrics
+
+
+def channel_sales_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return channels.channel_sales_metrics(Warehouse(spark, root))
+
+
+def customer_acquisition_rate(spark: SparkSession, root: str) -> DataFrame:
+    return channels.customer_acquisition_rate(Warehouse(spark, root))
+
+
+def channel_market_share(spark: SparkSession, root: str) -> DataFrame:
+    return channels.channel_market_share(Warehouse(spark, root))
+
+
+def digital_conversion_rate(spark: SparkSession, root: str) -> DataFrame:
+    return channels.digital_conversion_rate(Warehouse(spark, root))
+
+
+def channel_trend(spark: SparkSession, root: str) -> DataFrame:
+    return channels.channel_trend(Warehouse(spark, root))
+
+
+def channel_customer_reach(spark: SparkSession, root: str) -> DataFrame:
+    return channels.channel_customer_reach(Warehouse(spark, root))
+
+
+# ----------------------------------------------------------------- hierarchies
+
+
+def flatten_department_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    return hierarchies.flatten_department_hierarchy(Warehouse(spark, root))
+
+
+def employee_reporting_chain(spark: SparkSession, root: str) -> DataFrame:
+    return hierarchies.employee_reporting_chain(Warehouse(spark, root))
+
+
+def rollup_department_headcount(spark: SparkSession, root: str) -> DataFrame:
+    return hierarchies.rollup_department_headcount(Warehouse(spark, root))
+
+
+def rollup_channel_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    return hierarchies.rollup_channel_hierarchy(Warehouse(spark, root))
+
+
+def team_performance(spark: SparkSession, root: str) -> DataFrame:
+    return hierarchies.team_performance(Warehouse(spark, root))
