@@ -10,10 +10,12 @@ push filters all the way to the Parquet scans.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from talentlake.metrics import channels, mobility, pay, surveys, talent, workforce
-from talentlake.plans import hierarchies, reports
+from talentlake.plans import governance, hierarchies, quality, reports, silver
 from talentlake.plans.warehouse import Warehouse
+from talentlake.sources.feeds import Feeds
 
 
 # ----------------------------------------------------------------- dimensions
@@ -373,3 +375,68 @@ def rollup_channel_hierarchy(spark: SparkSession, root: str) -> DataFrame:
 
 def team_performance(spark: SparkSession, root: str) -> DataFrame:
     return hierarchies.team_performance(Warehouse(spark, root))
+
+
+# ----------------------------------------------------------------- silver, quality and privacy
+
+def clean_employee_records(spark: SparkSession, root: str) -> DataFrame:
+    return silver.clean_employee_records(Feeds(spark, root).hris_employees)
+
+
+def validate_employee_batch(spark: SparkSession, root: str) -> DataFrame:
+    return quality.validate_employee_batch(Feeds(spark, root).hris_employees)
+
+
+def quarantine_invalid_reviews(spark: SparkSession, root: str) -> DataFrame:
+    feeds = Feeds(spark, root)
+    return quality.quarantine_invalid_reviews(feeds.perf_reviews, feeds.distinct_job_events)
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_foreign_keys(Feeds(spark, root))
+
+
+def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique_keys(Feeds(spark, root))
+
+
+def check_row_rules(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_row_rules(Feeds(spark, root))
+
+
+def quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_scorecard(Feeds(spark, root))
+
+
+def batch_lineage(spark: SparkSession, root: str) -> DataFrame:
+    return quality.batch_lineage(Feeds(spark, root).hris_employees)
+
+
+def mask_employee_pii(spark: SparkSession, root: str) -> DataFrame:
+    records = silver.clean_employee_records(Feeds(spark, root).hris_employees)
+    return governance.mask_employee_pii(records, governance.token_secret(spark))
+
+
+def encrypt_sensitive_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Current employee records with national id and current pay encrypted."""
+    wh = Warehouse(spark, root)
+    records = silver.clean_employee_records(wh.feeds.hris_employees).select(
+        "employee_id", "national_id", "email", "phone")
+    pay = hierarchies.latest_job_state(wh).select(
+        F.col("employee_id").alias("_p_emp"), "base_salary", "total_compensation")
+    df = records.join(pay, F.col("employee_id") == F.col("_p_emp"), "left").drop("_p_emp")
+    return governance.encrypt_columns(df, list(governance.SENSITIVE_COLUMNS), governance.encryption_key(spark))
+
+
+def erase_subjects(spark: SparkSession, root: str) -> DataFrame:
+    feeds = Feeds(spark, root)
+    return governance.erase_subjects(feeds, governance.default_erasure_subjects(feeds))
+
+
+def export_subjects(spark: SparkSession, root: str) -> DataFrame:
+    feeds = Feeds(spark, root)
+    return governance.export_subjects(feeds, governance.default_export_subjects(feeds))
+
+
+def apply_survey_retention(spark: SparkSession, root: str) -> DataFrame:
+    return governance.apply_survey_retention(Feeds(spark, root).engagement_surveys)
