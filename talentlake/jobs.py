@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.metrics import channels, mobility, pay, surveys, talent, workforce
+from talentlake.metrics import channels, mobility, pay, reporting, surveys, talent, workforce
 from talentlake.plans import governance, hierarchies, quality, reports, silver
 from talentlake.plans.warehouse import Warehouse
 from talentlake.sources.feeds import Feeds
@@ -440,3 +440,34 @@ def export_subjects(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_survey_retention(spark: SparkSession, root: str) -> DataFrame:
     return governance.apply_survey_retention(Feeds(spark, root).engagement_surveys)
+
+
+# ----------------------------------------------------------------- reporting tables
+
+
+def hr_summary_report(spark: SparkSession, root: str) -> DataFrame:
+    return reporting.hr_summary_report(Warehouse(spark, root))
+
+
+def employee_lifecycle_report(spark: SparkSession, root: str) -> DataFrame:
+    return reporting.employee_lifecycle_report(Warehouse(spark, root))
+
+
+def agg_monthly_headcount(spark: SparkSession, root: str) -> DataFrame:
+    return reporting.agg_monthly_headcount(Warehouse(spark, root))
+
+
+def succession_readiness(spark: SparkSession, root: str) -> DataFrame:
+    return reporting.succession_readiness(Warehouse(spark, root))
+
+
+def skill_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return reporting.skill_demand_forecast(Warehouse(spark, root))
+
+
+def feedback_360(spark: SparkSession, root: str) -> DataFrame:
+    return reporting.feedback_360(Warehouse(spark, root))
+
+
+def mark_holidays_and_fiscal_year(spark: SparkSession, root: str) -> DataFrame:
+    return reporting.mark_holidays_and_fiscal_year(Warehouse(spark, root))

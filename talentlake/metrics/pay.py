@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.functions import derived as D
-from talentlake.metrics.workforce import LATEST_MONTH_END, active_rows, month_end_calendar, with_employee_version
+from talentlake.metrics.workforce import (LATEST_MONTH_END, active_on, active_rows, month_end_calendar,
+                                          with_employee_version)
 from talentlake.operators.asof import join_valid_version
-from talentlake.operators.quantiles import exact_median
+from talentlake.operators.quantiles import exact_median, value_counts
 from talentlake.plans.warehouse import Warehouse
 
 
@@ -38,16 +39,24 @@ def pay_gap(wh: Warehouse, on: str = LATEST_MONTH_END) -> DataFrame:
 
     Medians are exact and computed by :func:`exact_median`, which never
     gathers a whole level into one task."""
-    rows = active_rows(wh).filter((F.col("snapshot_date") == F.lit(on).cast("date"))
-                                  & F.col("base_salary").isNotNull())
+    rows = active_on(wh, on).filter(F.col("base_salary").isNotNull())
     rows = with_employee_version(rows, wh, {"gender": "gender"})
     rows = with_job_level(rows, wh).filter(F.col("gender").isin("Male", "Female"))
-    stats = rows.groupBy("job_level").agg(
-        D.count_true(F.col("gender") == "Male").alias("male_count"),
-        D.count_true(F.col("gender") == "Female").alias("female_count"),
-        D.mean(F.when(F.col("gender") == "Male", F.col("base_salary"))).alias("male_mean"),
-        D.mean(F.when(F.col("gender") == "Female", F.col("base_salary"))).alias("female_mean"))
-    med = exact_median(rows, ["job_level", "gender"], "base_salary")
+    # one pass over the rows: counts per distinct salary feed both the
+    # means and the medians
+    vals = value_counts(rows, ["job_level", "gender"], "base_salary")
+
+    def side(g, what):
+        hit = F.col("gender") == g
+        if what == "count":
+            return F.coalesce(F.sum(F.when(hit, F.col("_n"))), F.lit(0)).cast("bigint")
+        total = F.sum(F.when(hit, F.col("base_salary") * F.col("_n")))
+        return F.try_divide(total.cast("double"), F.sum(F.when(hit, F.col("_n"))).cast("double"))
+
+    stats = vals.groupBy("job_level").agg(
+        side("Male", "count").alias("male_count"), side("Female", "count").alias("female_count"),
+        side("Male", "mean").alias("male_mean"), side("Female", "mean").alias("female_mean"))
+    med = exact_median(vals, ["job_level", "gender"], "base_salary", counted=True)
     med = med.groupBy("job_level").agg(
         F.max(F.when(F.col("gender") == "Male", F.col("median"))).alias("male_median"),
         F.max(F.when(F.col("gender") == "Female", F.col("median"))).alias("female_median"))
@@ -65,7 +74,8 @@ def pay_gap(wh: Warehouse, on: str = LATEST_MONTH_END) -> DataFrame:
 def pay_percentiles_by_level(wh: Warehouse, year: int = 2025, accuracy: int = 10000) -> DataFrame:
     """Approximate pay percentiles with a mergeable sketch (map-side partial
     aggregation); relative rank error is about 1 / accuracy."""
-    rows = active_rows(wh).filter((F.year("snapshot_date") == year) & F.col("base_salary").isNotNull())
+    rows = active_rows(wh, f"{year}-01-01", f"{year}-12-31").filter(
+        (F.year("snapshot_date") == year) & F.col("base_salary").isNotNull())
     rows = with_job_level(rows, wh)
     pct = F.percentile_approx("base_salary", [0.1, 0.5, 0.9], accuracy)
     out = rows.groupBy("job_level").agg(F.count(F.lit(1)).alias("row_count"), pct.alias("_p"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlake.functions import derived as D
-from talentlake.metrics.workforce import LATEST_MONTH_END, active_rows, month_end_calendar, rating_band
+from talentlake.metrics.workforce import LATEST_MONTH_END, active_on, active_rows, month_end_calendar, rating_band
 from talentlake.operators.asof import join_valid_version
 from talentlake.operators.dedupe import latest_per_key
 from talentlake.operators.intervals import lookup_as_of
@@ -91,7 +91,7 @@ def talent_bench_report(wh: Warehouse, on: str = LATEST_MONTH_END) -> DataFrame:
         F.count(F.lit(1)).alias("open_requisitions"))
     ready_ids = latest_review_by(wh, "9999-12-31").filter(F.col("promotion_readiness") == "Ready").select(
         "employee_id")
-    ready = (active_rows(wh).filter(F.col("snapshot_date") == F.lit(on).cast("date"))
+    ready = (active_on(wh, on)
              .join(ready_ids, "employee_id", "left_semi")
              .groupBy("department_id").agg(F.count(F.lit(1)).alias("ready_employees")))
     df = opened.join(ready, "department_id", "full")
@@ -147,7 +147,7 @@ def skill_gap(wh: Warehouse, on: str = LATEST_MONTH_END) -> DataFrame:
     Held skills are collected per employee (a handful of courses each), so
     the array set operations stay row-local."""
     day = F.lit(on).cast("date")
-    people = active_rows(wh).filter(F.col("snapshot_date") == day).select(
+    people = active_on(wh, on).select(
         "employee_id", "position_id", "snapshot_date")
     people = join_valid_version(people, wh.position_dim, "position_id", "position_id", "snapshot_date",
                                 {"required_skills": "_req"}, how="left")
@@ -195,7 +195,7 @@ def performance_improvement_rate(wh: Warehouse, target: float = 3.0) -> DataFram
 
 
 def promotion_readiness_matrix(wh: Warehouse, on: str = LATEST_MONTH_END) -> DataFrame:
-    people = active_rows(wh).filter(F.col("snapshot_date") == F.lit(on).cast("date")).select("employee_id")
+    people = active_on(wh, on).select("employee_id")
     latest = latest_review_by(wh, on).select(F.col("employee_id").alias("_r_emp"), "promotion_readiness",
                                              "potential_rating")
     df = people.join(latest, F.col("employee_id") == F.col("_r_emp"), "left")
@@ -206,7 +206,7 @@ def promotion_readiness_matrix(wh: Warehouse, on: str = LATEST_MONTH_END) -> Dat
 
 def development_plans(wh: Warehouse, on: str = LATEST_MONTH_END, since: str = "2025-01-01") -> DataFrame:
     day = F.lit(on).cast("date")
-    people = active_rows(wh).filter(F.col("snapshot_date") == day).select("employee_id")
+    people = active_on(wh, on).select("employee_id")
     latest = latest_review_by(wh, on).select(F.col("employee_id").alias("_r_emp"), "development_priority")
     t = wh.training_fact.filter(F.col("training_date").between(F.lit(since).cast("date"), day))
     t = t.groupBy(F.col("employee_id").alias("_t_emp")).agg(

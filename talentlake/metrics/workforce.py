@@ -25,12 +25,22 @@ def with_employee_version(snap: DataFrame, wh: Warehouse, columns: dict[str, str
                           how: str = "left") -> DataFrame:
     """Attach attributes of the employee's dimension version valid on the
     snapshot date."""
-    return join_valid_version(snap, wh.employee_dim, "employee_id", "employee_id",
+    return join_valid_version(snap, wh.employee_versions, "employee_id", "employee_id",
                               "snapshot_date", columns, how=how, prefix="_ev")
 
 
-def active_rows(wh: Warehouse) -> DataFrame:
-    return wh.employee_snapshot.filter(F.col("is_active_employee"))
+def active_rows(wh: Warehouse, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Active snapshot rows, expanded only for month ends in [start, end]."""
+    if start is None and end is None:
+        snap = wh.employee_snapshot
+    else:
+        snap = wh.snapshot_between(start or SNAPSHOT_START, end or SNAPSHOT_END)
+    return snap.filter(F.col("is_active_employee"))
+
+
+def active_on(wh: Warehouse, on: str) -> DataFrame:
+    """Active snapshot rows of one month end."""
+    return active_rows(wh, on, on).filter(F.col("snapshot_date") == F.lit(on).cast("date"))
 
 
 def month_end_calendar(spark, start: str = SNAPSHOT_START, end: str = SNAPSHOT_END) -> DataFrame:
@@ -89,7 +99,7 @@ def headcount_trend(wh: Warehouse) -> DataFrame:
 
 
 def _latest_active(wh: Warehouse, on: str = LATEST_MONTH_END) -> DataFrame:
-    return active_rows(wh).filter(F.col("snapshot_date") == F.lit(on).cast("date"))
+    return active_on(wh, on)
 
 
 def diversity_representation(wh: Warehouse, on: str = LATEST_MONTH_END) -> DataFrame:
@@ -248,7 +258,7 @@ def high_performer_retention(wh: Warehouse, first_year: int = 2022, last_year: i
     ever sorts the whole population.
     """
     year_ends = [f"{y - 1}-12-31" for y in range(first_year, last_year + 1)]
-    pop = (active_rows(wh)
+    pop = (active_rows(wh, f"{first_year - 1}-01-01", f"{last_year - 1}-12-31")
            .filter(F.col("snapshot_date").isin(*[F.lit(d).cast("date") for d in year_ends])
                    & F.col("performance_score").isNotNull())
            .select((F.year("snapshot_date") + 1).alias("year_number"), "employee_id",

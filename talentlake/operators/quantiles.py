@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from talentlake.session import checkpoint_dir
+
 DEFAULT_RANGES = 1024
 
 
@@ -22,15 +24,26 @@ def _null_safe(groups: list[str], a: str, b: str):
     return cond
 
 
+def value_counts(df: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """Rows per group and distinct non-null value (``_n``); partial
+    aggregation combines a hot value on the map side."""
+    return df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def cumulative_counts(df: DataFrame, groups: list[str], value: str,
-                      ranges: int = DEFAULT_RANGES) -> DataFrame:
+                      ranges: int = DEFAULT_RANGES, counted: bool = False) -> DataFrame:
     """One row per group and distinct non-null ``value`` with ``_n`` (rows
     holding it), ``_cum`` (rows at or below it) and ``_total`` (group rows).
-    A null group key is a group of its own."""
+    A null group key is a group of its own. With ``counted`` the input is
+    already the output of :func:`value_counts`."""
     groups = list(groups) or ["_all"]
     if "_all" in groups and "_all" not in df.columns:
         df = df.withColumn("_all", F.lit(0))
-    vals = df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+    vals = df if counted else value_counts(df, groups, value)
+    # the per-value counts feed three branches below; materialising them in
+    # the checkpoint folder computes the input plan once and cuts lineage
+    checkpoint_dir(vals.sparkSession)
+    vals = vals.checkpoint(eager=True)
     v = F.col(value).cast("double")
     bounds = vals.groupBy(*groups).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
     width = F.greatest((F.col("b._hi") - F.col("b._lo")) / ranges, F.lit(1e-9))
@@ -55,9 +68,10 @@ def _holds(rank):
     return (F.col("_cum") - F.col("_n") < rank) & (rank <= F.col("_cum"))
 
 
-def exact_median(df: DataFrame, groups: list[str], value: str, out: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, groups: list[str], value: str, out: str = "median",
+                 counted: bool = False) -> DataFrame:
     """Median per group; for an even count the mean of the two middle values."""
-    c = cumulative_counts(df, groups, value)
+    c = cumulative_counts(df, groups, value, counted=counted)
     keys = list(groups) or ["_all"]
     lo_rank = F.floor((F.col("_total") + 1) / 2)
     hi_rank = F.ceil((F.col("_total") + 1) / 2)

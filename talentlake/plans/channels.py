@@ -60,10 +60,10 @@ def sales_actuals(distinct_sales: DataFrame) -> DataFrame:
                       "sales_amount", "premium_amount", "commission_amount", "policies",
                       "is_new_customer", "is_renewal"))
     return fanned.groupBy("aggregation_level", "period_start", "channel_id", "product_id").agg(
-        F.sum("sales_amount").cast("decimal(15,2)").alias("total_sales_amount"),
-        F.sum("premium_amount").cast("decimal(15,2)").alias("total_premium_amount"),
-        F.sum("commission_amount").cast("decimal(12,2)").alias("commission_earned"),
-        F.sum("policies").cast("int").alias("number_of_policies_sold"),
+        F.sum("sales_amount").alias("total_sales_amount"),
+        F.sum("premium_amount").alias("total_premium_amount"),
+        F.sum("commission_amount").alias("commission_earned"),
+        F.sum("policies").alias("number_of_policies_sold"),
         D.count_true(F.col("is_new_customer")).cast("int").alias("number_of_new_customers"),
         D.count_true(F.col("is_renewal")).cast("int").alias("number_of_renewals"))
 
@@ -96,21 +96,32 @@ def achievement_rows(distinct_sales: DataFrame, channel_periods: DataFrame) -> D
             .withColumn("performance_tier", D.performance_tier(F.col("sales_achievement_rate"))))
 
 
+# Stored types of the summed measures; sums are computed wide and checked
+# against these before the cast, so an overflow is quarantined, not fatal.
+SUM_TYPES = {"total_sales_amount": ("decimal(15,2)", 10 ** 13), "total_premium_amount": ("decimal(15,2)", 10 ** 13),
+             "commission_earned": ("decimal(12,2)", 10 ** 10), "number_of_policies_sold": ("int", 2 ** 31)}
+
+
 def _overflows() -> F.Column:
     cond = F.lit(False)
     for c in RATE_COLS:
         cond = cond | F.coalesce(F.abs(F.col(c)) >= 10000, F.lit(False))
+    for c, (_, bound) in SUM_TYPES.items():
+        cond = cond | F.coalesce(F.abs(F.col(c)) >= bound, F.lit(False))
     return cond
 
 
 def split_channel_achievement(distinct_sales: DataFrame, channel_periods: DataFrame):
     """(fact, quarantined): rows whose achievement rate overflows
-    decimal(6,2) are quarantined instead of failing the load."""
+    decimal(6,2), or whose sums overflow their stored types, are
+    quarantined instead of failing the load."""
     rows = achievement_rows(distinct_sales, channel_periods)
     bad = rows.filter(_overflows())
     good = rows.filter(~_overflows())
     for c in RATE_COLS:
         good = good.withColumn(c, F.col(c).cast("decimal(6,2)"))
+    for c, (dtype, _) in SUM_TYPES.items():
+        good = good.withColumn(c, F.col(c).cast(dtype))
     return good.select(*ACHIEVEMENT_COLUMNS), bad
 
 

@@ -25,7 +25,7 @@ def _ym(date_col: str):
 
 def headcount_by_department(wh: Warehouse, since: str = "2024-01-01") -> DataFrame:
     """Active headcount, hires and terminations per snapshot date and department."""
-    snap = wh.employee_snapshot.filter(F.col("snapshot_date") >= F.lit(since).cast("date"))
+    snap = wh.snapshot_between(since, "9999-12-31").filter(F.col("snapshot_date") >= F.lit(since).cast("date"))
     df = join_valid_version(snap, wh.department_dim, "department_id", "department_id",
                             "snapshot_date", {"department_name": "department_name",
                                               "division": "division"})
@@ -71,7 +71,7 @@ def headcount_multidimensional(wh: Warehouse) -> DataFrame:
     """Headcount, female share, mean age and tenure by month, department,
     family, level and region, counting only current employee versions."""
     snap = wh.employee_snapshot
-    df = join_valid_version(snap, wh.employee_dim, "employee_id", "employee_id", "snapshot_date",
+    df = join_valid_version(snap, wh.employee_versions, "employee_id", "employee_id", "snapshot_date",
                             {"gender": "_gender", "is_current": "_emp_current"}, prefix="_e")
     df = df.filter(F.col("_emp_current"))
     df = join_valid_version(df, wh.department_dim, "department_id", "department_id",
@@ -257,7 +257,7 @@ def department_mobility_matrix(wh: Warehouse, min_count: int = 5) -> DataFrame:
 def high_potential_movements(wh: Warehouse, since: str = "2024-01-01") -> DataFrame:
     m = wh.movement_fact.filter(F.col("is_high_potential")
                                 & (F.col("effective_date") >= F.lit(since).cast("date")))
-    m = join_valid_version(m, wh.employee_dim, "employee_id", "employee_id", "effective_date",
+    m = join_valid_version(m, wh.employee_versions, "employee_id", "employee_id", "effective_date",
                            {"full_name": "full_name"}, prefix="_e")
     m = join_valid_version(m, wh.department_dim, "previous_department_id", "department_id",
                            "effective_date", {"department_name": "from_dept"}, prefix="_f")

@@ -29,6 +29,12 @@ class Warehouse:
     def employee_dim(self) -> DataFrame:
         return dims.build_employee_dimension(self.feeds.hris_employees)
 
+    @cached_property
+    def employee_versions(self) -> DataFrame:
+        """Employee versions without surrogate keys: what date look-ups
+        need, without the key assignment's extra stages."""
+        return dims.employee_versions(self.feeds.hris_employees)
+
     @cached_property
     def department_dim(self) -> DataFrame:
         return dims.build_department_dimension(self.feeds.org_units)
@@ -64,7 +70,14 @@ class Warehouse:
 
     @cached_property
     def employee_snapshot(self) -> DataFrame:
-        return snap.build_employee_snapshot(self.job_states, self.employee_dim, self.rating_records)
+        return snap.build_employee_snapshot(self.job_states, self.employee_versions, self.rating_records)
+
+    def snapshot_between(self, start: str, end: str) -> DataFrame:
+        """The snapshot restricted to month ends in [start, end]; only those
+        dates are expanded, so a single-date report never builds the whole
+        history."""
+        return snap.build_employee_snapshot(self.job_states, self.employee_versions, self.rating_records,
+                                            max(start, snap.SNAPSHOT_START), min(end, snap.SNAPSHOT_END))
 
     @cached_property
     def recruitment_fact(self) -> DataFrame:
@@ -81,7 +94,7 @@ class Warehouse:
     @cached_property
     def turnover_fact(self) -> DataFrame:
         return facts.build_turnover_fact(self.job_states, self.feeds.hris_employees,
-                                         self.employee_dim, self.performance_fact)
+                                         self.employee_versions, self.performance_fact)
 
     @cached_property
     def movement_fact(self) -> DataFrame:
