@@ -16,6 +16,7 @@ from talentlake.metrics import channels, mobility, pay, reporting, surveys, tale
 from talentlake.plans import governance, hierarchies, quality, reports, silver
 from talentlake.plans.warehouse import Warehouse
 from talentlake.sources.feeds import Feeds
+from talentlake.streaming import live
 
 
 # ----------------------------------------------------------------- dimensions
@@ -471,3 +472,21 @@ def feedback_360(spark: SparkSession, root: str) -> DataFrame:
 
 def mark_holidays_and_fiscal_year(spark: SparkSession, root: str) -> DataFrame:
     return reporting.mark_holidays_and_fiscal_year(Warehouse(spark, root))
+
+
+# ----------------------------------------------------------------- streaming
+
+def live_channel_sales(spark: SparkSession, root: str) -> DataFrame:
+    return live.live_channel_sales(spark, root)
+
+
+def live_headcount(spark: SparkSession, root: str) -> DataFrame:
+    return live.live_headcount(spark, root)
+
+
+def land_job_event_stream(spark: SparkSession, root: str) -> DataFrame:
+    return live.land_job_event_stream(spark, root)
+
+
+def job_event_history(spark: SparkSession, root: str) -> DataFrame:
+    return live.job_event_history(spark, root)
