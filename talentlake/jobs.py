@@ -9,13 +9,17 @@ push filters all the way to the Parquet scans.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlake.metrics import channels, mobility, pay, reporting, surveys, talent, workforce
-from talentlake.plans import governance, hierarchies, quality, reports, silver
+from talentlake.plans import governance, hierarchies, incremental, load, quality, reports, silver, snapshot
 from talentlake.plans.warehouse import Warehouse
-from talentlake.sources.feeds import Feeds
+from talentlake.session import scratch_path
+from talentlake.sources import landing
+from talentlake.sources.feeds import Feeds, feed_path
 from talentlake.streaming import live
 
 
@@ -490,3 +494,48 @@ def land_job_event_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def job_event_history(spark: SparkSession, root: str) -> DataFrame:
     return live.job_event_history(spark, root)
+
+
+# ----------------------------------------------------------------- landing and incremental loads
+
+def _workdir(spark: SparkSession, name: str) -> str:
+    return scratch_path(spark, f"jobs/{name}-{uuid.uuid4().hex}")
+
+
+def land_hris_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Land the extracts in a fresh bronze folder and read them back."""
+    bronze = f"{_workdir(spark, 'bronze')}/hris_employees"
+    landing.land_hris_extracts(spark, feed_path(root, "hris_employees"), bronze)
+    return landing.read_bronze_extracts(spark, bronze)
+
+
+def replay_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Land, then rebuild silver employee records from every landed day."""
+    bronze = f"{_workdir(spark, 'bronze')}/hris_employees"
+    landing.land_hris_extracts(spark, feed_path(root, "hris_employees"), bronze)
+    return silver.clean_employee_records(landing.read_bronze_extracts(spark, bronze).drop("year", "month", "day"))
+
+
+def refresh_snapshot_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Write the snapshot fact, refresh its latest month again, read it back."""
+    path = f"{_workdir(spark, 'snapshot')}/fact_employee_snapshot"
+    wh = Warehouse(spark, root)
+    snapshot.write_snapshot(wh.employee_snapshot, path)
+    snapshot.write_snapshot(wh.snapshot_between("2025-12-31", "2025-12-31"), path, months=["2025-12"])
+    return snapshot.read_snapshot(spark, path)
+
+
+def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    return load.load_warehouse(spark, root, _workdir(spark, "warehouse"))
+
+
+def assign_employee_keys(spark: SparkSession, root: str) -> DataFrame:
+    return incremental.assign_employee_keys(Feeds(spark, root).hris_employees)
+
+
+def merge_employee_changes(spark: SparkSession, root: str) -> DataFrame:
+    return incremental.merge_employee_changes_job(Feeds(spark, root).hris_employees)
+
+
+def upsert_requisitions(spark: SparkSession, root: str) -> DataFrame:
+    return incremental.upsert_requisitions_job(Feeds(spark, root).requisitions)

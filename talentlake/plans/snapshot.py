@@ -86,10 +86,21 @@ def build_employee_snapshot(states: DataFrame, employee_dim: DataFrame, rating_r
             .select(*SNAPSHOT_COLUMNS))
 
 
-def write_snapshot(snapshot: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Write the snapshot partitioned by year; with dynamic partition
-    overwrite a refresh replaces only the years present in ``snapshot``."""
-    (snapshot.withColumn("year", F.year("snapshot_date"))
-     .write.mode(mode).option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year").parquet(path))
+def write_snapshot(snapshot: DataFrame, path: str, months: list[str] | None = None) -> str:
+    """Write the snapshot fact partitioned by year_number and, below it, by
+    snapshot date, sorted within files by date then employee.
+
+    With ``months`` (yyyy-MM) only those months are written; dynamic
+    partition overwrite then replaces exactly their partitions and leaves
+    every other month as it was, so a refresh is repeatable."""
+    df = snapshot.withColumn("year_number", (F.col("date_key") / 10000).cast("int"))
+    if months:
+        df = df.filter(F.date_format("snapshot_date", "yyyy-MM").isin(*months))
+    (df.repartition("year_number", "snapshot_date").sortWithinPartitions("snapshot_date", "employee_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year_number", "snapshot_date").parquet(path))
     return path
+
+
+def read_snapshot(spark, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS, F.col("year_number").cast("int"))
