@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.metrics import channels, mobility, pay, reporting, surveys, talent, workforce
+from talentlake.metrics import channels, mobility, pay, prediction, reporting, surveys, talent, workforce
 from talentlake.plans import governance, hierarchies, incremental, load, quality, reports, silver, snapshot
 from talentlake.plans.warehouse import Warehouse
 from talentlake.session import scratch_path
@@ -539,3 +539,13 @@ def merge_employee_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_requisitions(spark: SparkSession, root: str) -> DataFrame:
     return incremental.upsert_requisitions_job(Feeds(spark, root).requisitions)
+
+
+# ----------------------------------------------------------------- prediction
+
+def flight_risk_score(spark: SparkSession, root: str) -> DataFrame:
+    return prediction.flight_risk_score(Warehouse(spark, root))
+
+
+def performance_prediction(spark: SparkSession, root: str) -> DataFrame:
+    return prediction.performance_prediction(Warehouse(spark, root))
