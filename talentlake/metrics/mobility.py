@@ -27,7 +27,7 @@ def quarter_calendar(spark, first_year: int = 2021, last_year: int = 2025) -> Da
 
 
 def quarter_mean_headcount(wh: Warehouse) -> DataFrame:
-    return (wh.employee_snapshot.filter("is_active_employee")
+    return (wh.lean_snapshot.filter("is_active_employee")
             .groupBy(F.trunc("snapshot_date", "quarter").alias("quarter_start"))
             .agg((F.count(F.lit(1)).cast("double") / 3).alias("mean_headcount")))
 
@@ -106,7 +106,7 @@ def movement_success_rate(wh: Warehouse, horizon_months: int = 12, as_of: str =
 def high_potential_movement_rate(wh: Warehouse) -> DataFrame:
     moves = wh.movement_fact.filter("is_high_potential").groupBy(
         F.trunc("effective_date", "quarter").alias("quarter_start")).agg(F.count(F.lit(1)).alias("hp_moves"))
-    quarter_ends = (wh.employee_snapshot.filter(F.col("is_active_employee")
+    quarter_ends = (wh.lean_snapshot.filter(F.col("is_active_employee")
                                                 & (F.month("snapshot_date") % 3 == 0))
                     .select("employee_id", "snapshot_date"))
     reviews = holding_intervals(wh.performance_fact, "employee_id", "review_date", [F.col("review_id")])

@@ -20,7 +20,7 @@ from talentlake.plans.warehouse import Warehouse
 def hr_summary_report(wh: Warehouse) -> DataFrame:
     """Headcount, hires, exits and time to fill per month end and
     department; each fact is aggregated on its own before the join."""
-    heads = wh.employee_snapshot.groupBy(F.col("snapshot_date").alias("month_end"), "department_id").agg(
+    heads = wh.lean_snapshot.groupBy(F.col("snapshot_date").alias("month_end"), "department_id").agg(
         D.count_true(F.col("is_active_employee")).alias("_hc"), D.count_true(F.col("is_new_hire")).alias("_nh"))
     exits = wh.turnover_fact.groupBy(F.last_day("termination_date").alias("month_end"), "department_id").agg(
         F.count(F.lit(1)).alias("_ex"))
@@ -63,7 +63,7 @@ def employee_lifecycle_report(wh: Warehouse) -> DataFrame:
 
 def agg_monthly_headcount(wh: Warehouse) -> DataFrame:
     """The snapshot summary table by date, department and location."""
-    return wh.employee_snapshot.groupBy("date_key", "department_id", "location_id").agg(
+    return wh.lean_snapshot.groupBy("date_key", "department_id", "location_id").agg(
         F.count(F.lit(1)).alias("headcount"), D.count_true(F.col("is_new_hire")).alias("new_hires"),
         D.count_true(F.col("is_termination")).alias("terminations"),
         D.mean(F.col("tenure_years")).alias("avg_tenure"))

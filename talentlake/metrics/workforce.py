@@ -29,18 +29,23 @@ def with_employee_version(snap: DataFrame, wh: Warehouse, columns: dict[str, str
                               "snapshot_date", columns, how=how, prefix="_ev")
 
 
-def active_rows(wh: Warehouse, start: str | None = None, end: str | None = None) -> DataFrame:
-    """Active snapshot rows, expanded only for month ends in [start, end]."""
+def active_rows(wh: Warehouse, start: str | None = None, end: str | None = None,
+                full: bool = False) -> DataFrame:
+    """Active snapshot rows, expanded only for month ends in [start, end].
+
+    Unless ``full``, age_years and performance_score are not computed (they
+    are null), which keeps the employee-extract and review pipelines out of
+    headcount-only plans."""
     if start is None and end is None:
-        snap = wh.employee_snapshot
+        snap = wh.employee_snapshot if full else wh.lean_snapshot
     else:
-        snap = wh.snapshot_between(start or SNAPSHOT_START, end or SNAPSHOT_END)
+        snap = wh.snapshot_between(start or SNAPSHOT_START, end or SNAPSHOT_END, full=full)
     return snap.filter(F.col("is_active_employee"))
 
 
-def active_on(wh: Warehouse, on: str) -> DataFrame:
+def active_on(wh: Warehouse, on: str, full: bool = False) -> DataFrame:
     """Active snapshot rows of one month end."""
-    return active_rows(wh, on, on).filter(F.col("snapshot_date") == F.lit(on).cast("date"))
+    return active_rows(wh, on, on, full=full).filter(F.col("snapshot_date") == F.lit(on).cast("date"))
 
 
 def month_end_calendar(spark, start: str = SNAPSHOT_START, end: str = SNAPSHOT_END) -> DataFrame:
@@ -98,8 +103,8 @@ def headcount_trend(wh: Warehouse) -> DataFrame:
             .select("snapshot_date", "headcount", "change", "growth_percent"))
 
 
-def _latest_active(wh: Warehouse, on: str = LATEST_MONTH_END) -> DataFrame:
-    return active_on(wh, on)
+def _latest_active(wh: Warehouse, on: str = LATEST_MONTH_END, full: bool = False) -> DataFrame:
+    return active_on(wh, on, full=full)
 
 
 def diversity_representation(wh: Warehouse, on: str = LATEST_MONTH_END) -> DataFrame:
@@ -116,7 +121,7 @@ def age_band(age: F.Column) -> F.Column:
 
 
 def diversity_dashboard(wh: Warehouse, on: str = LATEST_MONTH_END) -> DataFrame:
-    df = with_employee_version(_latest_active(wh, on), wh, {"gender": "_g", "ethnicity": "_eth"})
+    df = with_employee_version(_latest_active(wh, on, full=True), wh, {"gender": "_g", "ethnicity": "_eth"})
     dims = F.array(
         F.struct(F.lit("gender").alias("dimension"),
                  F.coalesce(F.col("_g"), F.lit("Unknown")).alias("value")),
@@ -238,7 +243,7 @@ def turnover_by_performance(wh: Warehouse, start: str = "2021-01-01", end: str =
              .groupBy(F.trunc("termination_date", "quarter").alias("quarter_start"),
                       rating_band(F.col("performance_score_last")).alias("rating_band"))
              .agg(F.count(F.lit(1)).alias("exits")))
-    heads = (active_rows(wh).filter(F.col("snapshot_date").between(lo, hi))
+    heads = (active_rows(wh, full=True).filter(F.col("snapshot_date").between(lo, hi))
              .groupBy(F.trunc("snapshot_date", "quarter").alias("quarter_start"),
                       rating_band(F.col("performance_score")).alias("rating_band"))
              .agg((F.count(F.lit(1)).cast("double") / 3).alias("mean_headcount")))
@@ -258,7 +263,7 @@ def high_performer_retention(wh: Warehouse, first_year: int = 2022, last_year: i
     ever sorts the whole population.
     """
     year_ends = [f"{y - 1}-12-31" for y in range(first_year, last_year + 1)]
-    pop = (active_rows(wh, f"{first_year - 1}-01-01", f"{last_year - 1}-12-31")
+    pop = (active_rows(wh, f"{first_year - 1}-01-01", f"{last_year - 1}-12-31", full=True)
            .filter(F.col("snapshot_date").isin(*[F.lit(d).cast("date") for d in year_ends])
                    & F.col("performance_score").isNotNull())
            .select((F.year("snapshot_date") + 1).alias("year_number"), "employee_id",

@@ -41,7 +41,7 @@ def employee_reporting_chain(wh: Warehouse) -> DataFrame:
 
 
 def rollup_department_headcount(wh: Warehouse, on: str = ROLLUP_DATE) -> DataFrame:
-    own = (wh.snapshot_between(on, on).filter(F.col("is_active_employee")
+    own = (wh.snapshot_between(on, on, full=False).filter(F.col("is_active_employee")
                                               & (F.col("snapshot_date") == F.lit(on).cast("date")))
            .groupBy("department_id").agg(F.count(F.lit(1)).alias("_own")))
     closure = flatten_department_hierarchy(wh).select("department_id", "ancestor_id")

@@ -25,7 +25,8 @@ def _ym(date_col: str):
 
 def headcount_by_department(wh: Warehouse, since: str = "2024-01-01") -> DataFrame:
     """Active headcount, hires and terminations per snapshot date and department."""
-    snap = wh.snapshot_between(since, "9999-12-31").filter(F.col("snapshot_date") >= F.lit(since).cast("date"))
+    snap = wh.snapshot_between(since, "9999-12-31", full=False).filter(
+        F.col("snapshot_date") >= F.lit(since).cast("date"))
     df = join_valid_version(snap, wh.department_dim, "department_id", "department_id",
                             "snapshot_date", {"department_name": "department_name",
                                               "division": "division"})
@@ -39,7 +40,7 @@ def headcount_by_department(wh: Warehouse, since: str = "2024-01-01") -> DataFra
 
 def headcount_by_position(wh: Warehouse) -> DataFrame:
     """Active employee-months, mean salary and tenure by month and position."""
-    snap = wh.employee_snapshot.filter("is_active_employee")
+    snap = wh.lean_snapshot.filter("is_active_employee")
     df = join_valid_version(snap, wh.position_dim, "position_id", "position_id", "snapshot_date",
                             {"position_title": "position_title", "job_family": "job_family",
                              "job_level": "job_level"})
@@ -55,7 +56,7 @@ def headcount_by_location(wh: Warehouse) -> DataFrame:
     """Headcount and management share by month and location, all dates."""
     loc = wh.location_dim.select(F.col("location_id").alias("_loc"), "location_name", "city",
                                  "country", "region")
-    df = wh.employee_snapshot.join(loc, F.col("location_id") == F.col("_loc")).drop("_loc")
+    df = wh.lean_snapshot.join(loc, F.col("location_id") == F.col("_loc")).drop("_loc")
     df = join_valid_version(df, wh.position_dim, "position_id", "position_id", "snapshot_date",
                             {"is_management_role": "_mgmt"})
     out = df.groupBy(*_ym("snapshot_date"), "location_name", "city", "country", "region").agg(

@@ -60,17 +60,26 @@ def rating_on_month_ends(rating_records: DataFrame, start: str = SNAPSHOT_START,
     return _month_grid(r, lo, hi).drop("_from", "_to")
 
 
-def build_employee_snapshot(states: DataFrame, employee_dim: DataFrame, rating_records: DataFrame,
+def build_employee_snapshot(states: DataFrame, employee_dim: DataFrame | None, rating_records: DataFrame | None,
                             start: str = SNAPSHOT_START, end: str = SNAPSHOT_END) -> DataFrame:
+    """The snapshot fact. Without ``employee_dim`` age_years is left null and
+    without ``rating_records`` performance_score is: the lean form lets
+    headcount-only reports skip the employee-extract and review pipelines
+    entirely (Catalyst cannot drop an outer join on its own)."""
     snap = snapshot_states(states, start, end)
-    births = employee_dim.filter("is_current").select(
-        F.col("employee_id").alias("_b_emp"), F.col("date_of_birth").alias("_dob"))
-    ratings = rating_on_month_ends(rating_records, start, end).withColumnRenamed(
-        "employee_id", "_r_emp").withColumnRenamed("snapshot_date", "_r_date")
-    snap = (snap.join(births, F.col("employee_id") == F.col("_b_emp"), "left").drop("_b_emp")
-            .join(ratings, (F.col("employee_id") == F.col("_r_emp"))
-                  & (F.col("snapshot_date") == F.col("_r_date")), "left")
-            .drop("_r_emp", "_r_date"))
+    if employee_dim is not None:
+        births = employee_dim.filter("is_current").select(
+            F.col("employee_id").alias("_b_emp"), F.col("date_of_birth").alias("_dob"))
+        snap = snap.join(births, F.col("employee_id") == F.col("_b_emp"), "left").drop("_b_emp")
+    else:
+        snap = snap.withColumn("_dob", F.lit(None).cast("date"))
+    if rating_records is not None:
+        ratings = rating_on_month_ends(rating_records, start, end).withColumnRenamed(
+            "employee_id", "_r_emp").withColumnRenamed("snapshot_date", "_r_date")
+        snap = snap.join(ratings, (F.col("employee_id") == F.col("_r_emp"))
+                         & (F.col("snapshot_date") == F.col("_r_date")), "left").drop("_r_emp", "_r_date")
+    else:
+        snap = snap.withColumn("performance_score", F.lit(None).cast("decimal(4,2)"))
     month = F.trunc(F.col("snapshot_date"), "month")
     is_term = F.coalesce(F.trunc(F.col("exit_date"), "month") == month, F.lit(False))
     tenure = F.datediff(F.least(F.col("snapshot_date"), F.coalesce(F.col("exit_date"), F.col("snapshot_date"))),

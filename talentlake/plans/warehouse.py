@@ -72,11 +72,18 @@ class Warehouse:
     def employee_snapshot(self) -> DataFrame:
         return snap.build_employee_snapshot(self.job_states, self.employee_versions, self.rating_records)
 
-    def snapshot_between(self, start: str, end: str) -> DataFrame:
+    @cached_property
+    def lean_snapshot(self) -> DataFrame:
+        """The snapshot without age_years and performance_score (both null),
+        for reports that use neither: it needs only the job events."""
+        return snap.build_employee_snapshot(self.job_states, None, None)
+
+    def snapshot_between(self, start: str, end: str, full: bool = True) -> DataFrame:
         """The snapshot restricted to month ends in [start, end]; only those
         dates are expanded, so a single-date report never builds the whole
-        history."""
-        return snap.build_employee_snapshot(self.job_states, self.employee_versions, self.rating_records,
+        history. ``full=False`` gives the lean form."""
+        return snap.build_employee_snapshot(self.job_states, self.employee_versions if full else None,
+                                            self.rating_records if full else None,
                                             max(start, snap.SNAPSHOT_START), min(end, snap.SNAPSHOT_END))
 
     @cached_property
