@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
+DEFAULT_BUCKETS = 1024
 
 
 def assign_dense_keys(df: DataFrame, key_name: str, order_cols: list[str],

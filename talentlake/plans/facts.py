@@ -27,6 +27,20 @@ def employee_event_window() -> Window:
     return Window.partitionBy("employee_id").orderBy(*EVENT_ORDER)
 
 
+def drop_redelivered(events: DataFrame) -> DataFrame:
+    """Job events with redelivered copies removed, inside the per-employee
+    partitioning that every later window uses.
+
+    Copies of an event are identical rows, so they are adjacent under the
+    employee's event order; dropping a row equal in event_id to its
+    predecessor removes them without a separate shuffle on event_id (the
+    following windows reuse this partitioning and sort order)."""
+    w = employee_event_window()
+    return (events.withColumn("_prev_id", F.lag("event_id").over(w))
+            .filter(F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("event_id")))
+            .drop("_prev_id"))
+
+
 def job_states(distinct_events: DataFrame) -> DataFrame:
     """Each event with its employee's hire and exit dates, the previous
     event's state (prev_*), and the interval [state_from, state_to] during

@@ -58,7 +58,7 @@ class Warehouse:
     # facts
     @cached_property
     def job_states(self) -> DataFrame:
-        return facts.job_states(self.feeds.distinct_job_events)
+        return facts.job_states(facts.drop_redelivered(self.feeds.job_events))
 
     @cached_property
     def performance_fact(self) -> DataFrame:
