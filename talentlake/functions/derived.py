@@ -89,6 +89,11 @@ def achievement_rate(actual: Column, target: Column) -> Column:
     return F.when(target > 0, value)
 
 
+def total_revenue(commission: Column, bonus: Column) -> Column:
+    """Commission plus bonus (sales are not revenue here), as decimal(15,2)."""
+    return (commission + bonus).cast("decimal(15,2)")
+
+
 def productivity_per_agent(sales: Column, agents: Column) -> Column:
     """Sales per active agent as double; 0 unless agents > 0."""
     return F.when(agents > 0, sales.cast("double") / agents.cast("double")).otherwise(F.lit(0.0))

@@ -179,9 +179,13 @@ def calendar_columns(days: DataFrame, fiscal_start_month: int = 1,
     return df.select(
         D.date_key(F.col("full_date")).alias("date_key"), "full_date",
         F.year("full_date").cast("int").alias("year"), F.quarter("full_date").cast("int").alias("quarter"),
-        F.month("full_date").cast("int").alias("month"), F.date_format("full_date", "MMMM").alias("month_name"),
+        F.month("full_date").cast("int").alias("month"),
+        F.rpad(F.date_format("full_date", "MMMM"), 9, " ").alias("month_name"),
+        F.dayofmonth("full_date").cast("int").alias("day_of_month"),
+        F.dayofyear("full_date").cast("int").alias("day_of_year"),
         F.weekofyear("full_date").cast("int").alias("iso_week"),
-        F.date_format("full_date", "EEEE").alias("day_name"),
+        (F.weekday("full_date") + 1).cast("int").alias("iso_weekday"),
+        F.rpad(F.date_format("full_date", "EEEE"), 9, " ").alias("day_name"),
         F.dayofweek("full_date").isin(1, 7).alias("is_weekend"),
         F.col("holiday_name").isNotNull().alias("is_holiday"), "holiday_name",
         F.year(shifted).cast("int").alias("fiscal_year"), F.quarter(shifted).cast("int").alias("fiscal_quarter"))

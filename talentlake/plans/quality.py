@@ -238,3 +238,31 @@ def batch_lineage(hris: DataFrame) -> DataFrame:
     return df.select("source_system", "extract_date", "bronze_rows",
                      *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                        for c in ("distinct_rows", "keyed_rows", "chosen_rows")])
+
+
+# ------------------------------------------------------------------ declared constraints
+
+def check_constraints(df: DataFrame, table: str, not_null: list[str] = (), domains: dict | None = None,
+                      ranges: dict | None = None) -> DataFrame:
+    """Failed and checked rows per declared constraint of one table, in one
+    aggregate pass: required columns, allowed-value lists and inclusive
+    (low, high) bounds (None for an open side). A null passes domain and
+    range checks, as a SQL CHECK does."""
+    rules: dict[str, Column] = {}
+    for c in not_null:
+        rules[f"not_null:{c}"] = F.col(c).isNotNull()
+    for c, allowed in (domains or {}).items():
+        rules[f"domain:{c}"] = F.col(c).isin(*allowed)
+    for c, (low, high) in (ranges or {}).items():
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (F.col(c) >= low)
+        if high is not None:
+            cond = cond & (F.col(c) <= high)
+        rules[f"range:{c}"] = cond
+    agg = df.agg(F.count(F.lit(1)).alias("checked_rows"),
+                 *[D.count_true(~cond).alias(f"_r{i}") for i, cond in enumerate(rules.values())])
+    stacked = F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), F.col(f"_r{i}").alias("failed_rows"))
+                                  for i, name in enumerate(rules)]))
+    return agg.select(F.lit(table).alias("table_name"), stacked.alias("_s"), "checked_rows").select(
+        "table_name", "_s.rule", "_s.failed_rows", "checked_rows")
