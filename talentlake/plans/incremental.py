@@ -47,45 +47,53 @@ def employee_day_records(hris: DataFrame) -> DataFrame:
     return dims.clean_employee_attributes(latest).select(*DAY_RECORD_COLS)
 
 
-def merge_employee_changes(day_records: DataFrame, dimension: DataFrame, batch: DataFrame,
-                           now: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
-    """Apply a batch of raw extracts; returns (new day records, new dimension).
-
-    Employees in the batch are rebuilt from their merged day records (a
-    late change splits the version it falls in; a later extract for a day
-    replaces it); all other employees keep their rows untouched. A rebuilt
-    version equal to an old one in id, start and attributes keeps its key
-    and created_at; the others get keys above the current maximum and are
-    stamped with ``now``."""
+def merge_scd2(records: DataFrame, dimension: DataFrame, incoming: DataFrame, key: str, effective: str,
+               order: list, attrs: list[str], key_name: str,
+               now: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """Merge dated records into a type-2 dimension; returns (records, dimension).
+
+    ``records`` are the dimension's source records (one per business key and
+    effective date) and ``incoming`` the new ones in the same shape; for a
+    key and date, the record first under ``order`` wins. Only business keys
+    present in ``incoming`` are rebuilt, so a late change splits the version
+    it falls in and a second change on one day replaces that day's version;
+    every other key keeps its rows. A rebuilt version equal to an old one in
+    key, start and attributes keeps its surrogate key and created_at; others
+    get keys above the current maximum. The dimension carries created_at and
+    updated_at; ``now`` stamps what changed."""
     stamp = F.lit(now).cast("timestamp") if now else F.current_timestamp()
-    incoming = employee_day_records(batch)
-    touched = incoming.select("employee_id").distinct()
-    merged_records = latest_per_key(
-        day_records.join(touched, "employee_id", "left_semi").unionByName(incoming),
-        ["employee_id", "effective_date"], [F.col("extracted_at").desc(), F.col("record_id").desc()])
-    new_records = day_records.join(touched, "employee_id", "left_anti").unionByName(merged_records)
-
-    rebuilt = versions_from_changes(merged_records, ["employee_id"], "effective_date", dims.EMPLOYEE_ATTRS)
-    rebuilt = rebuilt.select("employee_id", *dims.EMPLOYEE_ATTRS, *dims.HISTORY_COLS)
-    old = dimension.join(touched, "employee_id", "left_semi")
-    match = ["employee_id", "valid_from", *dims.EMPLOYEE_ATTRS]
-    old_keys = old.select(*[F.col(c).alias(f"_o_{c}") for c in match], F.col("employee_key").alias("_o_key"),
-                          F.col("created_at").alias("_o_created"))
+    touched = incoming.select(key).distinct()
+    merged = latest_per_key(records.join(touched, key, "left_semi").unionByName(incoming), [key, effective], order)
+    new_records = records.join(touched, key, "left_anti").unionByName(merged)
+
+    rebuilt = versions_from_changes(merged, [key], effective, attrs).select(key, *attrs, *dims.HISTORY_COLS)
+    match = [key, "valid_from", *attrs]
+    old_keys = dimension.join(touched, key, "left_semi").select(
+        *[F.col(c).alias(f"_o_{c}") for c in match], F.col(key_name).alias("_o_key"),
+        F.col("created_at").alias("_o_created"))
     cond = null_safe_equal([F.col(c) for c in match], [F.col(f"_o_{c}") for c in match])
     joined = rebuilt.join(old_keys, cond, "left").drop(*[f"_o_{c}" for c in match])
     kept = joined.filter(F.col("_o_key").isNotNull()).select(
-        F.col("_o_key").alias("employee_key"), *rebuilt.columns, F.col("_o_created").alias("created_at"),
+        F.col("_o_key").alias(key_name), *rebuilt.columns, F.col("_o_created").alias("created_at"),
         stamp.alias("updated_at"))
     # the current maximum key is one scalar read on the driver
-    offset = int(dimension.agg(F.coalesce(F.max("employee_key"), F.lit(0)).alias("m")).first()["m"])
-    fresh = joined.filter(F.col("_o_key").isNull()).drop("_o_key", "_o_created")
-    fresh = assign_dense_keys(fresh, "_k", ["employee_id", "valid_from"])
-    fresh = fresh.select((F.col("_k") + F.lit(offset)).cast("int").alias("employee_key"), *rebuilt.columns,
+    offset = int(dimension.agg(F.coalesce(F.max(key_name), F.lit(0)).alias("m")).first()["m"])
+    fresh = assign_dense_keys(joined.filter(F.col("_o_key").isNull()).drop("_o_key", "_o_created"),
+                              "_k", [key, "valid_from"])
+    fresh = fresh.select((F.col("_k") + F.lit(offset)).cast("int").alias(key_name), *rebuilt.columns,
                          stamp.alias("created_at"), stamp.alias("updated_at"))
-    untouched = dimension.join(touched, "employee_id", "left_anti")
-    cols = ["employee_key", "employee_id", *dims.EMPLOYEE_ATTRS, *dims.HISTORY_COLS, "created_at", "updated_at"]
-    new_dim = untouched.select(*cols).unionByName(kept.select(*cols)).unionByName(fresh.select(*cols))
-    return new_records, new_dim
+    cols = [key_name, key, *attrs, *dims.HISTORY_COLS, "created_at", "updated_at"]
+    untouched = dimension.join(touched, key, "left_anti").select(*cols)
+    return new_records, untouched.unionByName(kept.select(*cols)).unionByName(fresh.select(*cols))
+
+
+def merge_employee_changes(day_records: DataFrame, dimension: DataFrame, batch: DataFrame,
+                           now: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """Apply a batch of raw employee extracts to the employee dimension;
+    returns (new day records, new dimension). See :func:`merge_scd2`."""
+    return merge_scd2(day_records, dimension, employee_day_records(batch), "employee_id", "effective_date",
+                      [F.col("extracted_at").desc(), F.col("record_id").desc()], dims.EMPLOYEE_ATTRS,
+                      "employee_key", now)
 
 
 def stamp_dimension(dim: DataFrame, now: dt.datetime | None = None) -> DataFrame:
@@ -117,26 +125,33 @@ def latest_requisition_rows(requisitions: DataFrame) -> DataFrame:
         "requisition_id", *REQUISITION_COLS)
 
 
-def upsert_requisitions(table: DataFrame | None, updates: DataFrame, now: dt.datetime) -> DataFrame:
-    """Next version of the requisition table after upserting ``updates``.
+def upsert_rows(target: DataFrame | None, updates: DataFrame, keys: list[str], columns: list[str],
+                now: dt.datetime) -> DataFrame:
+    """Next version of ``target`` after upserting ``updates`` (one row per key).
 
-    created_at is kept for existing requisitions; updated_at is restamped
-    only when a row is inserted or one of its columns changes, so repeating
-    an upsert changes nothing. Requisitions absent from the updates stay."""
+    created_at is kept for existing rows; updated_at is restamped only when
+    a row is inserted or one of ``columns`` changes (nulls compare equal),
+    so repeating an upsert changes nothing. Rows absent from the updates
+    stay. One full outer join on the keys."""
     stamp = F.lit(now).cast("timestamp")
-    new = latest_requisition_rows(updates)
-    if table is None:
+    new = updates.select(*keys, *columns)
+    if target is None:
         return new.withColumn("created_at", stamp).withColumn("updated_at", stamp)
-    old = table.select("requisition_id", *[F.col(c).alias(f"_o_{c}") for c in REQUISITION_COLS],
-                       F.col("created_at").alias("_o_created"), F.col("updated_at").alias("_o_updated"))
-    j = old.join(new.withColumn("_in_new", F.lit(True)), "requisition_id", "full")
+    old = target.select(*keys, *[F.col(c).alias(f"_o_{c}") for c in columns],
+                        F.col("created_at").alias("_o_created"), F.col("updated_at").alias("_o_updated"))
+    j = old.join(new.withColumn("_in_new", F.lit(True)), keys, "full")
     in_new = F.coalesce(F.col("_in_new"), F.lit(False))
     in_old = F.col("_o_created").isNotNull()
-    same = null_safe_equal([F.col(c) for c in REQUISITION_COLS], [F.col(f"_o_{c}") for c in REQUISITION_COLS])
-    values = [F.when(in_new, F.col(c)).otherwise(F.col(f"_o_{c}")).alias(c) for c in REQUISITION_COLS]
+    same = null_safe_equal([F.col(c) for c in columns], [F.col(f"_o_{c}") for c in columns])
+    values = [F.when(in_new, F.col(c)).otherwise(F.col(f"_o_{c}")).alias(c) for c in columns]
     created = F.when(in_old, F.col("_o_created")).otherwise(stamp)
     updated = F.when(in_new & (~in_old | ~same), stamp).otherwise(F.col("_o_updated"))
-    return j.select("requisition_id", *values, created.alias("created_at"), updated.alias("updated_at"))
+    return j.select(*keys, *values, created.alias("created_at"), updated.alias("updated_at"))
+
+
+def upsert_requisitions(table: DataFrame | None, updates: DataFrame, now: dt.datetime) -> DataFrame:
+    """Upsert the latest version of each updated requisition."""
+    return upsert_rows(table, latest_requisition_rows(updates), ["requisition_id"], REQUISITION_COLS, now)
 
 
 def upsert_requisitions_job(requisitions: DataFrame, cutoff: str = "2025-01-01",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from talentlake import jobs
 from talentlake.plans import dimensions as dims
+from talentlake.operators.dedupe import latest_per_key
 from talentlake.plans import incremental, silver
 from talentlake.plans import snapshot as snap
 from talentlake.plans.warehouse import Warehouse
@@ -73,3 +74,20 @@ def test_landing_round_trip_and_replay(spark, small_dir):
     replayed = silver.clean_employee_records(landing.read_bronze_extracts(spark, bronze).drop("year", "month", "day"))
     direct = silver.clean_employee_records(raw)
     assert _rows(replayed, raw.columns) == _rows(direct, raw.columns)
+
+
+def test_generic_scd2_merge_on_departments(spark, small_dir):
+    org = Feeds(spark, small_dir).org_units
+    cut = org.select(F.expr("percentile_approx(unix_micros(recorded_at), 0.6)").alias("c")).first().c
+    first = org.filter(F.expr(f"unix_micros(recorded_at) < {cut}"))
+    batch = org.filter(F.expr(f"unix_micros(recorded_at) >= {cut}"))
+    order = [F.col("recorded_at").desc()]
+    recs = latest_per_key(first, ["department_id", "effective_date"], order)
+    dim1 = incremental.stamp_dimension(dims.build_department_dimension(first), dt.datetime(2025, 1, 1))
+    incoming = latest_per_key(batch, ["department_id", "effective_date"], order)
+    _, merged = incremental.merge_scd2(recs, dim1, incoming, "department_id", "effective_date", order,
+                                       dims.DEPARTMENT_ATTRS, "department_key", dt.datetime(2025, 2, 1))
+    full = dims.build_department_dimension(org)
+    cols = ["department_id", *dims.DEPARTMENT_ATTRS, "valid_from", "valid_to", "is_current"]
+    assert _rows(merged, cols) == _rows(full, cols)
+    assert merged.select("department_key").distinct().count() == merged.count()
