@@ -1,11 +1,10 @@
 """Sales-channel fact: actuals at five period grains against targets.
 
-Every distinct sale is fanned out to its five period starts and to both
-the (channel, product) row and the whole-channel row, and then aggregated.
-The fan-out and the partial aggregation run in the same stage, so each task
-combines its own rows before the shuffle; a channel holding a large share
-of sales is therefore pre-aggregated map-side rather than sent whole to one
-reducer. Targets come from the latest restatement of each channel period.
+Distinct sales are summed per channel, product and day first (partial
+aggregation combines a channel holding a large share of sales map-side,
+so it is never sent whole to one reducer); the small daily table is then
+fanned out to the five period starts and to both the (channel, product)
+row and the whole-channel row, and summed again. Targets come from the latest restatement of each channel period.
 """
 
 from __future__ import annotations
@@ -44,34 +43,51 @@ def latest_channel_periods(channel_periods: DataFrame) -> DataFrame:
                           [F.col("reported_at").desc()])
 
 
-def sales_actuals(distinct_sales: DataFrame) -> DataFrame:
+def daily_sales(distinct_sales: DataFrame) -> DataFrame:
+    """Additive sums per channel, product and sale day. Partial aggregation
+    combines a hot channel's rows map-side, so the shuffle carries at most
+    one row per task and key."""
+    return distinct_sales.groupBy("channel_id", "product_id", "sale_date").agg(
+        F.sum("sales_amount").alias("sales_amount"), F.sum("premium_amount").alias("premium_amount"),
+        F.sum("commission_amount").alias("commission_amount"), F.sum("policies").alias("policies"),
+        D.count_true(F.col("is_new_customer")).alias("new_customers"),
+        D.count_true(F.col("is_renewal")).alias("renewals"))
+
+
+def sales_actuals(distinct_sales: DataFrame, grains: tuple[str, ...] = GRAINS,
+                  scopes: tuple[bool, ...] = (True, False)) -> DataFrame:
     """Sums of sales per grain, period start, channel and product (and per
-    channel over all products, with a null product_id)."""
+    channel over all products, with a null product_id).
+
+    Sales are summed per day first; the daily table is then fanned out to
+    the five period starts and both scopes and summed again, so the
+    fan-out multiplies the small daily table, never the sales. All
+    measures are additive, so the roll-up is exact."""
+    daily = daily_sales(distinct_sales)
     periods = F.array(*[F.struct(F.lit(g).alias("g"), period_start(F.col("sale_date"), g).alias("p"))
-                        for g in GRAINS])
-    fanned = (distinct_sales
-              .select("channel_id", "product_id", "sale_date", "sales_amount", "premium_amount",
-                      "commission_amount", "policies", "is_new_customer", "is_renewal")
+                        for g in grains])
+    fanned = (daily
               .withColumn("_period", F.explode(periods))
-              .withColumn("_product", F.explode(F.array(F.lit(True), F.lit(False))))
+              .withColumn("_product", F.explode(F.array(*[F.lit(b) for b in scopes])))
               .select(F.col("_period.g").alias("aggregation_level"),
                       F.col("_period.p").alias("period_start"), "channel_id",
                       F.when(F.col("_product"), F.col("product_id")).alias("product_id"),
-                      "sales_amount", "premium_amount", "commission_amount", "policies",
-                      "is_new_customer", "is_renewal"))
+                      "sales_amount", "premium_amount", "commission_amount", "policies", "new_customers",
+                      "renewals"))
     return fanned.groupBy("aggregation_level", "period_start", "channel_id", "product_id").agg(
         F.sum("sales_amount").alias("total_sales_amount"),
         F.sum("premium_amount").alias("total_premium_amount"),
         F.sum("commission_amount").alias("commission_earned"),
         F.sum("policies").alias("number_of_policies_sold"),
-        D.count_true(F.col("is_new_customer")).cast("int").alias("number_of_new_customers"),
-        D.count_true(F.col("is_renewal")).cast("int").alias("number_of_renewals"))
+        F.sum("new_customers").cast("int").alias("number_of_new_customers"),
+        F.sum("renewals").cast("int").alias("number_of_renewals"))
 
 
-def achievement_rows(distinct_sales: DataFrame, channel_periods: DataFrame) -> DataFrame:
+def achievement_rows(distinct_sales: DataFrame, channel_periods: DataFrame, grains: tuple[str, ...] = GRAINS,
+                     scopes: tuple[bool, ...] = (True, False)) -> DataFrame:
     """Actuals joined to targets with all derived columns; rates kept wide
     (decimal(20,2)) so that overflow can be detected before the cast."""
-    actual = sales_actuals(distinct_sales)
+    actual = sales_actuals(distinct_sales, grains, scopes)
     cp = latest_channel_periods(channel_periods).select(
         F.col("aggregation_level").alias("_lvl"), F.col("period_start").alias("_ps"),
         F.col("channel_id").alias("_ch"), F.col("product_id").alias("_pr"),
@@ -111,11 +127,12 @@ def _overflows() -> F.Column:
     return cond
 
 
-def split_channel_achievement(distinct_sales: DataFrame, channel_periods: DataFrame):
+def split_channel_achievement(distinct_sales: DataFrame, channel_periods: DataFrame,
+                              grains: tuple[str, ...] = GRAINS, scopes: tuple[bool, ...] = (True, False)):
     """(fact, quarantined): rows whose achievement rate overflows
     decimal(6,2), or whose sums overflow their stored types, are
     quarantined instead of failing the load."""
-    rows = achievement_rows(distinct_sales, channel_periods)
+    rows = achievement_rows(distinct_sales, channel_periods, grains, scopes)
     bad = rows.filter(_overflows())
     good = rows.filter(~_overflows())
     for c in RATE_COLS:
@@ -125,8 +142,12 @@ def split_channel_achievement(distinct_sales: DataFrame, channel_periods: DataFr
     return good.select(*ACHIEVEMENT_COLUMNS), bad
 
 
-def build_channel_achievement(distinct_sales: DataFrame, channel_periods: DataFrame) -> DataFrame:
-    return split_channel_achievement(distinct_sales, channel_periods)[0]
+def build_channel_achievement(distinct_sales: DataFrame, channel_periods: DataFrame,
+                              grains: tuple[str, ...] = GRAINS, scopes: tuple[bool, ...] = (True, False)) -> DataFrame:
+    """The fact; ``grains`` and ``scopes`` (True: per product, False: whole
+    channel) restrict it to the rows a report reads, so nothing else is
+    computed."""
+    return split_channel_achievement(distinct_sales, channel_periods, grains, scopes)[0]
 
 
 def write_channel_achievement(fact: DataFrame, path: str) -> str:

@@ -273,8 +273,7 @@ def high_potential_movements(wh: Warehouse, since: str = "2024-01-01") -> DataFr
 # ------------------------------------------------------------------ channels
 
 def _monthly_channel_totals(wh: Warehouse) -> DataFrame:
-    return wh.channel_achievement.filter((F.col("aggregation_level") == "MONTHLY")
-                                         & F.col("product_id").isNull())
+    return wh.channel_rows("MONTHLY", by_product=False)
 
 
 def monthly_channel_performance(wh: Warehouse, year: int = 2024) -> DataFrame:
@@ -298,9 +297,8 @@ def monthly_channel_performance(wh: Warehouse, year: int = 2024) -> DataFrame:
 
 def top_channels_by_product(wh: Warehouse, since: str = "2024-01-01",
                             min_sales: int = 1000000) -> DataFrame:
-    a = wh.channel_achievement.filter((F.col("aggregation_level") == "QUARTERLY")
-                                      & F.col("product_id").isNotNull()
-                                      & (F.col("period_start") >= F.lit(since).cast("date")))
+    a = wh.channel_rows("QUARTERLY", by_product=True).filter(
+        F.col("product_id").isNotNull() & (F.col("period_start") >= F.lit(since).cast("date")))
     a = join_valid_version(a, wh.channel_dim, "channel_id", "channel_id", "period_start",
                            {"channel_name": "channel_name"})
     prod = wh.product_dim.select(F.col("product_id").alias("_pid"), "product_category")

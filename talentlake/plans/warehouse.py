@@ -107,6 +107,12 @@ class Warehouse:
     def movement_fact(self) -> DataFrame:
         return facts.build_movement_fact(self.job_states, self.position_dim, self.performance_fact)
 
+    def channel_rows(self, grain: str, by_product: bool) -> DataFrame:
+        """Channel achievement rows of one grain and scope only."""
+        from talentlake.plans import channels
+        return channels.build_channel_achievement(self.feeds.distinct_sales, self.feeds.channel_periods,
+                                                  (grain,), (by_product,))
+
     @cached_property
     def channel_achievement(self) -> DataFrame:
         from talentlake.plans import channels
