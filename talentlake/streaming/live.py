@@ -175,17 +175,32 @@ def assignment_history(events: DataFrame) -> DataFrame:
                       nxt.isNull().alias("is_current"), "event_type", *HISTORY_STATE)
 
 
+EMPLOYEE_BUCKETS = 64
+
+
+def employee_bucket() -> F.Column:
+    return F.pmod(F.xxhash64(F.col("employee_id")), F.lit(EMPLOYEE_BUCKETS)).cast("int")
+
+
 def history_writer(bronze: str, silver: str):
     """foreachBatch function: land the batch in bronze under its batch id,
-    then rebuild the history of the employees it touches from everything
-    landed so far. A late event therefore always reaches silver, however
-    far behind it arrives; a replayed batch rewrites the same folders."""
+    partitioned by a hash bucket of the employee, then rebuild the history
+    of the employees it touches from everything landed so far. A late event
+    therefore always reaches silver, however far behind it arrives; a
+    replayed batch rewrites the same folders. Only the buckets of touched
+    employees are read back (at most 64 bucket numbers reach the driver)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{bronze}/batch_id={batch_id}")
         spark = batch.sparkSession
-        landed = spark.read.parquet(bronze).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = spark.read.parquet(f"{bronze}/batch_id={batch_id}").select("employee_id").distinct()
-        events = landed.join(touched, "employee_id", "left_semi")
+        path = f"{bronze}/batch_id={batch_id}"
+        batch.withColumn("emp_bucket", employee_bucket()).write.mode("overwrite").partitionBy("emp_bucket").parquet(path)
+        mine = spark.read.parquet(path)
+        buckets = [r[0] for r in mine.select("emp_bucket").distinct().collect()]
+        if not buckets:
+            return
+        landed = (spark.read.parquet(bronze).filter((F.col("batch_id") <= batch_id)
+                                                    & F.col("emp_bucket").isin(*buckets))
+                  .drop("batch_id", "emp_bucket"))
+        events = landed.join(mine.select("employee_id").distinct(), "employee_id", "left_semi")
         assignment_history(events).write.mode("overwrite").parquet(f"{silver}/batch_id={batch_id}")
     return write
 
