@@ -34,8 +34,10 @@ def latest_job_state(wh: Warehouse) -> DataFrame:
 def employee_reporting_chain(wh: Warehouse) -> DataFrame:
     latest = latest_job_state(wh).select("employee_id", "manager_id", "event_type")
     starts = latest.filter(F.col("event_type") != "exit").select("employee_id")
+    # a manager id with no events of its own ends the chain without a row,
+    # as a parent that is not a current department does in the org tree
     c = ancestor_closure(latest.select("employee_id", "manager_id"), "employee_id", "manager_id",
-                         starts=starts, emit_unknown_parent=True)
+                         starts=starts)
     return c.filter(F.col("depth") >= 1).select(F.col("start").alias("employee_id"),
                                                 F.col("ancestor").alias("manager_id"), "depth", "in_cycle")
 

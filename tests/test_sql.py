@@ -15,6 +15,8 @@ SQL = statements()
 
 
 def _norm(value):
+    if isinstance(value, list):
+        return tuple(value)
     if isinstance(value, (float, decimal.Decimal)):
         return round(float(value), 6)
     if isinstance(value, dt.datetime):
