@@ -1,7 +1,7 @@
 """The warehouse's fifteen analytical reports over the star schema.
 
-Literal values of the original reports are parameters with the same
-defaults. Joins to type-2 dimensions take the version valid on the fact's
+Each report's filter values (start dates, years, thresholds) are
+parameters with sensible defaults. Joins to type-2 dimensions take the version valid on the fact's
 date; dimensions are small reference tables, so adaptive execution
 broadcasts them after measuring their size at runtime.
 """
@@ -172,7 +172,7 @@ def turnover_analysis(wh: Warehouse, from_year: int = 2023) -> DataFrame:
 
 def turnover_and_recruitment(wh: Warehouse, from_year: int = 2023) -> DataFrame:
     """Leavers paired with every requisition filled on their exit date,
-    company-wide, as the original report joins on the date alone.
+    company-wide: the report defines the pairing by the date alone.
 
     The fan-out is the report's definition. To keep it from concentrating,
     recruitment is first reduced to per-day sums and counts so that each
