@@ -31,6 +31,13 @@ def load_warehouse(spark: SparkSession, root: str, target: str, now: dt.datetime
         written.append((layer, name, path))
         return path
 
+    def put_and_use(layer: str, name: str, attr: str, df: DataFrame) -> None:
+        """Write a table, then let every later step read the written copy:
+        each layer is computed once, and its lineage ends at the files, so a
+        lost executor recomputes from them rather than from the raw feeds."""
+        path = put(layer, name, df)
+        setattr(wh, attr, spark.read.parquet(path))
+
     # bronze
     bronze = f"{target.rstrip('/')}/bronze/hris_employees"
     landing.land_hris_extracts(spark, f"{root.rstrip('/')}/hris_employees.parquet", bronze)
@@ -47,21 +54,25 @@ def load_warehouse(spark: SparkSession, root: str, target: str, now: dt.datetime
     _, bad_training = facts.split_enrolments(wh.feeds.training_enrolments)
     put("quality", "quarantined_enrolments", bad_training)
 
+    # silver building blocks shared by several facts
+    put_and_use("silver", "job_states", "job_states", wh.job_states)
+    put_and_use("silver", "employee_versions", "employee_versions", wh.employee_versions)
+
     # gold dimensions, then facts
     put("gold", "dim_date", calendar_dimension(spark, "2020-01-01", "2030-12-31"))
-    put("gold", "dim_location", wh.location_dim)
-    put("gold", "dim_department", wh.department_dim)
-    put("gold", "dim_position", wh.position_dim)
-    put("gold", "dim_channel", wh.channel_dim)
-    put("gold", "dim_product", wh.product_dim)
-    put("gold", "dim_employee", incremental.stamp_dimension(wh.employee_dim, now))
+    put_and_use("gold", "dim_location", "location_dim", wh.location_dim)
+    put_and_use("gold", "dim_department", "department_dim", wh.department_dim)
+    put_and_use("gold", "dim_position", "position_dim", wh.position_dim)
+    put_and_use("gold", "dim_channel", "channel_dim", wh.channel_dim)
+    put_and_use("gold", "dim_product", "product_dim", wh.product_dim)
+    put_and_use("gold", "dim_employee", "employee_dim", incremental.stamp_dimension(wh.employee_dim, now))
     put("silver", "employee_day_records", incremental.employee_day_records(hris))
+    put_and_use("gold", "fact_performance", "performance_fact", wh.performance_fact)
 
     snap_path = f"{target.rstrip('/')}/gold/fact_employee_snapshot"
     snap.write_snapshot(wh.employee_snapshot, snap_path)
     written.append(("gold", "fact_employee_snapshot", snap_path))
     put("gold", "fact_recruitment", wh.recruitment_fact)
-    put("gold", "fact_performance", wh.performance_fact)
     put("gold", "fact_training", wh.training_fact)
     put("gold", "fact_compensation_history", wh.compensation_history)
     put("gold", "fact_turnover", wh.turnover_fact)
