@@ -23,9 +23,14 @@ def level_rank(col: Column) -> Column:
     return expr
 
 
-def level_change(previous: Column, new: Column) -> Column:
-    """1 for exactly one step up, 0 for the same level, else -1 (nulls too)."""
+def level_change(previous: Column, new: Column, signed: bool = False) -> Column:
+    """1 for exactly one step up, 0 for the same level, else -1 (nulls and
+    skip-level promotions too). With ``signed`` the result is the true
+    direction instead: 1 up (any number of steps), 0 same, -1 down, null
+    when a level is unknown."""
     old_r, new_r = level_rank(previous), level_rank(new)
+    if signed:
+        return F.signum(new_r - old_r).cast("int")
     return (F.when(new_r == old_r + 1, F.lit(1))
             .when(new_r == old_r, F.lit(0))
             .otherwise(F.lit(-1))).cast("int")

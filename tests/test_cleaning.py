@@ -52,3 +52,12 @@ def test_derived_measures(spark):
     df = spark.createDataFrame([(80.0, 90.0, 1.0, None)], "a1 double, t1 double, a2 double, t2 double")
     flag = df.select(Dv.is_target_achieved([(F.col("a1"), F.col("t1")), (F.col("a2"), F.col("t2"))]).alias("f"))
     assert flag.first().f is None
+
+
+def test_level_change_as_stored_and_signed(spark):
+    df = spark.createDataFrame([("Junior", "Senior"), ("Junior", "Lead"), ("Lead", "Junior"), (None, "Lead")],
+                               "a string, b string")
+    stored = [r.c for r in df.select(Dv.level_change(F.col("a"), F.col("b")).alias("c")).collect()]
+    signed = [r.c for r in df.select(Dv.level_change(F.col("a"), F.col("b"), signed=True).alias("c")).collect()]
+    assert stored == [1, -1, -1, -1]
+    assert signed == [1, 1, -1, None]

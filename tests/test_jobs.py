@@ -78,3 +78,22 @@ def test_masked_tokens_are_joinable_and_hide_ids(spark, small_dir):
     c = jobs.clean_employee_records(spark, small_dir)
     assert m.select("employee_token").distinct().count() == c.count()
     assert m.join(c, F.col("employee_token") == F.col("employee_id")).count() == 0
+
+
+def test_erased_bronze_cannot_restore_subjects(spark, small_dir):
+    import os
+    import tempfile
+
+    from talentlake.plans import silver
+    from talentlake.sources import landing
+    feeds = Feeds(spark, small_dir)
+    subjects = governance.default_erasure_subjects(feeds)
+    base = tempfile.mkdtemp(prefix="erase-")
+    bronze = landing.land_hris_extracts(spark, os.path.join(small_dir, "hris_employees.parquet"),
+                                        os.path.join(base, "bronze"))
+    erased = governance.erase_from_bronze(spark, bronze, subjects, os.path.join(base, "bronze-v2"))
+    replayed = silver.clean_employee_records(landing.read_bronze_extracts(spark, erased).drop("year", "month", "day"))
+    ids = subjects.select(F.col("subject_id").alias("_s"))
+    assert subjects.count() > 0
+    for c in ("employee_id", "manager_id"):
+        assert replayed.join(ids, F.col(c) == F.col("_s"), "left_semi").count() == 0
