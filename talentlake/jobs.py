@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlake.metrics import channels, mobility, pay, prediction, reporting, surveys, talent, workforce
-from talentlake.plans import governance, hierarchies, incremental, load, quality, reports, silver, snapshot
+from talentlake.plans import (governance, hierarchies, incremental, load, quality, reports, silver, snapshot,
+                              views)
 from talentlake.plans.warehouse import Warehouse
 from talentlake.session import scratch_path
 from talentlake.sources import landing
@@ -549,3 +550,32 @@ def flight_risk_score(spark: SparkSession, root: str) -> DataFrame:
 
 def performance_prediction(spark: SparkSession, root: str) -> DataFrame:
     return prediction.performance_prediction(Warehouse(spark, root))
+
+
+# ----------------------------------------------------------------- current-state views and calendar
+
+def current_employees(spark: SparkSession, root: str) -> DataFrame:
+    return views.current_employees(Warehouse(spark, root))
+
+
+def current_departments(spark: SparkSession, root: str) -> DataFrame:
+    return views.current_departments(Warehouse(spark, root))
+
+
+def current_positions(spark: SparkSession, root: str) -> DataFrame:
+    return views.current_positions(Warehouse(spark, root))
+
+
+def current_channels(spark: SparkSession, root: str) -> DataFrame:
+    return views.current_channels(Warehouse(spark, root))
+
+
+def active_products(spark: SparkSession, root: str) -> DataFrame:
+    return views.active_products(Warehouse(spark, root))
+
+
+def date_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The plain calendar (fiscal year = calendar year, no holidays) over
+    whole years spanning the HR history."""
+    return reporting.mark_holidays_and_fiscal_year(Warehouse(spark, root), fiscal_start_month=1).drop(
+        "holiday_name", "is_holiday")
