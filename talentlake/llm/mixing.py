@@ -59,9 +59,9 @@ def source_targets(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_co
 
 
 def _rank(chance: Column, seed: int) -> Column:
-    """Random odds over inclusion odds, mapped from (0, infinity) to (0, 1)."""
+    """Random odds over inclusion odds, mapped from (0, infinity) to (0, 1); null without a chance."""
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
-    odds = uniform / (1 - uniform) * (1 - chance) / chance
+    odds = F.try_divide(uniform / (1 - uniform) * (1 - chance), chance)
     return odds / (1 + odds)
 
 
