@@ -210,6 +210,7 @@ def test_mix_meets_its_targets(spark):
     docs = spark.createDataFrame(rows + [(None, "one two", "a", 5), (-1, None, "f", 5)], "doc_id long, text string, source string, size int")
     got = mixing.mix(docs).toPandas()
     assert len(got) == len(rows) + 2 and got["copies"].between(0, 3).all()
+    got["doc_id"] = got["doc_id"].fillna(-9)
     got["source"] = got["source"].where(got["source"].notna(), None)
     sizes = {}
     for r in got.itertuples():
@@ -220,7 +221,7 @@ def test_mix_meets_its_targets(spark):
     for source, target in want.items():
         own = got[got["source"].isna()] if source is None else got[got["source"] == source]
         assert abs((own["copies"] * own["size"]).sum() - target) <= 60
-    again = mixing.mix(docs.repartition(7)).toPandas()
+    again = mixing.mix(docs.repartition(7)).toPandas().fillna({"doc_id": -9})
     assert dict(zip(got["doc_id"], got["copies"])) == dict(zip(again["doc_id"], again["copies"]))
     assert mixing.mixed_documents(docs).count() == got["copies"].sum()
 
