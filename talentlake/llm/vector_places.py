@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ SEGMENT_ROWS = 16_384
 MERGED_AT_ONCE = 1 << 21
 PLACED = "place long, is_query boolean, id long, vector binary"
 HITS = "query_class long, class_id long, score double"
+HIT_LISTS = "query_class long, class_ids array<long>, scores array<double>"
 
 
 def usable_vectors(vectors: DataFrame, column: str = "embedding", zero: bool = True) -> DataFrame:
@@ -81,8 +83,11 @@ class BestHits:
             row, column = np.nonzero(scores >= limit)
         else:
             row, column = np.indices(scores.shape).reshape(2, -1)
-        self._parts.append((queries[row], ids[column], scores[row, column]))
-        self._size += len(row)
+        self.add_hits(queries[row], ids[column], scores[row, column])
+
+    def add_hits(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        self._parts.append((queries, ids, scores))
+        self._size += len(queries)
         if self._size > MERGED_AT_ONCE:
             self._parts = [self.merged()]
             self._size = len(self._parts[0][0])
@@ -124,12 +129,21 @@ def search_places(placed: DataFrame, kept: int, compare: Callable[[BestHits, pa.
                     waiting.append(batch.slice(begin, end - begin))
         if waiting:
             finish()
+        query, found, score = best.merged()
+        starts = np.flatnonzero(np.diff(query, prepend=query[:1] - 1))
+        ends = pa.array(np.append(starts, len(query)).astype(np.int32))
+        yield pa.RecordBatch.from_arrays([pa.array(query[starts]), pa.ListArray.from_arrays(ends, pa.array(found)),
+                                          pa.ListArray.from_arrays(ends, pa.array(score))], ["query_class", "class_ids", "scores"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = BestHits(kept)
+        for batch in batches:
+            row = np.repeat(batch.column(0).to_numpy(), pc.list_value_length(batch.column(1)).to_numpy())
+            best.add_hits(row, batch.column(1).flatten().to_numpy(), batch.column(2).flatten().to_numpy())
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in best.merged()], ["query_class", "class_id", "score"])
 
     ordered = placed.repartition("place").sortWithinPartitions("place", "is_query")
-    hits = ordered.mapInArrow(search, HITS).groupBy("query_class", "class_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_class").orderBy(F.desc("score"), "class_id"))
-    return hits.withColumn("_rank", rank).where(F.col("_rank") <= kept).drop("_rank")
+    return ordered.mapInArrow(search, HIT_LISTS).repartition("query_class").mapInArrow(merge, HITS)
 
 
 def expand_hits(hits: DataFrame, classes: DataFrame, queries: DataFrame, neighbours: int) -> DataFrame:
