@@ -16,6 +16,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from talentlake.llm.batches import small
+
 WINDOW_LINES = 3
 SURGE_CHARS = 80
 
@@ -125,7 +127,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` (main text, empty if there is none) and ``n_chars``
     (its code points) of every row of ``pages``; a null html counts as empty."""
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             texts = [main_text(page or "") for page in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                                               pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])

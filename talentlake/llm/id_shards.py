@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlake.llm import perfect_hash
+from talentlake.llm.batches import small
 from talentlake.llm.stored import stored
 from talentlake.llm.token_ids import load_tokenizer
 
@@ -51,8 +52,8 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
         shard = TaskContext.get().partitionId()
         path = f"{base}/ids-{shard:06d}-{uuid.uuid4().hex}.bin"
         keys, lengths, out = [], [], None
-        for batch in batches:
-            if batch.num_rows and out is None:
+        for batch in small(batches):
+            if out is None:
                 out = store.open_output_stream(path)
             keys += batch.column(0).to_pylist()
             for text in batch.column(1).to_pylist():

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talentlake.llm.batches import small
 from talentlake.llm.perfect_hash import mixed
 from talentlake.llm.stored import stored
 
@@ -70,7 +71,7 @@ def line_table(docs: DataFrame, min_words: int = MIN_WORDS, leading_words: int =
     At the edge of a document the id stands in for the missing neighbour; a
     document of one line has nothing around it and gets 0 on both sides."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             owner, line_hash, templates, counts, before, after = [], [], [], [], [], []
             for number, text in enumerate(batch.column(1).to_pylist()):
                 lines = (text or "").split("\n")

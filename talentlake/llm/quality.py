@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from talentlake.llm.batches import small
+
 SAMPLE_ROWS = 20_000
 FEATURES = ("log_bytes", "upper_share", "digit_share", "punctuation_share", "symbol_share", "top_symbol_share",
             "word_length", "distinct_word_share", "repeated_word_share", "line_words", "distinct_line_share")
@@ -162,7 +164,7 @@ def _from_text(docs: DataFrame, column: StructField, compute: Callable[[list[str
     kept = [i for i in range(len(docs.columns)) if keep_text or i != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             yield pa.RecordBatch.from_arrays([*[batch.column(i) for i in kept], compute(batch.column(text).to_pylist())],
                                              [*[batch.schema.names[i] for i in kept], column.name])
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from talentlake.llm.batches import small
 from talentlake.llm.token_ids import WordCachedTokenizer, load_tokenizer
 
 _SAFE_CUT = re.compile(r"(?<=\S)(?= )")
@@ -92,7 +93,7 @@ def build_trees(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     null text counts as empty. Columns of these names are replaced."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_path)
-        for batch in batches:
+        for batch in small(batches):
             at = batch.schema.get_field_index("text")
             trees = [TokenTree(text or "", tokenizer) for text in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays(
@@ -115,7 +116,7 @@ def apply_edits(trees: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_path)
-        for batch in batches:
+        for batch in small(batches):
             columns = dict(zip(batch.schema.names, batch.columns))
             edited = []
             for text, sums, edits in zip(*[columns[c].to_pylist() for c in ("text", "token_tree", "edits")]):

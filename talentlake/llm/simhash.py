@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talentlake.llm.batches import small
 from talentlake.llm.components import connected_components
 from talentlake.llm.stored import stored
 
@@ -53,7 +54,7 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of every row; null texts count as empty."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             values = np.array([fingerprint(text or "", shingle_words) for text in batch.column(1).to_pylist()], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], ["doc_id", "fingerprint"])
 

@@ -12,12 +12,40 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections.abc import Callable
 
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 300_000
 _UNSAFE_GAP = re.compile(r"\s ")
+_FIRST_SPECIAL_LETTER = "\u0130"  # from here on, letters may change with their neighbours or become several
+_MARKS = ".,;:!?*%$#&|"
+
+
+class _Cache(dict):
+    """Computes missing entries and starts over when it is full."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        self._compute = compute
+
+    def __missing__(self, key: str) -> bytes:
+        value = self._compute(key)
+        if len(self) >= CACHE_ENTRIES:
+            self.clear()
+        self[key] = value
+        return value
+
+
+class _Letters(dict):
+    """How the tokenizer writes each letter, for ``str.translate``."""
+
+    def __init__(self, split: Callable[[str], list[str]]):
+        self._split = split
+
+    def __missing__(self, code: int) -> str:
+        self[code] = "".join(self._split(chr(code)))
+        return self[code]
 
 
 class WordCachedTokenizer:
@@ -27,49 +55,45 @@ class WordCachedTokenizer:
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._normalizer, self._splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         self._model = self._tokenizer.model
-        self._chunks: dict[str, bytes] = {}
-        self._pieces: dict[str, bytes] = {}
         self.vocabulary_size = self._tokenizer.get_vocab_size(with_added_tokens=True)
+        self._id_bytes = [i.to_bytes(4, "little") for i in range(self.vocabulary_size)]
+        self._letters = _Letters(self._split)
+        self._space = self._split(" a")[0][:-1]
+        self._chunks, self._pieces = _Cache(self._encode_chunk), _Cache(self._encode_piece)
+        self._after_space = _Cache(lambda word: self._encode_chunk(" " + word))  # saves building a string per word
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of ``text`` as unsigned 32-bit integers."""
         if _UNSAFE_GAP.search(text):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
         first, *rest = text.split(" ")
-        chunks = [first, *[" " + word for word in rest]]
-        try:
-            joined = b"".join(map(self._chunks.__getitem__, chunks))
-        except KeyError:
-            joined = b"".join(map(self._ids_of_chunk, chunks))
-        return np.frombuffer(joined, dtype="<u4")
+        return np.frombuffer(self._chunks[first] + b"".join(map(self._after_space.__getitem__, rest)), dtype="<u4")
 
     def count(self, text: str) -> int:
         """Number of ids of ``text``."""
         if _UNSAFE_GAP.search(text) or " " in text[1:]:
             return len(self.encode(text))
-        return len(self._ids_of_chunk(text)) // 4
-
-    def _ids_of_chunk(self, chunk: str) -> bytes:
-        ids = self._chunks.get(chunk)
-        if ids is None:
-            normalizer = self._tokenizer.normalizer
-            plain = normalizer.normalize_str(chunk) if normalizer else chunk
-            pieces = self._tokenizer.pre_tokenizer.pre_tokenize_str(plain) if plain else []
-            ids = b"".join([self._ids_of_piece(piece) for piece, _ in pieces])
-            if len(self._chunks) >= CACHE_ENTRIES:
-                self._chunks.clear()
-            self._chunks[chunk] = ids
-        return ids
-
-    def _ids_of_piece(self, piece: str) -> bytes:
-        ids = self._pieces.get(piece)
-        if ids is None:
-            ids = np.array([token.id for token in self._model.tokenize(piece)], dtype="<u4").tobytes()
-            if len(self._pieces) >= CACHE_ENTRIES:
-                self._pieces.clear()
-            self._pieces[piece] = ids
-        return ids
+        return len(self._after_space[text[1:]] if text[:1] == " " else self._chunks[text]) // 4
+
+    def _encode_chunk(self, chunk: str) -> bytes:
+        body = chunk.rstrip(_MARKS)
+        if body and body != chunk and body[-1].isalpha():  # marks after a letter are always encoded apart from it
+            known = self._after_space[body[1:]] if body[0] == " " else self._chunks[body]
+            return known + self._chunks[chunk[len(body):]]
+        word = chunk[1:] if chunk.startswith(" ") else chunk
+        if word.isalpha() and max(word) < _FIRST_SPECIAL_LETTER:  # a run of letters is one piece, letter by letter
+            return self._encode_piece((self._space if word is not chunk else "") + word.translate(self._letters))
+        return b"".join([self._pieces[piece] for piece in self._split(chunk)])
+
+    def _split(self, chunk: str) -> list[str]:
+        plain = self._normalizer.normalize_str(chunk) if self._normalizer else chunk
+        return [piece for piece, _ in self._splitter.pre_tokenize_str(plain)] if plain else []
+
+    def _encode_piece(self, piece: str) -> bytes:
+        id_bytes = self._id_bytes
+        return b"".join([id_bytes[token.id] for token in self._model.tokenize(piece)])
 
 
 @functools.lru_cache(maxsize=4)
