@@ -95,8 +95,8 @@ def achievement_rate(actual: Column, target: Column) -> Column:
 
 
 def total_revenue(commission: Column, bonus: Column) -> Column:
-    """Commission plus bonus (sales are not revenue here), as decimal(15,2)."""
-    return (commission + bonus).cast("decimal(15,2)")
+    """Commission plus bonus (sales are not revenue here); null counts as 0."""
+    return (F.coalesce(commission, F.lit(0)) + F.coalesce(bonus, F.lit(0))).cast("decimal(25,2)")
 
 
 def productivity_per_agent(sales: Column, agents: Column) -> Column:

@@ -18,7 +18,7 @@ from talentlake.session import checkpoint_dir
 
 
 def ancestor_closure(edges: DataFrame, node: str, parent: str, starts: DataFrame | None = None,
-                     emit_unknown_parent: bool = False, max_depth: int | None = None) -> DataFrame:
+                     emit_unknown_parent: bool = False) -> DataFrame:
     """Rows (start, ancestor, depth, path, in_cycle) for every start node.
 
     ``edges`` holds one row per node with its parent (null for a root).
@@ -28,9 +28,8 @@ def ancestor_closure(edges: DataFrame, node: str, parent: str, starts: DataFrame
     of a start whose chain returns to a node already on it.
 
     With ``emit_unknown_parent`` a parent that is not a node is still
-    emitted as an ancestor, and its chain ends there. ``max_depth`` is a
-    guard for callers that know their hierarchy's bound; by default the
-    walk goes on until every chain has ended.
+    emitted as an ancestor, and its chain ends there. The walk goes on until every
+    chain has ended.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -45,8 +44,6 @@ def ancestor_closure(edges: DataFrame, node: str, parent: str, starts: DataFrame
     frontier = level
     depth = 0
     while True:
-        if max_depth is not None and depth >= max_depth:
-            break
         step = frontier.join(e, F.col("ancestor") == F.col("_e_node")).filter(F.col("_e_parent").isNotNull())
         step = step.join(known, F.col("_e_parent") == F.col("_k_node"), "left")
         if not emit_unknown_parent:

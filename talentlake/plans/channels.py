@@ -30,7 +30,8 @@ ACHIEVEMENT_COLUMNS = [
     "total_premium_amount", "commission_earned", "number_of_policies_sold",
     "number_of_new_customers", "number_of_renewals", "average_policy_value", "sales_target",
     "premium_target", "policy_count_target", "sales_achievement_rate", "premium_achievement_rate",
-    "policy_achievement_rate", "is_target_achieved", "performance_tier", *REPORTED_COLS,
+    "policy_achievement_rate", "is_target_achieved", "performance_tier", "bonus_earned", "total_revenue",
+    *[c for c in REPORTED_COLS if c != "bonus_earned"],
 ]
 
 RATE_COLS = ("sales_achievement_rate", "premium_achievement_rate", "policy_achievement_rate")
@@ -79,8 +80,8 @@ def sales_actuals(distinct_sales: DataFrame, grains: tuple[str, ...] = GRAINS,
         F.sum("premium_amount").alias("total_premium_amount"),
         F.sum("commission_amount").alias("commission_earned"),
         F.sum("policies").alias("number_of_policies_sold"),
-        F.sum("new_customers").cast("int").alias("number_of_new_customers"),
-        F.sum("renewals").cast("int").alias("number_of_renewals"))
+        F.sum("new_customers").alias("number_of_new_customers"),
+        F.sum("renewals").alias("number_of_renewals"))
 
 
 def achievement_rows(distinct_sales: DataFrame, channel_periods: DataFrame, grains: tuple[str, ...] = GRAINS,
@@ -97,6 +98,7 @@ def achievement_rows(distinct_sales: DataFrame, channel_periods: DataFrame, grai
             & (F.col("channel_id") == F.col("_ch")) & F.col("product_id").eqNullSafe(F.col("_pr")))
     df = actual.join(cp, cond, "left").drop("_lvl", "_ps", "_ch", "_pr")
     return (df
+            .withColumn("total_revenue", D.total_revenue(F.col("commission_earned"), F.col("bonus_earned")))
             .withColumn("average_policy_value",
                         D.average_policy_value(F.col("total_premium_amount"), F.col("number_of_policies_sold")))
             .withColumn("sales_achievement_rate",
@@ -112,32 +114,30 @@ def achievement_rows(distinct_sales: DataFrame, channel_periods: DataFrame, grai
             .withColumn("performance_tier", D.performance_tier(F.col("sales_achievement_rate"))))
 
 
-# Stored types of the summed measures; sums are computed wide and checked
-# against these before the cast, so an overflow is quarantined, not fatal.
-SUM_TYPES = {"total_sales_amount": ("decimal(15,2)", 10 ** 13), "total_premium_amount": ("decimal(15,2)", 10 ** 13),
-             "commission_earned": ("decimal(12,2)", 10 ** 10), "number_of_policies_sold": ("int", 2 ** 31)}
+# Stored types of the summed measures: wide enough for the yearly sums of the
+# largest channel at any volume, so that no row is lost to an overflow.
+SUM_TYPES = {"total_sales_amount": "decimal(25,2)", "total_premium_amount": "decimal(25,2)", "commission_earned": "decimal(25,2)",
+             "number_of_policies_sold": "bigint", "number_of_new_customers": "bigint", "number_of_renewals": "bigint",
+             "total_revenue": "decimal(25,2)"}
 
 
 def _overflows() -> F.Column:
     cond = F.lit(False)
     for c in RATE_COLS:
         cond = cond | F.coalesce(F.abs(F.col(c)) >= 10000, F.lit(False))
-    for c, (_, bound) in SUM_TYPES.items():
-        cond = cond | F.coalesce(F.abs(F.col(c)) >= bound, F.lit(False))
     return cond
 
 
 def split_channel_achievement(distinct_sales: DataFrame, channel_periods: DataFrame,
                               grains: tuple[str, ...] = GRAINS, scopes: tuple[bool, ...] = (True, False)):
     """(fact, quarantined): rows whose achievement rate overflows
-    decimal(6,2), or whose sums overflow their stored types, are
-    quarantined instead of failing the load."""
+    decimal(6,2) are quarantined, and no others."""
     rows = achievement_rows(distinct_sales, channel_periods, grains, scopes)
     bad = rows.filter(_overflows())
     good = rows.filter(~_overflows())
     for c in RATE_COLS:
         good = good.withColumn(c, F.col(c).cast("decimal(6,2)"))
-    for c, (dtype, _) in SUM_TYPES.items():
+    for c, dtype in SUM_TYPES.items():
         good = good.withColumn(c, F.col(c).cast(dtype))
     return good.select(*ACHIEVEMENT_COLUMNS), bad
 

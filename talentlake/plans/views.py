@@ -16,8 +16,8 @@ def _open(df: DataFrame) -> DataFrame:
 def current_employees(wh: Warehouse) -> DataFrame:
     """Current versions of every employee, leavers included."""
     return wh.employee_dim.filter("is_current").select(
-        "employee_key", "employee_id", "full_name", "email", "phone", "gender", "hire_date",
-        "termination_date", "employment_status", "employee_level", "manager_id")
+        "employee_key", "employee_id", "first_name", "last_name", "full_name", "email", "employment_status",
+        "employment_type", "hire_date", "termination_date", "manager_id")
 
 
 def current_departments(wh: Warehouse) -> DataFrame:
@@ -27,13 +27,13 @@ def current_departments(wh: Warehouse) -> DataFrame:
 
 def current_positions(wh: Warehouse) -> DataFrame:
     return _open(wh.position_dim).select("position_key", "position_id", "position_title", "job_family",
-                                         "job_level", "is_management_role")
+                                         "job_function", "is_management_role")
 
 
 def current_channels(wh: Warehouse) -> DataFrame:
-    return _open(wh.channel_dim).select("channel_key", "channel_id", "channel_name", "channel_code",
-                                        "channel_type", "channel_category", "parent_channel_id", "region",
-                                        "territory")
+    return _open(wh.channel_dim).select("channel_key", "channel_id", "channel_name", "channel_type",
+                                        "channel_category", "region", "territory", "manager_employee_id",
+                                        "target_customer_segment")
 
 
 def active_products(wh: Warehouse) -> DataFrame:

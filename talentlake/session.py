@@ -54,6 +54,19 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def secret(spark: SparkSession, key: str, local_value: str) -> str:
+    """A secret from the session's settings; ``local_value`` stands in for it
+    only where the session runs on one machine."""
+    value = spark.conf.get(key, None)
+    if not value and not _is_local(spark):
+        raise ValueError(f"{key} must be set")
+    return value or local_value
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
@@ -62,9 +75,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     lineage can still be cut with ``DataFrame.checkpoint()``.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
+    if not current and not _is_local(spark):
+        raise ValueError("spark.checkpoint.dir must name a folder that driver and executors share")
+    if not current and spark.sparkContext.getCheckpointDir():
+        return spark.sparkContext.getCheckpointDir()
     if not current:
         current = tempfile.mkdtemp(prefix="talentlake-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
     return current
 

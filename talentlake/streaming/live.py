@@ -6,11 +6,10 @@ Sources are file streams with a declared schema. Sinks are written with
 after a failure overwrites its own output instead of adding to it, and the
 checkpoint makes a restarted query resume where it stopped.
 
-Running state is kept per group (channel and day, department), never per
-person. Deduplication state is bounded by an event-time watermark; copies
-of one event carry the same event time, so a copy arriving after its
-original has left the state is already behind the watermark and is
-dropped as late, which is what deduplication wants.
+Running totals are kept per group (channel and day, department), never per
+person. Rows may arrive in any order and months late, so no watermark drops
+any: the ids seen so far stay in the state store, which keeps them on disk
+(RocksDB), partitioned like the stream.
 """
 
 from __future__ import annotations
@@ -26,8 +25,8 @@ from talentlake.operators.dedupe import latest_per_key
 from talentlake.session import scratch_path
 from talentlake.sources.feeds import feed_path
 
-SALES_DEDUP_DELAY = "7 days"
-EVENTS_DEDUP_DELAY = "31 days"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_feed(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None,
@@ -35,15 +34,16 @@ def stream_feed(spark: SparkSession, root: str, name: str, max_files_per_trigger
     """A feed read as a file stream with the feed's declared schema.
 
     ``folder`` is a directory files arrive in (every Parquet file in it is
-    a part of the feed); without it the single landed file of ``name``
-    below ``root`` is streamed."""
+    a part of the feed); without it the landed feed ``name`` below ``root``
+    is streamed, be it one file or a folder of part files."""
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
     schema = spark.read.parquet(feed_path(root, name)).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if folder:
         return reader.parquet(folder)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(f"{root}/{name}.parque[t]")  # a pattern may name a file as well as a folder
 
 
 def new_workdir(spark: SparkSession, name: str) -> str:
@@ -76,7 +76,7 @@ def run_to_end(query: StreamingQuery) -> None:
 
 def channel_day_totals(sales: DataFrame) -> DataFrame:
     """Running totals per channel and sale day over distinct sales."""
-    distinct = sales.withWatermark("booked_at", SALES_DEDUP_DELAY).dropDuplicatesWithinWatermark(["sale_id"])
+    distinct = sales.dropDuplicates(["sale_id"])
     return distinct.groupBy("channel_id", "sale_date").agg(
         F.count(F.lit(1)).alias("sales"), F.sum("policies").cast("bigint").alias("policies"),
         F.sum("sales_amount").cast("decimal(25,2)").alias("sales_amount"),
@@ -104,7 +104,7 @@ def live_channel_sales(spark: SparkSession, root: str, workdir: str | None = Non
 
 def department_deltas(events: DataFrame) -> DataFrame:
     """+1/-1 per department for hires, exits and transfers of distinct events."""
-    distinct = events.withWatermark("recorded_at", EVENTS_DEDUP_DELAY).dropDuplicatesWithinWatermark(["event_id"])
+    distinct = events.dropDuplicates(["event_id"])
     t = F.col("event_type")
     moves = F.when(t == "hire", F.array(F.struct(F.col("department_id").alias("d"), F.lit(1).alias("v")))) \
         .when(t == "exit", F.array(F.struct(F.col("department_id").alias("d"), F.lit(-1).alias("v")))) \
