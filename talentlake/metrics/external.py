@@ -75,13 +75,14 @@ def attendance_summary(attendance: DataFrame, period: str = "month") -> DataFram
         F.count(F.lit(1)).alias("days_recorded"))
 
 
-def pipeline_health(run_log: DataFrame, period: str = "week") -> DataFrame:
+def pipeline_health(run_log: DataFrame, period: str = "week", success: str = "SUCCESS") -> DataFrame:
     """Success rate and run time per job and period.
-    ``run_log``: (job_name, run_id, started_at, finished_at, status)."""
+    ``run_log``: (job_name, run_id, started_at, finished_at, status), with
+    ``success`` as the status of a run that ended well."""
     secs = F.col("finished_at").cast("double") - F.col("started_at").cast("double")
     out = run_log.groupBy("job_name", F.date_trunc(period, "started_at").cast("date").alias("period_start")).agg(
         F.count_distinct("run_id").alias("runs"),
-        F.count_distinct(F.when(F.col("status") == "SUCCESS", F.col("run_id"))).alias("succeeded"),
+        F.count_distinct(F.when(F.col("status") == success, F.col("run_id"))).alias("succeeded"),
         D.mean(secs).alias("avg_seconds"),
         F.percentile_approx(secs, 0.95, 1000).alias("p95_seconds"))
     return out.withColumn("success_percent", F.col("succeeded") * 100.0 / F.col("runs"))
