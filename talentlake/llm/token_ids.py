@@ -2,8 +2,8 @@
 
 A tokenizer never merges across the boundary before a space that follows a
 visible character, so a text can be cut there and the ids of its chunks can be
-joined. Corpora repeat their words, hence most chunks come from a cache, which
-is emptied at a fixed number of entries. Texts in which white space is followed
+joined. Corpora repeat their words, hence most chunks come from a cache of
+bounded size that keeps the words in use. Texts in which white space is followed
 by a space (where that cut would be unsafe) are encoded whole.
 """
 
@@ -17,21 +17,25 @@ from collections.abc import Callable
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 200_000
 _UNSAFE_GAP = re.compile(r"\s ")
 _FIRST_SPECIAL_LETTER = "\u0130"  # from here on, letters may change with their neighbours or become several
 _MARKS = ".,;:!?*%$#&|"
 
 
 class _Cache(dict):
-    """Computes missing entries and starts over when it is full."""
+    """Computes missing entries. A full cache is set aside and replaces the one
+    set aside before; entries still in use come back from there."""
 
     def __init__(self, compute: Callable[[str], bytes]):
-        self._compute = compute
+        self._compute, self._set_aside = compute, {}
 
     def __missing__(self, key: str) -> bytes:
-        value = self._compute(key)
+        value = self._set_aside.get(key)
+        if value is None:
+            value = self._compute(key)
         if len(self) >= CACHE_ENTRIES:
+            self._set_aside = dict(self)
             self.clear()
         self[key] = value
         return value
@@ -73,20 +77,25 @@ class WordCachedTokenizer:
 
     def count(self, text: str) -> int:
         """Number of ids of ``text``."""
-        if _UNSAFE_GAP.search(text) or " " in text[1:]:
+        if not text or _UNSAFE_GAP.search(text) or " " in text[1:]:
             return len(self.encode(text))
-        return len(self._after_space[text[1:]] if text[:1] == " " else self._chunks[text]) // 4
+        return len(self._known(text)) // 4
 
     def _encode_chunk(self, chunk: str) -> bytes:
+        line_end = chunk.find("\n", 1)
+        if line_end > 0 and not chunk[line_end - 1].isspace() and chunk[line_end + 1:line_end + 2].isalpha():
+            return self._known(chunk[:line_end]) + self._chunks["\n"] + self._chunks[chunk[line_end + 1:]]
         body = chunk.rstrip(_MARKS)
         if body and body != chunk and body[-1].isalpha():  # marks after a letter are always encoded apart from it
-            known = self._after_space[body[1:]] if body[0] == " " else self._chunks[body]
-            return known + self._chunks[chunk[len(body):]]
+            return self._known(body) + self._chunks[chunk[len(body):]]
         word = chunk[1:] if chunk.startswith(" ") else chunk
         if word.isalpha() and max(word) < _FIRST_SPECIAL_LETTER:  # a run of letters is one piece, letter by letter
             return self._encode_piece((self._space if word is not chunk else "") + word.translate(self._letters))
         return b"".join([self._pieces[piece] for piece in self._split(chunk)])
 
+    def _known(self, chunk: str) -> bytes:
+        return self._after_space[chunk[1:]] if chunk[0] == " " else self._chunks[chunk]
+
     def _split(self, chunk: str) -> list[str]:
         plain = self._normalizer.normalize_str(chunk) if self._normalizer else chunk
         return [piece for piece, _ in self._splitter.pre_tokenize_str(plain)] if plain else []
