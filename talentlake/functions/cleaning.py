@@ -76,8 +76,6 @@ def canonical_choice(col: Column, choices) -> Column:
 
 def parse_string_array(col: Column) -> Column:
     """A JSON array of strings to array<string>; any other text to null."""
-    arr = F.from_json(col, "array<string>")
-    # from_json gives null for text that is not JSON; also require the text
-    # to be an array so that a bare string or object is not accepted.
-    looks_like_array = strip_ws(col).rlike(r"^\[.*\]$")
-    return F.when(looks_like_array, arr)
+    # from_json alone would also turn numbers and objects into strings
+    kind = F.schema_of_variant(F.try_parse_json(col))
+    return F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.from_json(col, "array<string>"))

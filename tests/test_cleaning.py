@@ -61,3 +61,10 @@ def test_level_change_as_stored_and_signed(spark):
     signed = [r.c for r in df.select(Dv.level_change(F.col("a"), F.col("b"), signed=True).alias("c")).collect()]
     assert stored == [1, -1, -1, -1]
     assert signed == [1, 1, -1, None]
+
+
+def test_only_arrays_of_strings_are_parsed(spark):
+    texts = ['["a", "b"]', '["a",\n"b"]', "[]", "[1,2]", '[{"a":1}]', '"a"', "[a", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.v for r in df.select("i", C.parse_string_array(F.col("t")).alias("v")).orderBy("i").collect()]
+    assert got == [["a", "b"], ["a", "b"], [], None, None, None, None, None]
