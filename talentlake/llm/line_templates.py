@@ -6,9 +6,11 @@ as variable. Within a leaf, lines share a template if they also agree in four of
 five parts of the remaining words; the fifth is a variable field. Hence a line
 belongs to up to five templates, found by equality and without comparing pairs.
 
-A template counts as recurring if it stands in several documents next to
-different lines. A line that recurs only because its whole surroundings were
-copied belongs to a copied document, which near-duplicate removal handles.
+A template counts as recurring if two documents that hold it clearly differ as a
+whole, however many lines recur along with it and however many copies there are
+of each document. If all of them have about half of their wording in common, it
+must stand next to different lines in at least half of the distinct texts. Other
+lines of copied documents are left to near-duplicate removal.
 """
 
 from __future__ import annotations
@@ -24,12 +26,14 @@ from pyspark.sql import functions as F
 
 from talentlake.llm.batches import small
 from talentlake.llm.perfect_hash import mixed
+from talentlake.llm.simhash import fingerprint
 from talentlake.llm.stored import stored
 
 MIN_WORDS = 3
 LEADING_WORDS = 2
 PARTS = 5
 SEED = 42
+CLEARLY_DIFFERENT = 20  # of 64 fingerprint bits; unrelated texts differ in about 32, edited copies in fewer than 20
 _VARIABLE = re.compile(r"\S*\d\S*")
 
 
@@ -37,7 +41,7 @@ def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "replace"), SEED)
 
 
-def _signed(hashes: list[int | None]) -> pa.Array:
+def _signed(hashes: list[int]) -> pa.Array:
     """Unsigned 64-bit hashes as the longs that Spark holds."""
     return pa.array(hashes, pa.uint64()).view(pa.int64())
 
@@ -66,17 +70,19 @@ def _signatures(parts: list[int]) -> list[int]:
 
 def line_table(docs: DataFrame, min_words: int = MIN_WORDS, leading_words: int = LEADING_WORDS) -> DataFrame:
     """One row per line of at least ``min_words`` words: ``doc_id``, ``line`` (its
-    hash), ``templates`` (array) and hashes of the lines ``before`` and ``after`` it.
+    hash), ``templates`` (array), hashes of the lines ``before`` and ``after`` it, and
+    the ``fingerprint`` of the whole text.
 
-    At the edge of a document the id stands in for the missing neighbour; a
-    document of one line has nothing around it and gets 0 on both sides."""
+    At the edge of a document the fingerprint stands in for the missing neighbour;
+    a document of one line has nothing around it and gets 0 on both sides."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
-            owner, line_hash, templates, counts, before, after = [], [], [], [], [], []
+            owner, line_hash, templates, counts, before, after, prints = [], [], [], [], [], [], []
             for number, text in enumerate(batch.column(1).to_pylist()):
                 lines = (text or "").split("\n")
                 hashes = [_hash(line) for line in lines]
-                edge = None if len(lines) > 1 else 0
+                own = fingerprint(text or "")
+                edge = own if len(lines) > 1 else 0
                 around = [edge, *hashes, edge]
                 for at, line in enumerate(lines):
                     parts = templates_of(line, min_words, leading_words)
@@ -88,30 +94,32 @@ def line_table(docs: DataFrame, min_words: int = MIN_WORDS, leading_words: int =
                         line_hash.append(hashes[at])
                         before.append(around[at])
                         after.append(around[at + 2])
+                        prints.append(own)
             values = mixed(np.array(templates, dtype=np.uint64), 0).view(np.int64)
             offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(owner, pa.int64())), _signed(line_hash),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)), _signed(before), _signed(after)],
-                ["doc_id", "line", "templates", "before", "after"])
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)), _signed(before), _signed(after),
+                 _signed(prints)], ["doc_id", "line", "templates", "before", "after", "fingerprint"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    edge = F.xxhash64("doc_id")
     return (docs.select("doc_id", "text").where("doc_id is not null")
-            .mapInArrow(parse, f"doc_id {key}, line long, templates array<long>, before long, after long")
-            .withColumns({"before": F.coalesce("before", edge), "after": F.coalesce("after", edge)}))
+            .mapInArrow(parse, f"doc_id {key}, line long, templates array<long>, before long, after long, fingerprint long"))
 
 
 def recurring_lines(docs: DataFrame, min_words: int = MIN_WORDS, leading_words: int = LEADING_WORDS) -> DataFrame:
     """``doc_id`` and ``line`` (its hash) of every line whose template stands in an
-    earlier document (smaller doc_id) and recurs across documents with other lines around it."""
+    earlier document (smaller doc_id) and recurs across documents with other content around it."""
     lines = stored(line_table(docs, min_words, leading_words), "lines")
-    each = lines.select("doc_id", "line", "before", "after", F.explode("templates").alias("template"))
-    shared = each.groupBy("template").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    hits = stored(each.join(shared.where("first_id < last_id").select("template", "first_id"), "template"), "shared-lines")
-    spread = hits.groupBy("template").agg(*[F.count_distinct(c).alias(c) for c in ("doc_id", "before", "after")])
-    several = [f"{side} > 1 and 2 * {side} >= doc_id" for side in ("before", "after")]
-    boilerplate = spread.where(" and ".join(several)).select("template")
+    each = lines.select("doc_id", "line", "before", "after", "fingerprint", F.explode("templates").alias("template"))
+    shared = each.groupBy("template").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
+                                          F.min("fingerprint").alias("first_print"), F.max("fingerprint").alias("last_print"))
+    shared = shared.where("first_id < last_id and first_print < last_print").select("template", "first_id", "first_print")
+    hits = stored(each.join(shared, "template"), "shared-lines")
+    spread = hits.groupBy("template").agg(F.max(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("first_print")))).alias("distance"),
+                                          *[F.count_distinct(c).alias(c) for c in ("fingerprint", "before", "after")])
+    several = " and ".join(f"{side} > 1 and 2 * {side} >= fingerprint" for side in ("before", "after"))
+    boilerplate = spread.where(f"distance >= {CLEARLY_DIFFERENT} or {several}").select("template")
     return hits.where("doc_id > first_id").join(boilerplate, "template").select("doc_id", "line").distinct()
 
 

@@ -189,6 +189,28 @@ def test_recurring_lines_stay_in_their_first_document_only(spark):
         assert got[i]["text"] == text and got[i]["lines_dropped"] == 0
 
 
+def made_up_words(seed, n):
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+
+
+def texts_without_recurring_lines(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"] for r in line_templates.drop_recurring_lines(docs).orderBy("doc_id").collect()]
+
+
+def test_recurring_blocks_of_lines_are_removed(spark):
+    block = "\n".join(["You may copy this text freely", "Short.", "as long as this notice stays in", "and the name of the author too"])
+    own = [(made_up_words(f"{i} above", 20), made_up_words(f"{i} below", 20)) for i in range(6)]
+    got = texts_without_recurring_lines(spark, [f"{above}\n{block}\n{below}" for above, below in own])
+    assert got == [f"{own[0][0]}\n{block}\n{own[0][1]}"] + [f"{above}\nShort.\n{below}" for above, below in own[1:]]
+
+
+def test_a_long_notice_is_removed_from_short_texts(spark):
+    notice, own = made_up_words("notice", 400), [made_up_words(i, 5) for i in range(40)]
+    assert texts_without_recurring_lines(spark, [f"{line}\n{notice}" for line in own])[1:] == own[1:]
+
+
 def plain_targets(sizes, weights, most):
     """Targets by repeated sharing of the excess."""
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
