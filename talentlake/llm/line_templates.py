@@ -34,7 +34,7 @@ LEADING_WORDS = 2
 PARTS = 5
 SEED = 42
 CLEARLY_DIFFERENT = 20  # of 64 fingerprint bits; unrelated texts differ in about 32, edited copies in fewer than 20
-_VARIABLE = re.compile(r"\S*\d\S*")
+_DIGIT = re.compile(r"\d")
 
 
 def _hash(text: str) -> int:
@@ -50,9 +50,11 @@ def templates_of(line: str, min_words: int, leading_words: int) -> list[int] | N
     """Hashes of the line's place in the tree and of the parts of its remaining
     words; one part only if there are fewer remaining words than parts. None for
     lines under ``min_words``."""
-    words = _VARIABLE.sub("<*>", line).split()
+    words = line.split()
     if len(words) < min_words:
         return None
+    if _DIGIT.search(line):
+        words = ["<*>" if _DIGIT.search(word) else word for word in words]
     leaf, rest = " ".join(words[:leading_words]), words[leading_words:]
     cuts = [len(rest) * i // PARTS for i in range(PARTS + 1)] if len(rest) >= PARTS else [0, len(rest)]
     return [_hash(f"{len(words)} {leaf}"), *[_hash(" ".join(rest[i:j])) for i, j in zip(cuts, cuts[1:])]]

@@ -211,6 +211,13 @@ def test_a_long_notice_is_removed_from_short_texts(spark):
     assert texts_without_recurring_lines(spark, [f"{line}\n{notice}" for line in own])[1:] == own[1:]
 
 
+def test_copies_do_not_protect_a_recurring_line(spark):
+    notice, copied = made_up_words("notice", 9), made_up_words("copied", 40).replace(" ", "\n", 1)
+    own = [made_up_words(i, 30) for i in range(8)]
+    got = texts_without_recurring_lines(spark, [f"{line}\n{notice}\nEnd." for line in own] + [f"{copied}\n{notice}\nEnd."] * 30)
+    assert got[1:] == [f"{line}\nEnd." for line in own[1:]] + [f"{copied}\nEnd."] * 30
+
+
 def plain_targets(sizes, weights, most):
     """Targets by repeated sharing of the excess."""
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
