@@ -4,7 +4,9 @@ Markup is stripped so that every block element becomes one line. The lengths of
 the texts are summed over a window that slides down the lines. Where the sum
 surges, the main text begins; where it dives to nothing, it ends. Text in links
 doesn't count, and elements that never hold main text (menus, forms, adverts,
-scripts, comments of readers) leave empty lines, which make the sum dive.
+scripts, comments of readers) leave empty lines, which make the sum dive. They
+are told by their tag or by a whole class name, id or role, and count as main
+text after all if they hold an article or most of the page's text.
 """
 
 from __future__ import annotations
@@ -31,10 +33,19 @@ _BLOCKS = frozenset(
 _ASIDE = frozenset("nav aside footer form menu dialog button head".split())
 _MAIN = frozenset(("article", "main"))
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_ASIDE_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|"
-    r"menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|respond|share|sharing|sidebar|social|"
-    r"sponsored|subscribe|widget)(?![a-z])", re.I)
+_ASIDE_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertisements advertising advertorial banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice popup "
+    "promo related replies respond share sharing sidebar social sponsored subscribe widget".split())
+_NEUTRAL_WORDS = frozenset(  # may stand beside an aside word in one name, as in site-footer or share-buttons
+    "area bar block bottom box button buttons container form global icons inner item items left links list main message page "
+    "posts primary right secondary section site slot top unit wrap wrapper".split())
+_WORDS = re.compile(r"[^-_:\d]+")
+
+
+def _is_aside_name(name: str) -> bool:
+    words = set(_WORDS.findall(name))
+    return not words.isdisjoint(_ASIDE_WORDS) and words <= _ASIDE_WORDS | _NEUTRAL_WORDS
 
 
 def _is_aside(name: str, attributes: str, in_main: bool) -> bool:
@@ -42,7 +53,27 @@ def _is_aside(name: str, attributes: str, in_main: bool) -> bool:
         return True
     if not attributes or name in ("html", "body", "main"):
         return False
-    return any(_ASIDE_NAMES.search("".join(found)) for found in _NAMES.findall(attributes))
+    return any(_is_aside_name(own) for found in _NAMES.findall(attributes) for own in "".join(found).lower().split())
+
+
+def _ends_of_asides(page: str, marks: list[re.Match]) -> dict[int, int]:
+    """Numbers of the opening and closing marks of all elements that may be left
+    out: those that hold neither an article or main element nor most of the text."""
+    opened: dict[str, list[tuple[int, int, int]]] = {}
+    ends, chars, mains, at = [], 0, 0, 0
+    for number, mark in enumerate(marks):
+        chars += len(page[at:mark.start()].strip())
+        at = mark.end()
+        name = (mark[3] or "").lower()
+        if name and not mark[2]:
+            mains += name in _MAIN and not _is_aside(name, mark[4], True)
+            opened.setdefault(name, []).append((number, chars, mains))
+        elif name and opened.get(name):
+            begin, chars_before, mains_before = opened[name].pop()
+            if mains <= mains_before:
+                ends.append((begin, number, chars - chars_before))
+    chars += len(page[at:].strip())
+    return {begin: end for begin, end, held in ends if 2 * held <= chars}
 
 
 def lines_of(page: str) -> list[tuple[str, int, bool]]:
@@ -51,7 +82,9 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     plain = in_link = in_main = 0
-    skipped, depth, at, lowered = "", 0, 0, ""
+    marks = list(_MARKUP.finditer(page))
+    ends = _ends_of_asides(page, marks)
+    at, skipped_to = 0, -1
 
     def end_line(gap: int = 0) -> None:
         nonlocal plain
@@ -62,8 +95,11 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
         parts.clear()
         plain = 0
 
-    for mark in _MARKUP.finditer(page):
-        if not skipped and mark.start() > at:
+    for number, mark in enumerate(marks):
+        if number <= skipped_to:
+            at = mark.end()
+            continue
+        if mark.start() > at:
             parts.append(page[at:mark.start()])
             plain += 0 if in_link else len(parts[-1].strip())
         at = mark.end()
@@ -71,33 +107,19 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
         if not name:
             continue
         closing = bool(mark[2])
-        if skipped:
-            if name == skipped:
-                depth += -1 if closing else 1
-                if not depth:
-                    skipped = ""
-            continue
         if name == "a":
             in_link = not closing
         elif name == "br":
             parts.append(" ")
         elif name in _BLOCKS:
-            if name in _MAIN and closing:
-                end_line(WINDOW_LINES)
-                in_main = max(0, in_main - 1)
-            else:
-                end_line()
-        if not closing and not mark[4].endswith("/") and _is_aside(name, mark[4], in_main > 0):
-            lowered = lowered or page.lower()
-            if lowered.find(f"</{name}", at) >= 0:  # else the element has no end to skip to
-                end_line(0 if in_main else 1)
-                skipped, depth = name, 1
-        elif name in _MAIN and not closing:
-            end_line(WINDOW_LINES)
-            in_main += 1
-    if not skipped:
-        parts.append(page[at:])
-        plain += len(parts[-1].strip())
+            end_line()
+        if not closing and number in ends and _is_aside(name, mark[4], in_main > 0):
+            end_line(0 if in_main else 1)
+            skipped_to = ends[number]
+        elif name in _MAIN:
+            in_main = max(0, in_main - 1) if closing else in_main + 1
+    parts.append(page[at:])
+    plain += len(parts[-1].strip())
     end_line()
     return lines
 

@@ -302,6 +302,15 @@ def test_main_text_of_pages(spark):
     assert got[:4] == [(1, "", 0), (2, "", 0), (3, "one\ntwo", 7), (4, "menu", 4)] and got[5] == (5, "a < b", 5)
 
 
+@pytest.mark.parametrize("around", ["<div id='content' class='no-sidebar'>%s</div>", "<div class='layout has-sidebar'>%s</div>",
+                                    "<article class='post comments-open'>%s</article>", "<form action='/'>%s</form>",
+                                    "<div class='widget'><article>%s</article></div>"])
+def test_elements_around_the_main_text_are_kept(around):
+    text = "The main text of the page, which is long enough for a surge of characters in the window. " * 4
+    page = f"<body><nav>Menu</nav>{around % f'<p>{text}</p>'}<div class='site-footer'>Imprint</div></body>"
+    assert html_text.main_text(page) == text.strip()
+
+
 def test_checksums_are_unsigned(spark):
     pieces = packing.with_checksum(spark.createDataFrame([(bytes([1, 0, 0, 0]),)], "ids binary"))
     assert pieces.first()["ids_crc32"] == zlib.crc32(bytes([1, 0, 0, 0]))
