@@ -127,12 +127,13 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
 def main_text(page: str) -> str:
     """The lines between surge and dive, joined by line feeds; empty if the page has no text.
 
-    If an article or main element holds text, only lines in such elements count,
-    their links included.
+    If an article or main element holds text, all lines in such elements are the
+    main text, however short, and no others.
     On pages with less text than a surge needs, the fullest window is the surge."""
     lines = lines_of(page)
-    if any(text and inside for text, _, inside in lines):
-        lines = [(text, len(text), True) if inside else ("", 0, False) for text, _, inside in lines]
+    marked = [text for text, _, inside in lines if text and inside]
+    if marked:
+        return "\n".join(marked)
     plain = [n for _, n, _ in lines]
     sums = [sum(plain[i:i + WINDOW_LINES]) for i in range(len(lines))]
     surge = min(SURGE_CHARS, max(sums, default=0))

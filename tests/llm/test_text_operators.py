@@ -311,6 +311,12 @@ def test_elements_around_the_main_text_are_kept(around):
     assert html_text.main_text(page) == text.strip()
 
 
+def test_short_parts_of_the_main_text_are_kept():
+    long = "A paragraph that is long enough for a surge of characters in the window of three lines."
+    page = f"<main><h1>Headline</h1><article><p>{long}</p></article><p>Closing line.</p></main><article>Brief.</article><p>{long}</p>"
+    assert html_text.main_text(page) == f"Headline\n{long}\nClosing line.\nBrief."
+
+
 def test_checksums_are_unsigned(spark):
     pieces = packing.with_checksum(spark.createDataFrame([(bytes([1, 0, 0, 0]),)], "ids binary"))
     assert pieces.first()["ids_crc32"] == zlib.crc32(bytes([1, 0, 0, 0]))
