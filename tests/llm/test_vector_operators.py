@@ -46,6 +46,21 @@ def test_hashing_finds_nine_of_ten_neighbours(vectors):
         assert len(got[q]) == 20 and all(abs(exact.get(i, s) - s) < 1e-12 for i, s in got[q])
 
 
+@pytest.mark.parametrize("length", ["10", "1 + vec_id % 7", "if(vec_id = 7, 100, 1)"])
+def test_hashing_vectors_of_any_length(vectors, length):
+    scaled = vectors.selectExpr("vec_id", f"transform(embedding, x -> x * ({length})) AS embedding")
+    want = brute_force([(r[0], r[1]) for r in scaled.collect()], lambda i: i % 50 == 0, 20, False)
+    got = answers(nearest_vectors(scaled, "vec_id % 50 = 0"))
+    assert all(len(got[q]) == 20 for q in want)
+    recall = np.mean([len({i for i, _ in want[q]} & {i for i, _ in got[q]}) for q in want]) / 20
+    assert recall >= 0.9
+
+
+def test_small_tables_are_searched_in_full(vectors):
+    got = answers(nearest_vectors(vectors.orderBy("vec_id").limit(15), "true"))
+    assert [len(found) for found in got.values()] == [14] * 15
+
+
 def test_pivot_search_is_exact(vectors):
     want = brute_force([(r[0], r[1]) for r in vectors.select("vec_id", "embedding").collect()], lambda i: i % 50 == 0, 5, True)
     assert answers(best_products(vectors, "vec_id % 50 = 0")) == want
