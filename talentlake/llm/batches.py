@@ -18,19 +18,19 @@ def small(batches: Iterator[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.Re
     return (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))
 
 
-def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, Iterator[tuple]]]:
-    """Neighbouring rows with the same first value, which may span batches: that value and the rows."""
+def groups(batches: Iterator[pa.RecordBatch], keys: int = 1) -> Iterator[tuple[object, Iterator[tuple]]]:
+    """Neighbouring rows with the same first ``keys`` values, which may span batches: these values and the rows."""
     rows = (row for batch in small(batches) for row in zip(*[column.to_pylist() for column in batch.columns]))
-    return itertools.groupby(rows, key=operator.itemgetter(0))
+    return itertools.groupby(rows, key=operator.itemgetter(*range(keys)))
 
 
 def in_batches(compute: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]],
-               schema: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+               schema: str, rows: int = ROWS) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """``compute``, which yields rows, as a function for ``mapInArrow``."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in itertools.batched(compute(batches), ROWS):
-            yield pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(zip(*rows), fields)], schema=fields)
+        for some in itertools.batched(compute(batches), rows):
+            yield pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(zip(*some), fields)], schema=fields)
 
     return run
