@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.llm import hash_search, html_text, id_shards, line_templates, mixing, packing, pivot_search, quality, simhash
+from talentlake.llm import hash_search, html_text, id_shards, line_templates, mixing, packing, pivot_search, quality, repeated_passages, simhash
 from talentlake.session import scratch_path
 
 QUALITY_THRESHOLD = 0.3
@@ -86,3 +86,10 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that recur across documents."""
     return line_templates.drop_recurring_lines(table(spark, folder, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages of 35 words that occur elsewhere are taken out."""
+    docs = repeated_passages.drop_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"))
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return docs.select("doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
