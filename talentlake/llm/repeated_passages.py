@@ -8,8 +8,9 @@ counted.
 
 Most text is not repeated, so its strings need not travel at all: minimisers are
 counted first, and only strings whose minimiser stands in another place too are sent.
-The bucket of a very common minimiser would not fit a task. Its strings are taken
-apart, and each window is counted under its own digest instead.
+The bucket of a very common minimiser would not fit a task. Of its strings, equal ones
+are counted where they are, and only the different ones are taken apart, each window to be
+counted under its own digest.
 """
 
 from __future__ import annotations
@@ -116,53 +117,77 @@ def _places(docs: DataFrame, window: int, minimiser: int) -> DataFrame:
     return docs.mapInArrow(find, f"doc_id {key}, text_hash long, span {SPAN}, minimiser long")
 
 
-def _travelling(texts: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
-    """The strings of words that ``wanted`` lists for each text. Those of common
-    minimisers are single windows under their digests."""
+def _travelling(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The strings of words that ``wanted`` lists for each text."""
     key = texts.schema["doc_id"].dataType.simpleString()
-    schema = f"bucket binary, common boolean, doc_id {key}, text_hash long, first int, words binary"
+    schema = f"minimiser long, common boolean, doc_id {key}, text_hash long, first int, words binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in small(batches, ROWS_AT_ONCE):
             words = Words(batch.column(2))
             for number, (doc_id, text_hash, runs) in enumerate(zip(*[batch.column(c).to_pylist() for c in (0, 1, 3)])):
                 for run in runs:
-                    at, first = int(words.first_words[number]) + run["first"], run["first"]
-                    if not run["common"]:
-                        yield run["minimiser"].to_bytes(8, "little", signed=True), False, doc_id, text_hash, first, words.joined(at, run["words"])
-                        continue
-                    for nth in range(run["words"] - window + 1):
-                        yield hashlib.blake2b(words.joined(at + nth, window), digest_size=16).digest(), True, doc_id, text_hash, first + nth, None
+                    string = words.joined(int(words.first_words[number]) + run["first"], run["words"])
+                    yield run["minimiser"], run["common"], doc_id, text_hash, run["first"], string
 
     joined = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
     return joined.select("doc_id", "text_hash", "text", "runs").mapInArrow(in_batches(cut, schema), schema)
 
 
+def _windows(string: bytes, window: int) -> Iterator[bytes]:
+    starts = [0, *(np.flatnonzero(np.frombuffer(string, np.uint8) == 0x20) + 1).tolist(), len(string) + 1]
+    return (string[begin:end - 1] for begin, end in zip(starts, starts[window:]))
+
+
 def _equal_in_buckets(strings: DataFrame, window: int) -> DataFrame:
-    """doc_id, text_hash and first word of every window that has an equal one in its bucket."""
+    """doc_id, text_hash and ``firsts`` of every string with windows that occur again in its bucket."""
     key = strings.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {key}, text_hash long, first int"
+    schema = f"doc_id {key}, text_hash long, firsts array<int>"
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        windows: list[tuple] = []
+        strings, windows = [], []
         for _, rows in groups(batches):
-            for _, doc_id, text_hash, first, words in rows:
-                starts = [0, *(np.flatnonzero(np.frombuffer(words, np.uint8) == 0x20) + 1).tolist(), len(words) + 1]
-                windows += [(words[begin:end - 1], doc_id, text_hash, first + nth) for nth, (begin, end) in enumerate(zip(starts, starts[window:]))]
+            for _, *place, words in rows:
+                windows += [(part, len(strings), nth) for nth, part in enumerate(_windows(words, window))]
+                strings.append(place)
             if len(windows) >= SORTED_AT_ONCE:
-                yield from _repeated(windows)
-                windows = []
-        yield from _repeated(windows)
+                yield from _repeated(strings, windows)
+                strings, windows = [], []
+        yield from _repeated(strings, windows)
 
-    ordered = strings.select("bucket", "doc_id", "text_hash", "first", "words").repartition("bucket").sortWithinPartitions("bucket")
+    ordered = strings.select("minimiser", "doc_id", "text_hash", "first", "words").repartition("minimiser").sortWithinPartitions("minimiser")
     return ordered.mapInArrow(in_batches(compare, schema), schema)
 
 
-def _repeated(windows: list[tuple]) -> Iterator[tuple]:
-    """The places of windows whose words occur twice in whole buckets."""
-    windows.sort(key=lambda window: window[0])
+def _repeated(strings: list[list], windows: list[tuple[bytes, int, int]]) -> Iterator[tuple]:
+    """Where windows start whose words occur twice, for each string of whole buckets."""
+    windows.sort()
+    found: dict[int, list[int]] = {}
     same_as_next = [a[0] == b[0] for a, b in zip(windows, windows[1:])]
-    return (window[1:] for window, before, after in zip(windows, [False, *same_as_next], [*same_as_next, False]) if before or after)
+    for (_, string, nth), before, after in zip(windows, [False, *same_as_next], [*same_as_next, False]):
+        if before or after:
+            found.setdefault(string, []).append(nth)
+    for string, places in found.items():
+        doc_id, text_hash, first = strings[string]
+        yield doc_id, text_hash, [first + nth for nth in sorted(places)]
+
+
+def _equal_of_common(strings: DataFrame, window: int) -> DataFrame:
+    """The same as ``_equal_in_buckets``, for minimisers of any number of strings."""
+    def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in small(batches):
+            for string, n in zip(*[column.to_pylist() for column in batch.columns]):
+                own = hashlib.md5(string).digest()
+                for nth, part in enumerate(_windows(string, window)):
+                    yield own, nth, hashlib.md5(part).digest(), n
+
+    schema = "string binary, nth int, digest binary, n long"
+    different = strings.groupBy("words").agg(F.count("*").alias("n"))
+    windows = stored(different.mapInArrow(in_batches(take_apart, schema), schema), "passage-windows")
+    often = windows.groupBy("digest").agg(F.sum("n").alias("times")).where("times > 1").select("digest")
+    found = windows.join(often, "digest").groupBy("string").agg(F.array_sort(F.collect_set("nth")).alias("nths"))  # of one string
+    return strings.withColumn("string", F.unhex(F.md5("words"))).join(found, "string").select(
+        "doc_id", "text_hash", F.expr("transform(nths, nth -> nth + first)").alias("firsts"))
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, minimiser: int = MINIMISER_WORDS, common: int = COMMON) -> DataFrame:
@@ -173,11 +198,9 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, minimiser: int
     counts = places.groupBy("minimiser").agg(F.count("*").alias("n")).where("n > 1").select("minimiser", (F.col("n") > common).alias("common"))
     wanted = (places.join(counts, "minimiser").groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
               .agg(F.collect_set(F.struct("span.first", "span.words", "minimiser", "common")).alias("runs")))  # of one text
-    strings = stored(_travelling(texts, wanted, window), "passage-strings")
-    digests = strings.where("common").select("bucket", "doc_id", "text_hash", "first")
-    often = digests.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    found = _equal_in_buckets(strings.where("not common"), window).unionByName(digests.join(often, "bucket").drop("bucket"))
-    return found.groupBy("doc_id", "text_hash").agg(F.collect_set("first").alias("firsts"))
+    strings = stored(_travelling(texts, wanted), "passage-strings")
+    found = _equal_in_buckets(strings.where("not common"), window).unionByName(_equal_of_common(strings.where("common"), window))
+    return found.groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_set("firsts")).alias("firsts"))  # of one text
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, minimiser: int = MINIMISER_WORDS, common: int = COMMON) -> DataFrame:
