@@ -8,6 +8,8 @@ counted.
 
 Most text is not repeated, so its strings need not travel at all: minimisers are
 counted first, and only strings whose minimiser stands in another place too are sent.
+Of texts that are equal as a whole, one is searched for the others' sake; all their
+own windows are repeated anyway.
 The bucket of a very common minimiser would not fit a task. Of its strings, equal ones
 are counted where they are, and only the different ones are taken apart, each window to be
 counted under its own digest.
@@ -105,33 +107,32 @@ def super_windows(words: Words, window: int = WINDOW_WORDS, minimiser: int = MIN
 
 
 def _places(docs: DataFrame, window: int, minimiser: int) -> DataFrame:
-    """One row per run of windows: doc_id and text_hash, ``span`` and ``minimiser``."""
+    """One row per run of windows: doc_id, text_id, ``span`` and ``minimiser``."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches, ROWS_AT_ONCE):
             owner, first, windows, minimisers = super_windows(Words(batch.column(2)), window, minimiser)
             spans = pa.StructArray.from_arrays([pa.array(first, pa.int32()), pa.array(windows + window - 1, pa.int32())], ["first", "words"])
             yield pa.RecordBatch.from_arrays([*[column.take(pa.array(owner)) for column in batch.columns[:2]], spans, pa.array(minimisers)],
-                                             ["doc_id", "text_hash", "span", "minimiser"])
+                                             ["doc_id", "text_id", "span", "minimiser"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(find, f"doc_id {key}, text_hash long, span {SPAN}, minimiser long")
+    return docs.mapInArrow(find, f"doc_id {key}, text_id binary, span {SPAN}, minimiser long")
 
 
 def _travelling(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The strings of words that ``wanted`` lists for each text."""
-    key = texts.schema["doc_id"].dataType.simpleString()
-    schema = f"minimiser long, common boolean, doc_id {key}, text_hash long, first int, words binary"
+    schema = "minimiser long, common boolean, text_id binary, first int, words binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in small(batches, ROWS_AT_ONCE):
-            words = Words(batch.column(2))
-            for number, (doc_id, text_hash, runs) in enumerate(zip(*[batch.column(c).to_pylist() for c in (0, 1, 3)])):
+            words = Words(batch.column(1))
+            for number, (text_id, runs) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist())):
                 for run in runs:
                     string = words.joined(int(words.first_words[number]) + run["first"], run["words"])
-                    yield run["minimiser"], run["common"], doc_id, text_hash, run["first"], string
+                    yield run["minimiser"], run["common"], text_id, run["first"], string
 
-    joined = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
-    return joined.select("doc_id", "text_hash", "text", "runs").mapInArrow(in_batches(cut, schema), schema)
+    joined = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_id") == F.col("searched")))
+    return joined.select("text_id", "text", "runs").mapInArrow(in_batches(cut, schema), schema)
 
 
 def _windows(string: bytes, window: int) -> Iterator[bytes]:
@@ -140,9 +141,8 @@ def _windows(string: bytes, window: int) -> Iterator[bytes]:
 
 
 def _equal_in_buckets(strings: DataFrame, window: int) -> DataFrame:
-    """doc_id, text_hash and ``firsts`` of every string with windows that occur again in its bucket."""
-    key = strings.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {key}, text_hash long, firsts array<int>"
+    """text_id and ``firsts`` of every string with windows that occur again in its bucket."""
+    schema = "text_id binary, firsts array<int>"
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         strings, windows = [], []
@@ -155,7 +155,7 @@ def _equal_in_buckets(strings: DataFrame, window: int) -> DataFrame:
                 strings, windows = [], []
         yield from _repeated(strings, windows)
 
-    ordered = strings.select("minimiser", "doc_id", "text_hash", "first", "words").repartition("minimiser").sortWithinPartitions("minimiser")
+    ordered = strings.select("minimiser", "text_id", "first", "words").repartition("minimiser").sortWithinPartitions("minimiser")
     return ordered.mapInArrow(in_batches(compare, schema), schema)
 
 
@@ -168,8 +168,8 @@ def _repeated(strings: list[list], windows: list[tuple[bytes, int, int]]) -> Ite
         if before or after:
             found.setdefault(string, []).append(nth)
     for string, places in found.items():
-        doc_id, text_hash, first = strings[string]
-        yield doc_id, text_hash, [first + nth for nth in sorted(places)]
+        text_id, first = strings[string]
+        yield text_id, [first + nth for nth in sorted(places)]
 
 
 def _equal_of_common(strings: DataFrame, window: int) -> DataFrame:
@@ -187,20 +187,24 @@ def _equal_of_common(strings: DataFrame, window: int) -> DataFrame:
     often = windows.groupBy("digest").agg(F.sum("n").alias("times")).where("times > 1").select("digest")
     found = windows.join(often, "digest").groupBy("string").agg(F.array_sort(F.collect_set("nth")).alias("nths"))  # of one string
     return strings.withColumn("string", F.unhex(F.md5("words"))).join(found, "string").select(
-        "doc_id", "text_hash", F.expr("transform(nths, nth -> nth + first)").alias("firsts"))
+        "text_id", F.expr("transform(nths, nth -> nth + first)").alias("firsts"))
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, minimiser: int = MINIMISER_WORDS, common: int = COMMON) -> DataFrame:
-    """``doc_id``, ``text_hash`` (xxhash64 of the text) and ``firsts``: the words, counted from 0, at
-    which a window starts that also starts somewhere else in ``docs``."""
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    """``text_id`` (MD5), whether the text is ``copied`` as a whole, and ``firsts``: the words,
+    counted from 0, at which a window starts that also starts somewhere else in ``docs``."""
+    texts = docs.select("doc_id", F.unhex(F.md5("text")).alias("text_id"), "text")
+    different = texts.where("text_id is not null").groupBy("text_id").agg(F.min("doc_id").alias("searched_in"), F.count("*").alias("n"))
     places = stored(_places(texts, window, minimiser), "passage-places")
     counts = places.groupBy("minimiser").agg(F.count("*").alias("n")).where("n > 1").select("minimiser", (F.col("n") > common).alias("common"))
-    wanted = (places.join(counts, "minimiser").groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
-              .agg(F.collect_set(F.struct("span.first", "span.words", "minimiser", "common")).alias("runs")))  # of one text
+    runs = (places.join(counts, "minimiser").groupBy(F.col("doc_id").alias("of"), F.col("text_id").alias("searched"))
+            .agg(F.collect_set(F.struct("span.first", "span.words", "minimiser", "common")).alias("runs")))  # of one text
+    wanted = runs.join(different, (F.col("searched") == F.col("text_id")) & F.col("of").eqNullSafe(F.col("searched_in"))).select("of", "searched", "runs")
     strings = stored(_travelling(texts, wanted), "passage-strings")
     found = _equal_in_buckets(strings.where("not common"), window).unionByName(_equal_of_common(strings.where("common"), window))
-    return found.groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_set("firsts")).alias("firsts"))  # of one text
+    copies = different.where("n > 1").select("text_id", F.lit(None).cast("array<int>").alias("firsts"))
+    return found.unionByName(copies).groupBy("text_id").agg(F.flatten(F.collect_set("firsts")).alias("firsts"),  # of one text
+                                                            F.bool_or(F.col("firsts").isNull()).alias("copied"))
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, minimiser: int = MINIMISER_WORDS, common: int = COMMON) -> DataFrame:
@@ -217,12 +221,12 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, minimise
         for batch in small(batches, ROWS_AT_ONCE):
             words, texts, removed = Words(batch.column(0)), [], []
             raw = words.raw.tobytes()
-            for number, (text, firsts) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
+            for number, (text, firsts, copied) in enumerate(zip(*[column.to_pylist() for column in batch.columns[:3]])):
                 begin, end = words.first_words[number:number + 2].tolist()
                 covered = np.zeros(end - begin + 1, np.int64)
                 np.add.at(covered, np.array(firsts or [], np.int64), 1)
                 np.add.at(covered, np.array(firsts or [], np.int64) + window, -1)
-                gone = np.cumsum(covered[:-1]) > 0
+                gone = (np.cumsum(covered[:-1]) > 0) | bool(copied and end - begin >= window)
                 removed.append(int(gone.sum()))
                 if removed[-1]:
                     text_end = int(words.text_ends[number]) - 1
@@ -230,13 +234,13 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, minimise
                     turns = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=1, append=1))  # kept words lie between pairs of these
                     text = b"".join([raw[bounds[i]:bounds[j]] for i, j in turns.reshape(-1, 2).tolist()]).decode()
                 texts.append(text)
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), pa.array(np.diff(words.first_words)), pa.array(removed, pa.int64()), batch.column(2)],
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), pa.array(np.diff(words.first_words)), pa.array(removed, pa.int64()), batch.column(3)],
                                              ["text", "n_words", "n_removed", "rest"])
 
     names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     rest = F.struct(*[c for c in names if c != "text"])
-    found = repeated_windows(docs, window, minimiser, common).withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", rest.alias("rest"))
-    joined = rows.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left").select("text", "firsts", "rest")
+    found = repeated_windows(docs, window, minimiser, common).withColumnRenamed("text_id", "found_id")
+    rows = docs.select(F.unhex(F.md5("text")).alias("text_id"), "text", rest.alias("rest"))
+    joined = rows.join(found, F.col("text_id") == F.col("found_id"), "left").select("text", "firsts", "copied", "rest")
     kept = joined.mapInArrow(remove, f"text string, n_words long, n_removed long, rest {joined.schema['rest'].dataType.simpleString()}")
     return kept.select(*["text" if c == "text" else F.col("rest")[c].alias(c) for c in names], "n_words", "n_removed")
