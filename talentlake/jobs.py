@@ -21,7 +21,7 @@ from talentlake.plans.warehouse import Warehouse
 from talentlake.session import scratch_path
 from talentlake.sources import landing
 from talentlake.sources.feeds import Feeds, feed_path
-from talentlake.streaming import live
+from talentlake.streaming import assignments, live
 
 
 # ----------------------------------------------------------------- dimensions
@@ -390,7 +390,10 @@ def clean_employee_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_employee_batch(spark: SparkSession, root: str) -> DataFrame:
-    return quality.validate_employee_batch(Feeds(spark, root).hris_employees)
+    """Log the issues of all employee extracts and return what the log holds."""
+    log = _workdir(spark, "employee-issues")
+    quality.log_issues(quality.validate_employee_batch(Feeds(spark, root).hris_employees), log, tolerated=quality.EMPLOYEE_RULES)
+    return spark.read.parquet(log).drop("logged_at")
 
 
 def quarantine_invalid_reviews(spark: SparkSession, root: str) -> DataFrame:
@@ -494,7 +497,7 @@ def land_job_event_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def job_event_history(spark: SparkSession, root: str) -> DataFrame:
-    return live.job_event_history(spark, root)
+    return assignments.job_event_history(spark, root)
 
 
 # ----------------------------------------------------------------- landing and incremental loads
@@ -527,7 +530,8 @@ def refresh_snapshot_partitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    return load.load_warehouse(spark, root, _workdir(spark, "warehouse"))
+    """Load everything. The feeds' known faults are logged and do not stop it: later steps leave such values out."""
+    return load.load_warehouse(spark, root, _workdir(spark, "warehouse"), tolerated=quality.EMPLOYEE_RULES)
 
 
 def assign_employee_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -535,11 +539,11 @@ def assign_employee_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_employee_changes(spark: SparkSession, root: str) -> DataFrame:
-    return incremental.merge_employee_changes_job(Feeds(spark, root).hris_employees)
+    return incremental.merge_employee_changes_job(Feeds(spark, root).hris_employees, _workdir(spark, "employee-dimension"))
 
 
 def upsert_requisitions(spark: SparkSession, root: str) -> DataFrame:
-    return incremental.upsert_requisitions_job(Feeds(spark, root).requisitions)
+    return incremental.upsert_requisitions_job(Feeds(spark, root).requisitions, _workdir(spark, "requisitions"))
 
 
 # ----------------------------------------------------------------- prediction

@@ -9,14 +9,16 @@ read is never overwritten. Only the keys touched by a batch are rebuilt.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlake.operators.dedupe import latest_per_key, null_safe_equal
 from talentlake.operators.history import versions_from_changes
 from talentlake.operators.keys import assign_dense_keys, carry_keys
 from talentlake.plans import dimensions as dims
+from talentlake.sources.versions import read_version, write_version
 
 # ------------------------------------------------------------------ stable keys
 
@@ -59,8 +61,9 @@ def merge_scd2(records: DataFrame, dimension: DataFrame, incoming: DataFrame, ke
     it falls in and a second change on one day replaces that day's version;
     every other key keeps its rows. A rebuilt version equal to an old one in
     key, start and attributes keeps its surrogate key and created_at; others
-    get keys above the current maximum. The dimension carries created_at and
-    updated_at; ``now`` stamps what changed."""
+    get keys above the current maximum. ``now`` becomes the updated_at of new
+    versions and of those whose end moved; a version that stays as it was
+    keeps its own."""
     stamp = F.lit(now).cast("timestamp") if now else F.current_timestamp()
     touched = incoming.select(key).distinct()
     merged = latest_per_key(records.join(touched, key, "left_semi").unionByName(incoming), [key, effective], order)
@@ -70,15 +73,15 @@ def merge_scd2(records: DataFrame, dimension: DataFrame, incoming: DataFrame, ke
     match = [key, "valid_from", *attrs]
     old_keys = dimension.join(touched, key, "left_semi").select(
         *[F.col(c).alias(f"_o_{c}") for c in match], F.col(key_name).alias("_o_key"),
-        F.col("created_at").alias("_o_created"))
+        F.col("created_at").alias("_o_created"), F.col("updated_at").alias("_o_updated"), F.col("valid_to").alias("_o_to"))
     cond = null_safe_equal([F.col(c) for c in match], [F.col(f"_o_{c}") for c in match])
     joined = rebuilt.join(old_keys, cond, "left").drop(*[f"_o_{c}" for c in match])
     kept = joined.filter(F.col("_o_key").isNotNull()).select(
         F.col("_o_key").alias(key_name), *rebuilt.columns, F.col("_o_created").alias("created_at"),
-        stamp.alias("updated_at"))
+        F.when(F.col("valid_to") == F.col("_o_to"), F.col("_o_updated")).otherwise(stamp).alias("updated_at"))
     # the current maximum key is one scalar read on the driver
     offset = int(dimension.agg(F.coalesce(F.max(key_name), F.lit(0)).alias("m")).first()["m"])
-    fresh = assign_dense_keys(joined.filter(F.col("_o_key").isNull()).drop("_o_key", "_o_created"),
+    fresh = assign_dense_keys(joined.filter(F.col("_o_key").isNull()).drop("_o_key", "_o_created", "_o_updated", "_o_to"),
                               "_k", [key, "valid_from"])
     fresh = fresh.select((F.col("_k") + F.lit(offset)).cast("int").alias(key_name), *rebuilt.columns,
                          stamp.alias("created_at"), stamp.alias("updated_at"))
@@ -102,13 +105,25 @@ def stamp_dimension(dim: DataFrame, now: dt.datetime | None = None) -> DataFrame
     return dim.withColumn("created_at", stamp).withColumn("updated_at", stamp)
 
 
-def merge_employee_changes_job(hris: DataFrame, cutoff: str = "2025-07-01") -> DataFrame:
-    """First load before ``cutoff``, then the rest merged in as one batch."""
+def merge_into_employee_dimension(spark: SparkSession, folder: str, batch: DataFrame, now: dt.datetime) -> DataFrame:
+    """Merge a batch of extracts into the tables below ``folder``; returns the dimension's new version.
+
+    Records and dimension are stored by employee, so the merge does not shuffle them."""
+    records, dimension = (read_version(spark, os.path.join(folder, name)) for name in ("employee_day_records", "dim_employee"))
+    records, dimension = merge_employee_changes(records, dimension, batch, now)
+    write_version(dimension, os.path.join(folder, "dim_employee"), now, by="employee_id")
+    write_version(records, os.path.join(folder, "employee_day_records"), now, by="employee_id")
+    return read_version(spark, os.path.join(folder, "dim_employee"))
+
+
+def merge_employee_changes_job(hris: DataFrame, folder: str, cutoff: str = "2025-07-01") -> DataFrame:
+    """First load before ``cutoff``, then the rest merged in as one batch; both versions stay below ``folder``."""
     first = hris.filter(F.col("extracted_at") < F.lit(cutoff).cast("timestamp"))
     batch = hris.filter(F.col("extracted_at") >= F.lit(cutoff).cast("timestamp"))
-    t1 = dt.datetime.fromisoformat(cutoff)
-    dim1 = stamp_dimension(dims.build_employee_dimension(first), t1)
-    _, merged = merge_employee_changes(employee_day_records(first), dim1, batch, t1 + dt.timedelta(days=1))
+    loaded = dt.datetime.fromisoformat(cutoff)
+    write_version(stamp_dimension(dims.build_employee_dimension(first), loaded), os.path.join(folder, "dim_employee"), loaded, by="employee_id")
+    write_version(employee_day_records(first), os.path.join(folder, "employee_day_records"), loaded, by="employee_id")
+    merged = merge_into_employee_dimension(hris.sparkSession, folder, batch, loaded + dt.timedelta(days=1))
     return merged.select("employee_key", "employee_id", "full_name", "email", "gender", "date_of_birth",
                          "marital_status", "employment_status", "employee_level", "manager_id", "valid_from",
                          "valid_to", "is_current")
@@ -154,9 +169,14 @@ def upsert_requisitions(table: DataFrame | None, updates: DataFrame, now: dt.dat
     return upsert_rows(table, latest_requisition_rows(updates), ["requisition_id"], REQUISITION_COLS, now)
 
 
-def upsert_requisitions_job(requisitions: DataFrame, cutoff: str = "2025-01-01",
+def upsert_requisitions_job(requisitions: DataFrame, folder: str, cutoff: str = "2025-01-01",
                             second: str = "2026-01-01") -> DataFrame:
+    """The updates before ``cutoff`` as a first load, then the others; both versions of the table stay in ``folder``."""
     distinct = requisitions.dropDuplicates(["requisition_id", "updated_at"])
-    cut = F.lit(cutoff).cast("timestamp")
-    t1 = upsert_requisitions(None, distinct.filter(F.col("updated_at") < cut), dt.datetime.fromisoformat(cutoff))
-    return upsert_requisitions(t1, distinct.filter(F.col("updated_at") >= cut), dt.datetime.fromisoformat(second))
+    early = F.col("updated_at") < F.lit(cutoff).cast("timestamp")
+    table = None
+    for updates, at in ((distinct.filter(early), cutoff), (distinct.filter(~early), second)):
+        now = dt.datetime.fromisoformat(at)
+        write_version(upsert_requisitions(table, updates, now), folder, now, by="requisition_id")
+        table = read_version(requisitions.sparkSession, folder)
+    return table

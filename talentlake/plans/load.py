@@ -5,6 +5,7 @@ source into the star schema, writing tables in foreign-key order
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,14 @@ from talentlake.plans.warehouse import Warehouse
 from talentlake.sources import landing
 
 
-def load_warehouse(spark: SparkSession, root: str, target: str, now: dt.datetime | None = None) -> DataFrame:
+def load_warehouse(spark: SparkSession, root: str, target: str, now: dt.datetime | None = None,
+                   tolerated: Sequence[str] = ("duplicate_record",)) -> DataFrame:
     """Run the whole load below ``target`` and return one row per written
-    table with its layer, row count and path."""
+    table with its layer, row count and path.
+
+    Employee extracts are landed and validated first. An issue of a rule that is
+    not ``tolerated`` stops the load with ``quality.BatchRejected`` before any
+    silver or gold table is written; the log says which records to mend."""
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     written: list[tuple[str, str, str]] = []
 
@@ -45,8 +51,10 @@ def load_warehouse(spark: SparkSession, root: str, target: str, now: dt.datetime
     wh = Warehouse(spark, root)
     hris = landing.read_bronze_extracts(spark, bronze).drop("year", "month", "day")
 
-    # silver and quality gates
-    put("quality", "employee_batch_issues", quality.validate_employee_batch(hris))
+    # quality gates and silver
+    issue_log = f"{target.rstrip('/')}/quality/employee_batch_issues"
+    quality.log_issues(quality.validate_employee_batch(hris), issue_log, tolerated)
+    written.append(("quality", "employee_batch_issues", issue_log))
     put("silver", "employee_records", silver.clean_employee_records(hris))
     good_reviews, bad_reviews = facts.split_reviews(wh.feeds.perf_reviews)
     put("silver", "performance_reviews", good_reviews)

@@ -4,14 +4,15 @@ batch reconciliation.
 
 Every check is a scan with aggregates (one pass per feed where possible)
 or an anti-join against the distinct parent ids; nothing is collected to
-the driver except, in :func:`assert_loadable`, the count of blocking issues.
+the driver except, in :func:`log_issues`, the number of issues per rule.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from talentlake.functions import cleaning as C
@@ -49,16 +50,27 @@ def validate_employee_batch(hris: DataFrame, as_of: str = AS_OF) -> DataFrame:
     return rows.select(F.explode(rules).alias("rule"), "record_id", "employee_id")
 
 
-def assert_loadable(issues: DataFrame) -> None:
-    """Stop the load when any issue other than a duplicate record exists."""
-    blocking = issues.filter(F.col("rule") != "duplicate_record").limit(1).count()
-    if blocking:
-        raise ValueError("employee batch has blocking validation issues; see the issue log")
+EMPLOYEE_RULES = ("duplicate_record", "missing_employee_id", "termination_before_hire", "hire_after_as_of", "under_16", "orphan_manager")
+
+
+class BatchRejected(ValueError):
+    """A batch has issues that a load must not carry on."""
 
 
-def write_issue_log(issues: DataFrame, path: str) -> str:
-    issues.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(path)
-    return path
+def log_issues(issues: DataFrame, path: str, tolerated: Sequence[str] = ("duplicate_record",)) -> dict[str, int]:
+    """Append ``issues`` to the log at ``path`` and return their number by rule.
+
+    They are counted while they are written, so the batch is validated once.
+    Raises ``BatchRejected`` if a rule other than the ``tolerated`` ones is broken;
+    the log is complete by then."""
+    seen = Observation("employee batch issues")
+    counted = issues.observe(seen, *[F.count_if(F.col("rule") == rule).alias(rule) for rule in EMPLOYEE_RULES])
+    counted.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(path)
+    counts = {rule: n for rule, n in seen.get.items() if n}
+    blocking = {rule: n for rule, n in counts.items() if rule not in tolerated}
+    if blocking:
+        raise BatchRejected(f"employee batch rejected, see {path}: {blocking}")
+    return counts
 
 
 # ------------------------------------------------------------------ review quarantine

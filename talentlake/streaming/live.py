@@ -1,5 +1,5 @@
-"""Streaming jobs: live sales totals, live headcount, bronze landing of the
-HR event stream and the silver assignment history.
+"""Streaming jobs: live sales totals, live headcount and bronze landing of the
+HR event stream.
 
 Sources are file streams with a declared schema. Sinks are written with
 ``foreachBatch`` into folders keyed by batch id, so a micro-batch replayed
@@ -16,11 +16,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from talentlake.functions.derived import OPEN_END
 from talentlake.operators.dedupe import latest_per_key
 from talentlake.session import scratch_path
 from talentlake.sources.feeds import feed_path
@@ -152,75 +151,3 @@ def land_job_event_stream(spark: SparkSession, root: str, workdir: str | None =
     stream = stream_feed(spark, root, "job_events")
     run_to_end(start_event_landing(stream, f"{workdir}/bronze", f"{workdir}/checkpoint"))
     return read_landed_events(spark, f"{workdir}/bronze").select(*stream.columns)
-
-
-# ------------------------------------------------------------------ silver history
-
-HISTORY_STATE = ["department_id", "position_id", "location_id", "manager_id", "pay_grade", "base_salary",
-                 "total_compensation"]
-
-
-def assignment_history(events: DataFrame) -> DataFrame:
-    """Effective-dated assignment versions from job events (batch form).
-
-    Per employee and effective date the event with the latest recorded_at,
-    then event_id, holds; equal consecutive states are kept."""
-    distinct = events.dropDuplicates(["event_id"])
-    day = latest_per_key(distinct, ["employee_id", "effective_date"],
-                         [F.col("recorded_at").desc(), F.col("event_id").desc()])
-    w = Window.partitionBy("employee_id").orderBy("effective_date")
-    nxt = F.lead("effective_date").over(w)
-    return day.select("employee_id", F.col("effective_date").alias("valid_from"),
-                      F.coalesce(F.date_sub(nxt, 1), F.lit(OPEN_END).cast("date")).alias("valid_to"),
-                      nxt.isNull().alias("is_current"), "event_type", *HISTORY_STATE)
-
-
-EMPLOYEE_BUCKETS = 64
-
-
-def employee_bucket() -> F.Column:
-    return F.pmod(F.xxhash64(F.col("employee_id")), F.lit(EMPLOYEE_BUCKETS)).cast("int")
-
-
-def history_writer(bronze: str, silver: str):
-    """foreachBatch function: land the batch in bronze under its batch id,
-    partitioned by a hash bucket of the employee, then rebuild the history
-    of the employees it touches from everything landed so far. A late event
-    therefore always reaches silver, however far behind it arrives; a
-    replayed batch rewrites the same folders. Only the buckets of touched
-    employees are read back (at most 64 bucket numbers reach the driver)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        path = f"{bronze}/batch_id={batch_id}"
-        batch.withColumn("emp_bucket", employee_bucket()).write.mode("overwrite").partitionBy("emp_bucket").parquet(path)
-        mine = spark.read.parquet(path)
-        buckets = [r[0] for r in mine.select("emp_bucket").distinct().collect()]
-        if not buckets:
-            return
-        landed = (spark.read.parquet(bronze).filter((F.col("batch_id") <= batch_id)
-                                                    & F.col("emp_bucket").isin(*buckets))
-                  .drop("batch_id", "emp_bucket"))
-        events = landed.join(mine.select("employee_id").distinct(), "employee_id", "left_semi")
-        assignment_history(events).write.mode("overwrite").parquet(f"{silver}/batch_id={batch_id}")
-    return write
-
-
-def start_job_event_history(stream: DataFrame, workdir: str, available_now: bool = True) -> StreamingQuery:
-    w = (stream.writeStream.option("checkpointLocation", f"{workdir}/checkpoint")
-         .foreachBatch(history_writer(f"{workdir}/bronze", f"{workdir}/silver")))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
-
-
-def read_job_event_history(spark: SparkSession, workdir: str) -> DataFrame:
-    """Per employee, the versions written by the latest batch touching them."""
-    rows = spark.read.parquet(f"{workdir}/silver")
-    last = rows.groupBy(F.col("employee_id").alias("_e")).agg(F.max("batch_id").alias("_b"))
-    return (rows.join(last, (F.col("employee_id") == F.col("_e")) & (F.col("batch_id") == F.col("_b")))
-            .drop("_e", "_b", "batch_id"))
-
-
-def job_event_history(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
-    workdir = workdir or new_workdir(spark, "job_event_history")
-    run_to_end(start_job_event_history(stream_feed(spark, root, "job_events"), workdir))
-    return read_job_event_history(spark, workdir)

@@ -12,7 +12,7 @@ from talentlake.operators.dedupe import latest_per_key
 from talentlake.plans import incremental, silver
 from talentlake.plans import snapshot as snap
 from talentlake.plans.warehouse import Warehouse
-from talentlake.sources import landing
+from talentlake.sources import landing, versions
 from talentlake.sources.feeds import Feeds
 
 
@@ -29,6 +29,31 @@ def test_merge_equals_rebuild(spark, small_dir):
     assert merged.select("employee_key").distinct().count() == merged.count()
 
 
+def test_merge_writes_a_version_and_stamps_what_changed(spark, small_dir, tmp_path):
+    hris = Feeds(spark, small_dir).hris_employees
+    incremental.merge_employee_changes_job(hris, str(tmp_path))
+    before, after = (versions.read_version(spark, str(tmp_path / "dim_employee"), n) for n in (1, 2))
+    cols = [c for c in before.columns if c != "updated_at"]
+    old = {tuple(r) for r in before.select(*cols).collect()}
+    changed = {True: set(), False: set()}
+    for r in after.collect():
+        changed[tuple(r[c] for c in cols) in old].add(r.updated_at)
+    assert changed == {True: {dt.datetime(2025, 7, 1)}, False: {dt.datetime(2025, 7, 2)}}
+
+
+def test_versions_join_on_their_key_without_a_shuffle(spark, tmp_path):
+    now, folders = dt.datetime(2025, 1, 1), [str(tmp_path / name) for name in "ab"]
+    for folder in folders:
+        versions.write_version(spark.range(100).selectExpr("id", "id * 2 as double"), folder, now, by="id", buckets=3)
+    assert versions.write_version(spark.range(7), folders[0], now, by="id", buckets=3) == 2
+    for name in spark.read.parquet(f"{folders[0]}/versions").collect():
+        spark.sql(f"DROP TABLE {name.name}")  # as in a session that did not write them
+    a, b = versions.read_version(spark, folders[0], 1), versions.read_version(spark, folders[1])
+    joined = a.join(b.hint("merge"), "id")
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 100 and versions.read_version(spark, folders[0]).count() == 7
+
+
 def test_keys_are_stable_across_loads(spark, small_dir):
     k = jobs.assign_employee_keys(spark, small_dir)
     one = {(r.employee_id, r.valid_from): r.employee_key for r in k.filter("load_number = 1").collect()}

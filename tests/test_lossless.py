@@ -6,6 +6,7 @@ from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from talentlake import session
@@ -26,7 +27,7 @@ def test_largest_channel_stays_in_the_fact(spark, small_dir):
 
 def split_newest_first(spark, source, name, order, folder):
     """The feed as a folder of four files, of which the newest rows come first."""
-    feed = spark.read.parquet(os.path.join(source, f"{name}.parquet")).withColumn("_part", F.ntile(4).over(live.Window.orderBy(F.desc(order))))
+    feed = spark.read.parquet(os.path.join(source, f"{name}.parquet")).withColumn("_part", F.ntile(4).over(Window.orderBy(F.desc(order))))
     for part in range(1, 5):
         feed.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
     return str(folder)

@@ -4,10 +4,11 @@ import datetime as dt
 import random
 
 import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.operators.dedupe import latest_per_key
-from talentlake.operators.hierarchy import ancestor_closure
+from talentlake.operators.hierarchy import ancestor_chains, ancestor_closure
 from talentlake.operators.history import versions_from_changes
 from talentlake.operators.intervals import holding_intervals, lookup_as_of
 from talentlake.operators.keys import assign_dense_keys, carry_keys
@@ -82,6 +83,27 @@ def test_closure_walks_depths_and_flags_cycles(spark):
     assert any(r.start == "Z" and r.ancestor == "GONE" and r.depth == 1 for r in with_unknown)
 
 
+def plain_chain(parents, node):
+    chain = [node]
+    while parents.get(chain[-1]) in parents:
+        if parents[chain[-1]] in chain:
+            return chain, True
+        chain.append(parents[chain[-1]])
+    return chain, False
+
+
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    parents = {i: i - 1 for i in range(1, 1000)} | {0: None}
+    parents |= {2000 + i: 2000 + (i + 1) % 37 for i in range(37)} | {3000 + i: 3001 + i for i in range(50)} | {3050: 2005, 4000: 4000, 4001: 4000}
+    rounds = []
+    checkpoint = DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, **how: rounds.append(1) or checkpoint(df, **how))
+    edges = spark.createDataFrame(list(parents.items()), "id int, parent int")
+    got = {r.node: (r.chain, r.in_cycle) for r in ancestor_chains(edges, "id", "parent").collect()}
+    assert got == {node: plain_chain(parents, node) for node in parents}
+    assert len(rounds) <= 12
+
+
 def test_exact_median_matches_numpy_with_skew_and_nulls(spark):
     rnd = random.Random(3)
     rows = [("g1", 100.0)] * 500 + [("g1", float(rnd.randint(0, 1000))) for _ in range(333)]

@@ -4,9 +4,10 @@ and copies of rows delivered in a later file."""
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from talentlake.streaming import live
+from talentlake.streaming import assignments, live
 
 
 def _split_into_files(df, folder, parts, order_col):
@@ -60,18 +61,32 @@ def test_live_channel_sales_equals_batch_across_restart(spark, small_dir):
     assert _same(got.select(*want.columns), want)
 
 
-def test_job_event_history_equals_batch_with_late_events(spark, small_dir):
-    work = tempfile.mkdtemp(prefix="stream-history-")
+@pytest.mark.parametrize("order", ["effective_date", "position_id"])
+def test_assignment_history_equals_batch_in_any_order_and_after_a_restart(spark, small_dir, tmp_path, order):
     events = spark.read.parquet(os.path.join(small_dir, "job_events.parquet"))
-    # deliver in effective-date order so events recorded late arrive after later ones
-    paths = _split_into_files(events, os.path.join(work, "parts"), 3, "effective_date")
-    inbox = os.path.join(work, "inbox")
+    # by effective date, events recorded late arrive after later ones; by position, dates come in any order
+    paths = _split_into_files(events, str(tmp_path / "parts"), 3, order)
+    inbox = str(tmp_path / "inbox")
     os.makedirs(inbox)
-    _arrive(paths, inbox, 3)
-    stream = live.stream_feed(spark, small_dir, "job_events", max_files_per_trigger=1, folder=inbox)
-    live.run_to_end(live.start_job_event_history(stream, work))
-    got = live.read_job_event_history(spark, work)
-    assert _same(got, live.assignment_history(events).select(*got.columns))
+    for arrived in (1, 3):
+        _arrive(paths, inbox, arrived)
+        stream = live.stream_feed(spark, small_dir, "job_events", max_files_per_trigger=1, folder=inbox)
+        live.run_to_end(assignments.start_assignment_history(stream, str(tmp_path)))
+    got = assignments.read_assignment_history(spark, str(tmp_path))
+    assert _same(got, assignments.assignment_history(events).select(*got.columns))
+
+
+def test_a_batch_changes_only_the_versions_it_touches(spark, small_dir, tmp_path):
+    events = spark.read.parquet(os.path.join(small_dir, "job_events.parquet"))
+    person = events.where("event_type = 'promotion'").first().employee_id
+    first, later = events.where("event_type = 'hire'"), events.where(f"employee_id = '{person}' or event_type = 'hire'")
+    for rows in (first, later):
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "inbox"))
+        stream = live.stream_feed(spark, small_dir, "job_events", folder=str(tmp_path / "inbox"))
+        live.run_to_end(assignments.start_assignment_history(stream, str(tmp_path)))
+    written = spark.read.parquet(str(tmp_path / "versions"))
+    last = written.agg(F.max("batch_id")).first()[0]
+    assert {r.employee_id for r in written.where(F.col("batch_id") == last).collect()} == {person}
 
 
 def test_live_headcount_and_landing(spark, small_dir):
