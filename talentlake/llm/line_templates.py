@@ -2,9 +2,13 @@
 
 Lines are sorted into a tree of fixed depth, as log parsers do: first by their
 number of words, then by their leading words, with words that hold digits read
-as variable. Within a leaf, lines share a template if they also agree in four of
-five parts of the remaining words; the fifth is a variable field. Hence a line
-belongs to up to five templates, found by equality and without comparing pairs.
+as variable unless they are most of the line. Within a leaf, lines share a template if
+they also agree in four of five parts of the remaining words; the fifth is a variable
+field. Hence a line belongs to up to five templates, found by equality and without
+comparing pairs, and to a sixth without variable fields, the line as it is.
+
+A field counts as variable only if it takes at least five values across documents. Two
+sentences that differ in one word are two sentences, not a template.
 
 A template counts as recurring if two documents that hold it clearly differ as a
 whole, however many lines recur along with it and however many copies there are
@@ -32,6 +36,7 @@ from talentlake.llm.stored import stored
 MIN_WORDS = 3
 LEADING_WORDS = 2
 PARTS = 5
+MIN_VARIANTS = 5  # lines that a template with variable fields must stand for
 SEED = 42
 CLEARLY_DIFFERENT = 20  # of 64 fingerprint bits; unrelated texts differ in about 32, edited copies in fewer than 20
 _DIGIT = re.compile(r"\d")
@@ -54,7 +59,8 @@ def templates_of(line: str, min_words: int, leading_words: int) -> list[int] | N
     if len(words) < min_words:
         return None
     if _DIGIT.search(line):
-        words = ["<*>" if _DIGIT.search(word) else word for word in words]
+        general = ["<*>" if _DIGIT.search(word) else word for word in words]
+        words = general if 2 * general.count("<*>") <= len(words) else words
     leaf, rest = " ".join(words[:leading_words]), words[leading_words:]
     cuts = [len(rest) * i // PARTS for i in range(PARTS + 1)] if len(rest) >= PARTS else [0, len(rest)]
     return [_hash(f"{len(words)} {leaf}"), *[_hash(" ".join(rest[i:j])) for i, j in zip(cuts, cuts[1:])]]
@@ -89,7 +95,7 @@ def line_table(docs: DataFrame, min_words: int = MIN_WORDS, leading_words: int =
                 for at, line in enumerate(lines):
                     parts = templates_of(line, min_words, leading_words)
                     if parts is not None:
-                        found = _signatures(parts)
+                        found = [*_signatures(parts), hashes[at]]
                         templates += found
                         counts.append(len(found))
                         owner.append(number)
@@ -119,8 +125,9 @@ def recurring_lines(docs: DataFrame, min_words: int = MIN_WORDS, leading_words:
     shared = shared.where("first_id < last_id and first_print < last_print").select("template", "first_id", "first_print")
     hits = stored(each.join(shared, "template"), "shared-lines")
     spread = hits.groupBy("template").agg(F.max(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("first_print")))).alias("distance"),
-                                          *[F.count_distinct(c).alias(c) for c in ("fingerprint", "before", "after")])
+                                          *[F.count_distinct(c).alias(c) for c in ("line", "fingerprint", "before", "after")])
     several = " and ".join(f"{side} > 1 and 2 * {side} >= fingerprint" for side in ("before", "after"))
+    spread = spread.where(f"line = 1 or line >= {MIN_VARIANTS}")
     boilerplate = spread.where(f"distance >= {CLEARLY_DIFFERENT} or {several}").select("template")
     return hits.where("doc_id > first_id").join(boilerplate, "template").select("doc_id", "line").distinct()
 

@@ -136,8 +136,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` without near duplicates: of each group the document with the
-    smallest doc_id stays, once. Rows without doc_id are kept."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    with_id = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return with_id.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    smallest doc_id stays, once. Rows without doc_id are kept.
+
+    Texts are told apart even if they share a doc_id: each stays or goes with its own group."""
+    text_hash = F.xxhash64("text")
+    own = docs.where("doc_id is not null").select(F.struct("doc_id", text_hash.alias("text_hash")).alias("doc_id"), "text")
+    copies = near_duplicate_groups(own, shingle_words, max_distance).where("doc_id <> component_id").select(
+        F.col("doc_id.doc_id").alias("copy_id"), F.col("doc_id.text_hash").alias("copy_hash")).distinct()
+    kept = docs.where("doc_id is not null").join(copies, (F.col("doc_id") == F.col("copy_id")) & (text_hash == F.col("copy_hash")), "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"]).select(docs.columns).unionByName(docs.where("doc_id is null"))

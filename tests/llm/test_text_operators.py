@@ -218,6 +218,20 @@ def test_copies_do_not_protect_a_recurring_line(spark):
     assert got[1:] == [f"{line}\nEnd." for line in own[1:]] + [f"{copied}\nEnd."] * 30
 
 
+def test_lines_that_only_look_alike_stay(spark):
+    numbers = [" ".join(str(seed * 100 + i * 7 + j) for j in range(6)) for seed in (1, 2) for i in range(3)]
+    texts = [f"{made_up_words('a', 30)}\nthe new medicine was found to be effective\n" + "\n".join(numbers[:3]),
+             f"{made_up_words('b', 30)}\nthe new medicine was found to be useless\n" + "\n".join(numbers[3:])]
+    assert texts_without_recurring_lines(spark, texts) == texts
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    first, second = made_up_words("first", 60), made_up_words("second", 60)
+    docs = spark.createDataFrame([(3, first), (7, first), (7, second), (7, second), (9, second), (8, None)], "doc_id long, text string")
+    kept = sorted((r.doc_id, r.text or "") for r in simhash.keep_one_of_each_group(docs).collect())
+    assert kept == [(3, first), (7, second), (8, "")]
+
+
 def plain_targets(sizes, weights, most):
     """Targets by repeated sharing of the excess."""
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
