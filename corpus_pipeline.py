@@ -13,6 +13,8 @@ from talentlake.llm import line_templates, mixing, packing, quality, simhash
 from talentlake.llm.queries import QUALITY_THRESHOLD, quality_model, table, vocabulary
 from talentlake.llm.stored import stored
 
+ROWS_AT_ONCE = 500  # texts sent to a Python worker together; they are held by the worker and by the JVM
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose quality score is under the threshold."""
@@ -50,6 +52,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents in ``folder``."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
     docs = table(spark, folder, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
