@@ -581,5 +581,5 @@ def active_products(spark: SparkSession, root: str) -> DataFrame:
 def date_dimension(spark: SparkSession, root: str) -> DataFrame:
     """The plain calendar (fiscal year = calendar year, no holidays) over
     whole years spanning the HR history."""
-    return reporting.mark_holidays_and_fiscal_year(Warehouse(spark, root), fiscal_start_month=1).drop(
-        "holiday_name", "is_holiday")
+    calendar = reporting.mark_holidays_and_fiscal_year(Warehouse(spark, root), fiscal_start_month=1)
+    return reporting.with_period_names(calendar.drop("holiday_name", "is_holiday"))

@@ -37,9 +37,10 @@ def audit_findings(spark: SparkSession, root: str) -> DataFrame:
     return external.audit_findings(findings.select(F.col("case_id").alias("finding_id"), "severity", F.col("opened_at").alias("found_at")))
 
 
-def benefits_utilization(spark: SparkSession, root: str, last_year: int = 2025) -> DataFrame:
-    """Employees who used a benefit as a share of those entitled to it, by year."""
+def benefits_utilization(spark: SparkSession, root: str, last_year: int | None = None) -> DataFrame:
+    """Employees who used a benefit as a share of those entitled to it, by year, up to the last year of the data."""
     entitlements = operations.reward_records(spark, root, "Benefit")
+    last_year = last_year or operations.last_benefit_year(entitlements) or 0
     return external.benefits_utilization(operations.benefit_years(entitlements, last_year), "year")
 
 

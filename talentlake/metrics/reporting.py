@@ -191,12 +191,18 @@ def calendar_columns(days: DataFrame, fiscal_start_month: int = 1,
         F.year(shifted).cast("int").alias("fiscal_year"), F.quarter(shifted).cast("int").alias("fiscal_quarter"))
 
 
+def with_period_names(calendar: DataFrame, fiscal_start_month: int = 1) -> DataFrame:
+    """Add ``quarter_name`` (Q1 to Q4) and ``fiscal_month``, counted from the start of the fiscal year."""
+    fiscal_month = F.pmod(F.month("full_date") - fiscal_start_month, F.lit(12)) + 1
+    return calendar.withColumns({"quarter_name": F.concat(F.lit("Q"), F.col("quarter").cast("string")), "fiscal_month": fiscal_month.cast("int")})
+
+
 def calendar_dimension(spark: SparkSession, start: str, end: str, fiscal_start_month: int = 1,
                        extra_holidays: DataFrame | None = None) -> DataFrame:
     """One row per day from start to end with calendar attributes."""
     days = spark.range(1).select(F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date")))
                                  .alias("full_date"))
-    return calendar_columns(days, fiscal_start_month, extra_holidays)
+    return with_period_names(calendar_columns(days, fiscal_start_month, extra_holidays), fiscal_start_month)
 
 
 def mark_holidays_and_fiscal_year(wh: Warehouse, fiscal_start_month: int = 4) -> DataFrame:

@@ -114,28 +114,24 @@ FOREIGN_KEYS = (
 )
 
 
-def parent_ids(feeds: Feeds) -> dict[str, DataFrame]:
-    return {
-        "department": feeds.org_units.select(F.col("department_id").alias("_pid")).distinct(),
-        "position": feeds.job_positions.select(F.col("position_id").alias("_pid")).distinct(),
-        "location": feeds.work_sites.select(F.col("location_id").alias("_pid")).distinct(),
-        "channel": feeds.sales_channels.select(F.col("channel_id").alias("_pid")).distinct(),
-        "employee": feeds.hris_employees.filter(F.col("employee_id").isNotNull())
-        .select(F.col("employee_id").alias("_pid")).distinct(),
-    }
+PARENTS = {"department": ("org_units", "department_id"), "position": ("job_positions", "position_id"), "location": ("work_sites", "location_id"),
+           "channel": ("sales_channels", "channel_id"), "employee": ("hris_employees", "employee_id")}
 
 
 def check_foreign_keys(feeds: Feeds) -> DataFrame:
-    """Orphan values per reference. Each child column is counted per value
-    first, so only distinct values meet the parent ids in the anti-join."""
-    parents = parent_ids(feeds)
-    parts = []
-    for table, col, kind in FOREIGN_KEYS:
-        values = (getattr(feeds, table).filter(F.col(col).isNotNull())
-                  .groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("row_count")))
-        orphans = values.join(parents[kind], F.col("value") == F.col("_pid"), "left_anti")
-        parts.append(orphans.select(F.lit(f"{table}.{col}").alias("reference"), "value", "row_count"))
-    return _union(parts)
+    """Orphan values per reference.
+
+    All references of a feed are counted per value in one scan, so only
+    distinct values meet the ids of all parents, in one anti-join."""
+    ids = _union([getattr(feeds, table).select(F.lit(kind).alias("of"), F.col(column).alias("id")) for kind, (table, column) in PARENTS.items()]).distinct()
+    counts = []
+    for table in dict.fromkeys(table for table, _, _ in FOREIGN_KEYS):
+        references = F.array(*[F.struct(F.lit(f"{table}.{column}").alias("reference"), F.lit(kind).alias("kind"), F.col(column).alias("value"))
+                               for of, column, kind in FOREIGN_KEYS if of == table])
+        each = getattr(feeds, table).select(F.inline(references)).where("value is not null")
+        counts.append(each.groupBy("reference", "kind", "value").agg(F.count(F.lit(1)).alias("row_count")))
+    orphan = (F.col("kind") == F.col("of")) & (F.col("value") == F.col("id"))
+    return _union(counts).join(ids, orphan, "left_anti").select("reference", "value", "row_count")
 
 
 # ------------------------------------------------------------------ unique keys

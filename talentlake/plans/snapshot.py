@@ -101,11 +101,13 @@ def write_snapshot(snapshot: DataFrame, path: str, months: list[str] | None = No
 
     With ``months`` (yyyy-MM) only those months are written; dynamic
     partition overwrite then replaces exactly their partitions and leaves
-    every other month as it was, so a refresh is repeatable."""
+    every other month as it was, so a refresh is repeatable. Months are dealt
+    to tasks by measured size: several tasks write a large month (and small
+    ones dealt together with it), one task writes small ones."""
     df = snapshot.withColumn("year_number", (F.col("date_key") / 10000).cast("int"))
     if months:
         df = df.filter(F.date_format("snapshot_date", "yyyy-MM").isin(*months))
-    (df.repartition("year_number", "snapshot_date").sortWithinPartitions("snapshot_date", "employee_id")
+    (df.hint("rebalance", "year_number", "snapshot_date").sortWithinPartitions("year_number", "snapshot_date", "employee_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year_number", "snapshot_date").parquet(path))
     return path

@@ -33,6 +33,12 @@ def reward_records(spark: SparkSession, root: str, record_type: str) -> DataFram
     return latest_per_key(rows, ["record_id"], [F.col("updated_at").desc(), F.size("uses").desc(), F.col("market_p50").desc()])
 
 
+def last_benefit_year(entitlements: DataFrame) -> int | None:
+    """The last year in which an entitlement began or was used."""
+    years = entitlements.select(F.year(F.greatest("eligible_from", F.array_max("uses.used_on"))).alias("year"))
+    return years.agg(F.max("year")).first()[0]
+
+
 def benefit_years(entitlements: DataFrame, last_year: int) -> DataFrame:
     """One row per entitlement and calendar year in which it was open, up to
     ``last_year``; ``used`` tells whether it was used in that year while open."""

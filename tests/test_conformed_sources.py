@@ -69,6 +69,13 @@ def test_missing_and_repeated_deliveries(spark):
     assert (got[D(2025, 1, 31)].row_count, got[D(2025, 1, 31)].repeated_rows) == (3, 2) and got[D(2025, 1, 31)].alert
 
 
+def test_benefit_years_end_with_the_last_use(spark):
+    uses = "array<struct<used_on: date, amount: decimal(12,2)>>"
+    rows = spark.createDataFrame([(dt.date(2024, 3, 1), [(dt.date(2025, 1, 1), None), (dt.date(2026, 2, 1), None)]), (dt.date(2025, 3, 1), []),
+                                  (dt.date(2023, 1, 1), None)], f"eligible_from date, uses {uses}")
+    assert operations.last_benefit_year(rows) == 2026
+
+
 def test_benefit_counts_as_used_only_while_open(spark):
     uses = "array<struct<used_on: date, amount: int>>"
     rows = spark.createDataFrame([("E1", "B", D(2023, 6, 1), D(2024, 6, 1), [(D(2023, 7, 1), 1), (D(2024, 7, 1), 1)]), ("E2", "B", D(2025, 1, 1), None, None)],

@@ -56,6 +56,7 @@ def test_calendar_has_iso_weekday_and_padded_names(spark):
     cal = {r.full_date: r for r in calendar_dimension(spark, "2024-03-29", "2024-04-01", 4).collect()}
     assert cal[D(2024, 4, 1)].iso_weekday == 1 and cal[D(2024, 3, 31)].iso_weekday == 7
     assert cal[D(2024, 4, 1)].month_name == "April    " and cal[D(2024, 4, 1)].fiscal_year == 2025
+    assert [(cal[day].quarter_name, cal[day].fiscal_month) for day in (D(2024, 3, 31), D(2024, 4, 1))] == [("Q1", 12), ("Q2", 1)]
     assert cal[D(2024, 3, 31)].fiscal_year == 2024 and cal[D(2024, 3, 31)].fiscal_quarter == 4
 
 

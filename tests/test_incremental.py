@@ -88,6 +88,20 @@ def test_snapshot_refresh_equals_full_write(spark, small_dir):
     assert _rows(a, a.columns) == _rows(b, a.columns)
 
 
+def test_a_large_month_is_written_by_several_tasks(spark, tmp_path):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4MB")
+    files = {}
+    try:
+        for name, n in (("small", 400), ("large", 400_000)):
+            rows = spark.range(0, n, numPartitions=4).select(F.sha2(F.col("id").cast("string"), 256).alias("employee_id"),
+                                                             F.lit(dt.date(2024, 6, 30)).alias("snapshot_date"), F.lit(20240630).alias("date_key"))
+            snap.write_snapshot(rows, str(tmp_path / name))
+            files[name] = len(list((tmp_path / name).glob("*/*/*.parquet")))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert files["small"] == 1 < files["large"]
+
+
 def test_landing_round_trip_and_replay(spark, small_dir):
     src = os.path.join(small_dir, "hris_employees.parquet")
     bronze = os.path.join(tempfile.mkdtemp(prefix="bronze-"), "hris")
