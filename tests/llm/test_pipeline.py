@@ -8,7 +8,7 @@ import corpus_pipeline
 from talentlake.llm import queries
 
 JOBS = ["nearest_vectors", "packed_documents", "best_products", "mixed_sources", "page_text", "document_quality", "stored_token_ids",
-        "near_duplicates", "documents_without_recurring_lines"]
+        "near_duplicates", "documents_without_recurring_lines", "documents_without_repeated_passages"]
 
 
 @pytest.mark.parametrize("job", JOBS)
