@@ -9,6 +9,7 @@ push filters all the way to the Parquet scans.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from talentlake.plans import (governance, hierarchies, incremental, load, qualit
                               views)
 from talentlake.plans.warehouse import Warehouse
 from talentlake.session import scratch_path
-from talentlake.sources import landing
+from talentlake.sources import changes, landing
 from talentlake.sources.feeds import Feeds, feed_path
 from talentlake.streaming import assignments, live
 
@@ -397,8 +398,9 @@ def validate_employee_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_invalid_reviews(spark: SparkSession, root: str) -> DataFrame:
-    feeds = Feeds(spark, root)
-    return quality.quarantine_invalid_reviews(feeds.perf_reviews, feeds.distinct_job_events)
+    """Write good and quarantined reviews apart and return the verdict on each."""
+    feeds, folder = Feeds(spark, root), _workdir(spark, "reviews")
+    return quality.quarantine_invalid_reviews(feeds.perf_reviews, feeds.job_events, f"{folder}/silver", f"{folder}/quarantine")
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -438,8 +440,10 @@ def encrypt_sensitive_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def erase_subjects(spark: SparkSession, root: str) -> DataFrame:
-    feeds = Feeds(spark, root)
-    return governance.erase_subjects(feeds, governance.default_erasure_subjects(feeds))
+    """Store the tables that name persons and erase long-gone leavers from all of them."""
+    feeds, folder, now = Feeds(spark, root), _workdir(spark, "erasure"), _now()
+    governance.store_subject_tables(feeds, folder, now)
+    return governance.erase_subjects(spark, folder, governance.default_erasure_subjects(feeds), now)
 
 
 def export_subjects(spark: SparkSession, root: str) -> DataFrame:
@@ -448,7 +452,11 @@ def export_subjects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_survey_retention(spark: SparkSession, root: str) -> DataFrame:
-    return governance.apply_survey_retention(Feeds(spark, root).engagement_surveys)
+    """Store the survey answers, take the expired ones out and read back what is left."""
+    answers, folder, now = Feeds(spark, root).engagement_surveys, _workdir(spark, "surveys"), _now()
+    governance.store_answers(answers, folder, now)
+    governance.expire_answers(spark, folder, now)
+    return changes.read_table(spark, folder).select(answers.columns)
 
 
 # ----------------------------------------------------------------- reporting tables
@@ -463,7 +471,10 @@ def employee_lifecycle_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def agg_monthly_headcount(spark: SparkSession, root: str) -> DataFrame:
-    return reporting.agg_monthly_headcount(Warehouse(spark, root))
+    """Store the headcount summary and read it back."""
+    folder = _workdir(spark, "monthly-headcount")
+    reporting.store_monthly_headcount(Warehouse(spark, root).lean_snapshot, folder, _now())
+    return reporting.monthly_headcount(spark, folder)
 
 
 def succession_readiness(spark: SparkSession, root: str) -> DataFrame:
@@ -506,6 +517,10 @@ def _workdir(spark: SparkSession, name: str) -> str:
     return scratch_path(spark, f"jobs/{name}-{uuid.uuid4().hex}")
 
 
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
+
 def land_hris_extracts(spark: SparkSession, root: str) -> DataFrame:
     """Land the extracts in a fresh bronze folder and read them back."""
     bronze = f"{_workdir(spark, 'bronze')}/hris_employees"
@@ -513,11 +528,14 @@ def land_hris_extracts(spark: SparkSession, root: str) -> DataFrame:
     return landing.read_bronze_extracts(spark, bronze)
 
 
-def replay_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """Land, then rebuild silver employee records from every landed day."""
-    bronze = f"{_workdir(spark, 'bronze')}/hris_employees"
+def replay_bronze(spark: SparkSession, root: str, days: list[str] | None = None) -> DataFrame:
+    """Land, then rebuild silver employee records from the extracts of ``days`` (yyyy-MM-dd), every landed day by default."""
+    folder = _workdir(spark, "bronze")
+    bronze, records = f"{folder}/hris_employees", f"{folder}/employee_records"
     landing.land_hris_extracts(spark, feed_path(root, "hris_employees"), bronze)
-    return silver.clean_employee_records(landing.read_bronze_extracts(spark, bronze).drop("year", "month", "day"))
+    changes.create_table(Feeds(spark, root).hris_employees.limit(0), records, _now())
+    silver.replay_extracts(spark, bronze, records, _now(), days)
+    return changes.read_table(spark, records)
 
 
 def refresh_snapshot_partitions(spark: SparkSession, root: str) -> DataFrame:

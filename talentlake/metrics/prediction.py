@@ -31,10 +31,9 @@ def _date(d: str):
 
 
 def _known_events(wh: Warehouse, cutoff: str) -> DataFrame:
-    """Events effective and recorded by the cut-off (nothing later is seen)."""
-    end = F.lit(f"{cutoff} 23:59:59.999999").cast("timestamp")
-    return wh.feeds.distinct_job_events.filter((F.col("effective_date") <= _date(cutoff))
-                                               & (F.col("recorded_at") <= end))
+    """Events that took effect by the cut-off, also if they were recorded later:
+    a hire entered late is employed all the same."""
+    return wh.feeds.distinct_job_events.filter(F.col("effective_date") <= _date(cutoff))
 
 
 def features_on(wh: Warehouse, cutoff: str) -> DataFrame:
@@ -86,11 +85,10 @@ def features_on(wh: Warehouse, cutoff: str) -> DataFrame:
         F.coalesce(F.col("_reviews"), F.lit(0)).cast("double").alias("reviews_12m"))
 
 
-def exits_between(wh: Warehouse, start: str, end: str, known_by: str) -> DataFrame:
-    """Employees with an exit effective in (start, end], as recorded by ``known_by``."""
-    ev = _known_events(wh, known_by)
-    return (ev.filter((F.col("event_type") == "exit") & (F.col("effective_date") > _date(start))
-                      & (F.col("effective_date") <= _date(end)))
+def exits_between(wh: Warehouse, start: str, end: str) -> DataFrame:
+    """Employees with an exit effective in (start, end]."""
+    ev = _known_events(wh, end)
+    return (ev.filter((F.col("event_type") == "exit") & (F.col("effective_date") > _date(start)))
             .select(F.col("employee_id").alias("_x")).distinct().withColumn("_left", F.lit(1.0)))
 
 
@@ -103,7 +101,7 @@ def flight_risk_score(wh: Warehouse, cutoff: str = "2024-12-31", windows: int =
     for k in range(1, windows + 1):
         start = c.replace(year=c.year - k).isoformat()
         stop = c.replace(year=c.year - k + 1).isoformat()
-        rows = features_on(wh, start).join(exits_between(wh, start, stop, cutoff),
+        rows = features_on(wh, start).join(exits_between(wh, start, stop),
                                            F.col("employee_id") == F.col("_x"), "left")
         rows = rows.withColumn("label", F.coalesce(F.col("_left"), F.lit(0.0))).drop("_x", "_left")
         train = rows if train is None else train.unionByName(rows)

@@ -4,6 +4,9 @@ demand, 360-degree feedback and the enriched calendar."""
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from talentlake.operators.dedupe import latest_per_key
 from talentlake.operators.intervals import lookup_as_of
 from talentlake.plans import facts
 from talentlake.plans.warehouse import Warehouse
+from talentlake.sources import changes
 
 
 def hr_summary_report(wh: Warehouse) -> DataFrame:
@@ -61,17 +65,35 @@ def employee_lifecycle_report(wh: Warehouse) -> DataFrame:
                      F.when(F.col("exit_date").isNotNull(), "Left").otherwise("Employed").alias("status"))
 
 
-def agg_monthly_headcount(wh: Warehouse) -> DataFrame:
-    """The snapshot summary table by date, department and location."""
-    return wh.lean_snapshot.groupBy("date_key", "department_id", "location_id").agg(
+HEADCOUNT_SUMS = ("headcount", "new_hires", "terminations", "tenure_sum", "tenure_count")
+
+
+def headcount_sums(snapshot: DataFrame) -> DataFrame:
+    """The snapshot summed up by date, department and location. All measures are sums, so
+    coarser summaries follow from this one without the snapshot."""
+    return snapshot.groupBy("date_key", "department_id", "location_id").agg(
         F.count(F.lit(1)).alias("headcount"), D.count_true(F.col("is_new_hire")).alias("new_hires"),
         D.count_true(F.col("is_termination")).alias("terminations"),
-        D.mean(F.col("tenure_years")).alias("avg_tenure"))
+        F.sum("tenure_years").alias("tenure_sum"), F.count("tenure_years").alias("tenure_count"))
+
+
+def store_monthly_headcount(snapshot: DataFrame, folder: str, now: dt.datetime) -> None:
+    """Store the headcount summary, one file or more per snapshot date."""
+    changes.create_table(headcount_sums(snapshot), folder, now, ["date_key"])
+
+
+def refresh_monthly_headcount(wh: Warehouse, folder: str, start: str, end: str, now: dt.datetime) -> None:
+    """Compute the stored summary anew for the snapshot dates from ``start`` to ``end`` only."""
+    first, last = (int(day.replace("-", "")) for day in (start, end))
+    files = changes.files_of(changes.read_table(wh.spark, folder, with_files=True).where(F.col("date_key").between(first, last)))
+    changes.replace_files(wh.spark, folder, files, headcount_sums(wh.snapshot_between(start, end, full=False)), now, f"{start} to {end}")
 
 
-def write_monthly_headcount(summary: DataFrame, path: str) -> str:
-    summary.write.mode("overwrite").parquet(path)
-    return path
+def monthly_headcount(spark: SparkSession, folder: str, by: Sequence[str] = ("date_key", "department_id", "location_id")) -> DataFrame:
+    """Headcount, hires, exits and mean tenure from the stored summary, by any of its three keys."""
+    sums = changes.read_table(spark, folder).groupBy(*by).agg(*[F.sum(c).alias(c) for c in HEADCOUNT_SUMS])
+    mean = F.try_divide(F.col("tenure_sum").cast("double"), F.col("tenure_count").cast("double"))
+    return sums.select(*by, "headcount", "new_hires", "terminations", mean.alias("avg_tenure"))
 
 
 def succession_readiness(wh: Warehouse, on: str = LATEST_MONTH_END) -> DataFrame:

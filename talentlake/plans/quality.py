@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from talentlake.functions import cleaning as C
 from talentlake.functions import derived as D
@@ -75,7 +76,8 @@ def log_issues(issues: DataFrame, path: str, tolerated: Sequence[str] = ("duplic
 
 # ------------------------------------------------------------------ review quarantine
 
-def quarantine_invalid_reviews(perf_reviews: DataFrame, job_events: DataFrame) -> DataFrame:
+def check_reviews(perf_reviews: DataFrame, job_events: DataFrame) -> DataFrame:
+    """The latest submission of every review with the rules it breaks in ``violations``."""
     latest = latest_reviews(perf_reviews)
     hired = (job_events.filter(F.col("event_type") == "hire").select(F.col("employee_id").alias("_hired"))
              .distinct())
@@ -85,15 +87,19 @@ def quarantine_invalid_reviews(perf_reviews: DataFrame, job_events: DataFrame) -
         F.when(F.col("period_start") > F.col("period_end"), F.lit("period_order")),
         F.when(F.col("employee_id").isNotNull() & F.col("_hired").isNull(), F.lit("unknown_employee")),
         F.when(F.col("goals_met") > F.col("goals_set"), F.lit("goals_met_above_set"))))
-    return df.select("review_id", "employee_id", (F.size(violations) > 0).alias("is_quarantined"),
-                     violations.alias("violations"))
+    return df.select(*latest.columns, violations.alias("violations"))
 
 
-def split_quarantine(flagged: DataFrame, reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good, quarantined) full review rows from the flags."""
-    rows = latest_reviews(reviews).join(flagged.select("review_id", "is_quarantined", "violations"), "review_id")
-    return (rows.filter(~F.col("is_quarantined")).drop("is_quarantined", "violations"),
-            rows.filter(F.col("is_quarantined")).drop("is_quarantined"))
+def quarantine_invalid_reviews(perf_reviews: DataFrame, job_events: DataFrame, good: str, quarantined: str) -> DataFrame:
+    """Write reviews that keep all rules to ``good`` and the others, with the rules they
+    break, to ``quarantined``; returns the verdict on each review as the two tables hold it."""
+    checked = check_reviews(perf_reviews, job_events)
+    checked.where(F.size("violations") == 0).drop("violations").write.parquet(good)
+    checked.where(F.size("violations") > 0).write.parquet(quarantined)
+    read = perf_reviews.sparkSession.read
+    none = F.array().cast("array<string>").alias("violations")
+    return (read.parquet(good).select("review_id", "employee_id", F.lit(False).alias("is_quarantined"), none)
+            .unionByName(read.parquet(quarantined).select("review_id", "employee_id", F.lit(True).alias("is_quarantined"), "violations")))
 
 
 # ------------------------------------------------------------------ foreign keys
@@ -154,13 +160,21 @@ def key_text(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("string")
 
 
+def _marked(df: DataFrame) -> list[Column]:
+    """All columns in a form that tells nulls apart when hashed, as a plain hash skips them."""
+    return [F.coalesce(F.to_json(F.struct(F.col(c))), F.lit("-")) if isinstance(df.schema[c].dataType, (ArrayType, StructType)) else
+            F.struct(F.col(c).isNull(), F.col(c)) for c in df.columns]
+
+
 def check_unique_keys(feeds: Feeds) -> DataFrame:
+    """Keys held by several different rows.
+
+    Rows are told apart by a 128-bit digest, so only keys and digests are shuffled."""
     parts = []
     for table, keys in NATURAL_KEYS.items():
         df = getattr(feeds, table)
-        distinct = df.dropDuplicates()
-        for k in keys:
-            distinct = distinct.filter(F.col(k).isNotNull())
+        digest = F.struct(F.xxhash64(*_marked(df)), F.xxhash64(F.lit(1), *_marked(df))).alias("digest")
+        distinct = df.dropna(subset=list(keys)).select(*keys, digest).distinct()
         dup = distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count")).filter("row_count > 1")
         parts.append(dup.select(F.lit(table).alias("table_name"),
                                 F.concat_ws("|", *[key_text(df, k) for k in keys]).alias("key_value"),

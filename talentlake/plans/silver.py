@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlake.functions import cleaning as C
 from talentlake.operators.dedupe import latest_per_key
+from talentlake.sources import changes, landing
 
 
 def clean_employee_records(hris: DataFrame) -> DataFrame:
@@ -25,6 +28,13 @@ def clean_employee_records(hris: DataFrame) -> DataFrame:
     return kept.select(*cols)
 
 
-def write_silver(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").parquet(path)
-    return path
+def replay_extracts(spark: SparkSession, bronze: str, folder: str, now: dt.datetime, days: list[str] | None = None) -> None:
+    """Clean the extracts landed on ``days`` (yyyy-MM-dd, all by default) again and put
+    them in the place of their employees' records in the silver table in ``folder``.
+
+    Only files that hold one of these employees are written anew."""
+    records = clean_employee_records(landing.read_bronze_extracts(spark, bronze, days).drop("year", "month", "day"))
+    replayed, stored = records.select("employee_id"), changes.read_table(spark, folder, with_files=True)
+    files = changes.files_of(stored.join(replayed, "employee_id", "left_semi"))
+    others = stored.where(F.col(changes.FILE).isin(files)).join(replayed, "employee_id", "left_anti").drop(changes.FILE)
+    changes.replace_files(spark, folder, files, others.unionByName(records), now, "replay")

@@ -18,7 +18,10 @@ def feed_path(root: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw feed. Columns are pruned and filters pushed by Catalyst."""
+    """Read one raw feed. Columns are pruned and filters pushed by Catalyst.
+
+    Days and months of the feeds' times are those of UTC, so the session is set to it."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(feed_path(root, name))
 
 

@@ -20,8 +20,7 @@ def _copy_with_changed_future(spark, src):
         if name not in ("job_events", "perf_reviews"):
             os.symlink(os.path.join(src, f"{name}.parquet"), os.path.join(out, f"{name}.parquet"))
     ev = spark.read.parquet(os.path.join(src, "job_events.parquet"))
-    late = (F.col("effective_date") > F.lit("2024-12-31").cast("date")) | (
-        F.col("recorded_at") > F.lit("2025-01-01").cast("timestamp"))
+    late = F.col("effective_date") > F.lit("2024-12-31").cast("date")
     ev = ev.withColumn("event_type", F.when(late, F.lit("exit")).otherwise(F.col("event_type")))
     ev.write.parquet(os.path.join(out, "job_events.parquet"))
     rv = spark.read.parquet(os.path.join(src, "perf_reviews.parquet"))
@@ -42,6 +41,13 @@ def test_future_rows_do_not_change_predictions(spark, data_dir):
     assert sorted(map(tuple, p)) == sorted(map(tuple, q))
 
 
+def test_everyone_employed_on_the_day_has_a_risk(spark, data_dir):
+    wh = Warehouse(spark, os.path.join(data_dir, "sf0.01"))
+    dated = wh.feeds.job_events.where("effective_date <= date'2024-12-31'").select("employee_id", "event_type").distinct().collect()
+    hired, left = ({r.employee_id for r in dated if r.event_type == kind} for kind in ("hire", "exit"))
+    assert sorted(r.employee_id for r in prediction.flight_risk_score(wh).collect()) == sorted(hired - left)
+
+
 def test_flight_risk_ranks_leavers(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     wh = Warehouse(spark, root)
