@@ -6,7 +6,9 @@ surges, the main text begins; where it dives to nothing, it ends. Text in links
 doesn't count, and elements that never hold main text (menus, forms, adverts,
 scripts, comments of readers) leave empty lines, which make the sum dive. They
 are told by their tag or by a whole class name, id or role, and count as main
-text after all if they hold an article or most of the page's text.
+text after all if they hold an article or most of the page's text; comments of
+readers don't where the page has an article. Lines in an article or main element
+count as long ones, and all others as empty if there are such lines.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ SURGE_CHARS = 80
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|select|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<!?(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[?!][^>]*>", re.I | re.S)
+    r"|<!?(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+)>|<[?!][^<>]*+>", re.I | re.S)
 _BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th "
@@ -37,15 +39,20 @@ _ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertisements advertising advertorial banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice popup "
     "promo related replies respond share sharing sidebar social sponsored subscribe widget".split())
+_COMMENT_WORDS = frozenset("comment comments disqus replies respond".split())
 _NEUTRAL_WORDS = frozenset(  # may stand beside an aside word in one name, as in site-footer or share-buttons
-    "area bar block bottom box button buttons container form global icons inner item items left links list main message page "
-    "posts primary right secondary section site slot top unit wrap wrapper".split())
+    "area author bar block body bottom box button buttons container form global icons inner item items left links list main message meta "
+    "page posts primary right secondary section site slot text thread top unit wrap wrapper".split())
 _WORDS = re.compile(r"[^-_:\d]+")
 
 
-def _is_aside_name(name: str) -> bool:
+def _is_aside_name(name: str, told_by: frozenset[str] = _ASIDE_WORDS) -> bool:
     words = set(_WORDS.findall(name))
-    return not words.isdisjoint(_ASIDE_WORDS) and words <= _ASIDE_WORDS | _NEUTRAL_WORDS
+    return not words.isdisjoint(told_by) and words <= _ASIDE_WORDS | _NEUTRAL_WORDS
+
+
+def _names(attributes: str) -> list[str]:
+    return [own for found in _NAMES.findall(attributes) for own in "".join(found).lower().split()]
 
 
 def _is_aside(name: str, attributes: str, in_main: bool) -> bool:
@@ -53,12 +60,13 @@ def _is_aside(name: str, attributes: str, in_main: bool) -> bool:
         return True
     if not attributes or name in ("html", "body", "main"):
         return False
-    return any(_is_aside_name(own) for found in _NAMES.findall(attributes) for own in "".join(found).lower().split())
+    return any(map(_is_aside_name, _names(attributes)))
 
 
 def _ends_of_asides(page: str, marks: list[re.Match]) -> dict[int, int]:
     """Numbers of the opening and closing marks of all elements that may be left
-    out: those that hold neither an article or main element nor most of the text."""
+    out: those that hold neither an article or main element nor, unless they are
+    comments beside such an element, most of the text."""
     opened: dict[str, list[tuple[int, int, int]]] = {}
     ends, chars, mains, at = [], 0, 0, 0
     for number, mark in enumerate(marks):
@@ -73,7 +81,8 @@ def _ends_of_asides(page: str, marks: list[re.Match]) -> dict[int, int]:
             if mains <= mains_before:
                 ends.append((begin, number, chars - chars_before))
     chars += len(page[at:].strip())
-    return {begin: end for begin, end, held in ends if 2 * held <= chars}
+    return {begin: end for begin, end, held in ends
+            if 2 * held <= chars or mains and any(_is_aside_name(own, _COMMENT_WORDS) for own in _names(marks[begin][4]))}
 
 
 def lines_of(page: str) -> list[tuple[str, int, bool]]:
@@ -127,13 +136,18 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
 def main_text(page: str) -> str:
     """The lines between surge and dive, joined by line feeds; empty if the page has no text.
 
-    If an article or main element holds text, all lines in such elements are the
-    main text, however short, and no others.
+    If an article or main element holds text, each line in such elements is enough for
+    a surge, however short, and the sum dives at their borders.
     On pages with less text than a surge needs, the fullest window is the surge."""
     lines = lines_of(page)
-    marked = [text for text, _, inside in lines if text and inside]
-    if marked:
-        return "\n".join(marked)
+    if any(text and inside for text, _, inside in lines):
+        weighed, was_inside = [], False
+        for text, _, inside in lines:
+            if inside != was_inside:
+                weighed += [("", 0, inside)] * WINDOW_LINES
+            weighed.append((text, SURGE_CHARS if text and inside else 0, inside))
+            was_inside = inside
+        lines = weighed
     plain = [n for _, n, _ in lines]
     sums = [sum(plain[i:i + WINDOW_LINES]) for i in range(len(lines))]
     surge = min(SURGE_CHARS, max(sums, default=0))

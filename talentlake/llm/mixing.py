@@ -99,14 +99,20 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int =
     docs = docs.drop("size", "source_size", "target", "copies")
     slim = stored(docs.select("doc_id", "source", words().alias("size")), "document-sizes")
     limits = stored(_limits(slim, source_targets(slim, weights, max_copies), seed), "source-limits")
-    limits = limits.withColumnRenamed("source", "_source")
-    joined = docs.withColumn("size", words()).join(limits, F.col("source").eqNullSafe(F.col("_source")))
-    one_more = (F.col("chance") > 0) & (_rank(F.col("chance"), seed) <= F.col("limit"))
-    copies = F.col("whole") + F.coalesce(one_more.cast("int"), F.lit(0))
-    return joined.select(*docs.columns, "size", "source_size", "target", copies.cast("int").alias("copies"))
+    own = _unused_name(docs)
+    limits = limits.select(F.struct("*").alias(own))
+    joined = docs.withColumn("size", words()).join(limits, F.col("source").eqNullSafe(F.col(f"{own}.source")))
+    chance = F.col(f"{own}.chance")
+    one_more = (chance > 0) & (_rank(chance, seed) <= F.col(f"{own}.limit"))
+    copies = F.col(f"{own}.whole") + F.coalesce(one_more.cast("int"), F.lit(0))
+    return joined.select(*docs.columns, "size", f"{own}.source_size", f"{own}.target", copies.cast("int").alias("copies"))
+
+
+def _unused_name(docs: DataFrame) -> str:
+    return "_" * (1 + max(map(len, docs.columns)))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int = MAX_COPIES, seed: int = 0) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as it is taken."""
     return (mix(docs, weights, max_copies, seed).where("copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
+            .withColumn(_unused_name(docs), F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))

@@ -4,7 +4,8 @@ A tokenizer never merges across the boundary before a space that follows a
 visible character, so a text can be cut there and the ids of its chunks can be
 joined. Corpora repeat their words, hence most chunks come from a cache of
 bounded size that keeps the words in use. Texts in which white space is followed
-by a space (where that cut would be unsafe) are encoded whole.
+by a space (where that cut would be unsafe) and texts that spell out a special token
+are encoded whole.
 """
 
 from __future__ import annotations
@@ -53,12 +54,12 @@ class _Letters(dict):
 
 
 class WordCachedTokenizer:
-    """Gives the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``
-    with the strings of special tokens read as ordinary text."""
+    """Gives the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``."""
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        added = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._whole = re.compile("|".join([_UNSAFE_GAP.pattern, *added]))
         self._normalizer, self._splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         self._model = self._tokenizer.model
         self.vocabulary_size = self._tokenizer.get_vocab_size(with_added_tokens=True)
@@ -70,14 +71,14 @@ class WordCachedTokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of ``text`` as unsigned 32-bit integers."""
-        if _UNSAFE_GAP.search(text):
+        if self._whole.search(text):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
         first, *rest = text.split(" ")
         return np.frombuffer(self._chunks[first] + b"".join(map(self._after_space.__getitem__, rest)), dtype="<u4")
 
     def count(self, text: str) -> int:
         """Number of ids of ``text``."""
-        if not text or _UNSAFE_GAP.search(text) or " " in text[1:]:
+        if not text or " " in text[1:] or self._whole.search(text):
             return len(self.encode(text))
         return len(self._known(text)) // 4
 
@@ -86,7 +87,7 @@ class WordCachedTokenizer:
         if line_end > 0 and not chunk[line_end - 1].isspace() and chunk[line_end + 1:line_end + 2].isalpha():
             return self._known(chunk[:line_end]) + self._chunks["\n"] + self._chunks[chunk[line_end + 1:]]
         body = chunk.rstrip(_MARKS)
-        if body and body != chunk and body[-1].isalpha():  # marks after a letter are always encoded apart from it
+        if body and body != chunk and body[-1].isalpha() and body[-1] < _FIRST_SPECIAL_LETTER:  # marks are encoded apart from it
             return self._known(body) + self._chunks[chunk[len(body):]]
         word = chunk[1:] if chunk.startswith(" ") else chunk
         if word.isalpha() and max(word) < _FIRST_SPECIAL_LETTER:  # a run of letters is one piece, letter by letter

@@ -4,12 +4,14 @@ import itertools
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from talentlake.llm import html_text, id_shards, line_templates, mixing, packing, perfect_hash, quality, recount, simhash
 from talentlake.llm.components import connected_components
@@ -331,6 +333,43 @@ def test_short_parts_of_the_main_text_are_kept():
     assert html_text.main_text(page) == f"Headline\n{long}\nClosing line.\nBrief."
 
 
+def test_comments_of_readers_are_left_out():
+    # Made-up comments, longer together than the article.
+    comment = "<li class='comment even depth-1'><article class='comment-body'><p>%s</p></article></li>" % ("I agree with every word of it. " * 9)
+    page = f"<article class='post'><h1>News</h1><p>Something happened.</p></article><section id='comments'><h2>Replies</h2><ol>{comment * 3}</ol></section>"
+    assert html_text.main_text(f"<body>{page}</body>") == "News\nSomething happened."
+    assert html_text.main_text(f"<body><main>{page}</main></body>") == "News\nSomething happened."
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<!", "<a \"", "<a '\"", "</p "])
+def test_broken_tags_take_linear_time(broken):
+    begin = time.process_time()
+    html_text.main_text(broken * (1_000_000 // len(broken)))
+    assert time.process_time() - begin < 5
+
+
+def test_windows_decide_on_pages_with_an_article(monkeypatch):
+    page = "<p>Before.</p><article><p>One.</p><p>Two.</p></article><p>After.</p>"
+    assert html_text.main_text(page) == "One.\nTwo."
+    monkeypatch.setattr(html_text, "SURGE_CHARS", 0)  # no window can surge
+    assert html_text.main_text(page) == ""
+
+
+@pytest.mark.parametrize("path", [BYTE, WORD])
+def test_ids_are_those_of_the_plain_tokenizer(path):
+    plain, letters = Tokenizer.from_file(path), random.Random(5)
+    parts = ["a", "Z", "é", "İ", "ß", "Σ", "ж", "क़", "한", "7", " ", " ", "  ", "\n", ".", ",", "!", "'s", "\u0307", "<|endoftext|>", "<|", "🙂"]
+    for _ in range(20_000):
+        text = "".join(letters.choices(parts, k=letters.randint(0, 9)))
+        assert load_tokenizer(path).encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_mixing_keeps_columns_named_like_its_own(spark):
+    names = ["limit", "chance", "whole", "_source", "_copy"]
+    docs = spark.createDataFrame([(i, "a b c", "s", *range(5)) for i in range(9)], ["doc_id", "text", "source", *names])
+    assert {tuple(r)[3:] for r in mixing.mixed_documents(docs).collect()} == {tuple(range(5))}
+
+
 def test_checksums_are_unsigned(spark):
     pieces = packing.with_checksum(spark.createDataFrame([(bytes([1, 0, 0, 0]),)], "ids binary"))
     assert pieces.first()["ids_crc32"] == zlib.crc32(bytes([1, 0, 0, 0]))
