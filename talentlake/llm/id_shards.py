@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.llm import perfect_hash
@@ -32,6 +32,7 @@ from talentlake.llm.stored import stored
 from talentlake.llm.token_ids import load_tokenizer
 
 END_ID = 1
+DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 SHARDS = "shard long, path string, first_key long, last_key long, n_docs long, n_ids long"
 READ_BYTES = 8 << 20
 
@@ -40,8 +41,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     """Encode all ``docs`` (doc_id, text) into shard files below ``folder``; returns the shard table.
 
     A null text counts as empty and holds only the end id. Rows without doc_id
-    come first and cannot be looked up. Of repeated ids the first document is found
-    by a look-up; all are stored. An empty table writes no file.
+    come first. Repeated ids are stored side by side. An empty table writes no file.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_path)
@@ -118,6 +118,8 @@ class Shard:
         self.lengths, self.keys, self.has_key, self._row_of, self._fingerprints = arrays[:5]
         self._levels = [np.unpackbits(bits, count=n).astype(bool) for bits, n in zip(arrays[5:], about["levels"])]
         self.starts = np.cumsum(self.lengths) - self.lengths
+        new = (np.diff(self.keys) != 0) | (np.diff(self.has_key.astype(np.int8)) != 0)
+        self._run_ends = np.append(np.flatnonzero(new) + 1, len(self.keys))
 
     def ids(self, first_row: int, last_row: int) -> bytes:
         """The ids of consecutive documents as little-endian unsigned 32-bit integers."""
@@ -126,57 +128,53 @@ class Shard:
         return np.frombuffer(self._file.read_at((end - begin) * width, begin * width), self.kind).astype("<u4").tobytes()
 
     def rows_of(self, keys: np.ndarray) -> np.ndarray:
-        """The row of each key, -1 where the shard lacks it."""
+        """The rows of distinct ``keys``, ascending; keys that the shard lacks have none."""
         slot = perfect_hash.slots(self._levels, keys)
-        if not len(self._row_of):
-            return slot
-        row = self._row_of[slot]
-        same = (slot >= 0) & (self._fingerprints[slot] == fingerprint(keys)) & (self.keys[row] == keys)
-        return np.where(same, row, -1)
+        keys, slot = keys[slot >= 0], slot[slot >= 0]
+        first = self._row_of[slot]
+        first = np.sort(first[(self._fingerprints[slot] == fingerprint(keys)) & (self.keys[first] == keys)])
+        repeats = self._run_ends[np.searchsorted(self._run_ends, first, side="right")] - first  # equal ids are neighbours
+        return np.repeat(first - np.cumsum(repeats) + repeats, repeats) + np.arange(repeats.sum())
 
 
-def read_shards(shards: DataFrame) -> DataFrame:
-    """Every stored document: ``doc_id``, ``start`` (ids of all documents before
-    it), ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit), read from the files."""
-    before = F.sum("n_ids").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
-    listed = shards.select("path", F.coalesce(before, F.lit(0)).alias("ids_before"))  # one row per file
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, ids_before in zip(*[column.to_pylist() for column in batch.columns]):
-                shard, row = Shard(path), 0
-                while row < len(shard.lengths):
-                    last = max(row, int(np.searchsorted(shard.starts, shard.starts[row] + READ_BYTES // 4)) - 1)
-                    ids, lengths = shard.ids(row, last), shard.lengths[row:last + 1]
-                    ends = np.concatenate([[0], np.cumsum(lengths)]) * 4
-                    chosen = slice(row, last + 1)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(shard.keys[chosen], mask=~shard.has_key[chosen]),
-                         pa.array(ids_before + shard.starts[chosen]), pa.array(lengths),
-                         pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids)])],
-                        ["doc_id", "start", "n_tokens", "ids"])
-                    row = last + 1
-
-    return listed.repartition(max(1, shards.count())).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+def _documents(shard: Shard, rows: np.ndarray, ids_before: int) -> Iterator[pa.RecordBatch]:
+    """The documents in ascending ``rows`` as ``DOCUMENTS``; neighbours are read together, about READ_BYTES at once."""
+    portion = np.cumsum(shard.lengths[rows]) // (READ_BYTES // 4)
+    for run in np.split(rows, np.flatnonzero((np.diff(rows) != 1) | (np.diff(portion) > 0)) + 1):
+        if not len(run):
+            continue
+        ends = np.concatenate([[0], np.cumsum(shard.lengths[run])]) * 4
+        ids = pa.Array.from_buffers(pa.binary(), len(run), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(shard.ids(run[0], run[-1]))])
+        yield pa.RecordBatch.from_arrays([pa.array(shard.keys[run], mask=~shard.has_key[run]), pa.array(ids_before + shard.starts[run]),
+                                          pa.array(shard.lengths[run]), ids], ["doc_id", "start", "n_tokens", "ids"])
 
 
 def look_up(shards: DataFrame, keys: DataFrame) -> DataFrame:
-    """``doc_id`` and ``ids`` of those ``keys`` (a doc_id column) that are stored.
-
-    Each key goes to the one shard whose range holds it; a task opens a shard once."""
-    bounds = shards.where("first_key is not null").select("first_key", "path").orderBy("first_key").collect()
-    first_keys, paths = np.array([b.first_key for b in bounds], np.int64), [b.path for b in bounds]
+    """The stored documents with one of ``keys`` (a doc_id column): ``doc_id``, ``start``
+    (ids of all documents before it), ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit).
+
+    Each key goes to the one shard whose range holds it, whose perfect hash leads to the
+    document. All documents with a repeated id are returned, and for a null key all
+    without an id, which are the first of the first shard. Keys that are not stored return
+    nothing. A task opens a shard once and reads neighbouring documents together."""
+    listed = shards.select("path", "first_key", "n_ids").orderBy("shard").collect()  # one row per file
+    before = np.cumsum([0, *[s.n_ids for s in listed]]).tolist()
+    keyed = [number for number, s in enumerate(listed) if s.first_key is not None]
+    first_keys = np.array([listed[number].first_key for number in keyed], np.int64)
+    paths = [s.path for s in listed]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened = functools.lru_cache(maxsize=8)(Shard)
         for batch in batches:
-            wanted = batch.column(0).to_numpy(zero_copy_only=False)
+            column = batch.column(0)
+            if column.null_count and paths:
+                first = opened(paths[0])
+                yield from _documents(first, np.flatnonzero(~first.has_key), 0)
+            wanted = column.drop_null().to_numpy()
             home = np.searchsorted(first_keys, wanted, side="right") - 1
-            for number in np.unique(home[home >= 0]).tolist():
-                shard, own = opened(paths[number]), wanted[home == number]
-                rows = shard.rows_of(own)
-                own, rows = own[rows >= 0], rows[rows >= 0].tolist()
-                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array([shard.ids(r, r) for r in rows], pa.binary())], ["doc_id", "ids"])
-
-    keys = keys.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null")
-    return keys.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(find, "doc_id long, ids binary")
+            for place in np.unique(home[home >= 0]).tolist():
+                shard = opened(paths[keyed[place]])
+                yield from _documents(shard, shard.rows_of(wanted[home == place]), before[keyed[place]])
+
+    keys = keys.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    return keys.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(find, DOCUMENTS)

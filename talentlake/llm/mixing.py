@@ -1,11 +1,12 @@
 """Mix sources to target weights by Pareto order sampling.
 
 Every source has a target number of words. Its documents first get the whole
-copies that the target certainly holds; what remains is a chance below one, the
-same for the documents of one source and different between sources. Documents
-are ranked by random odds divided by the odds of their inclusion, and the first
-ones are taken until their words fill the remainder. The random number is a hash
-of the document's id, so a rerun takes the same documents.
+copies that the target certainly holds; the remainder goes to a sample of them.
+The odds of being in it grow in proportion to a document's words, so long texts,
+which give a model more context, are preferred to short ones. Documents are
+ranked by random odds divided by the odds of their inclusion, and the first ones
+are taken until their words fill the remainder. The random number is a hash of
+the document's id, so a rerun takes the same documents.
 
 No document is moved for this: the ranks are summed up in a fixed number of
 intervals per source, the interval that holds the limit is searched exactly, and
@@ -58,10 +59,14 @@ def source_targets(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_co
     return table.select("source", "source_size", F.when(F.col("full"), most).otherwise(shared).cast("double").alias("target"))
 
 
-def _rank(chance: Column, seed: int) -> Column:
-    """Random odds over inclusion odds, mapped from (0, infinity) to (0, 1); null without a chance."""
+def _rank(chance: Column, mean_size: Column, seed: int) -> Column:
+    """Random odds over inclusion odds, mapped from (0, infinity) to (0, 1); null without a chance.
+
+    A document of mean size is included with the source's ``chance``; the odds of
+    the others differ as their sizes do. Empty ones count as one word."""
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
-    odds = F.try_divide(uniform / (1 - uniform) * (1 - chance), chance)
+    inclusion = chance / (1 - chance) * F.greatest("size", F.lit(1)) / mean_size
+    odds = F.try_divide(uniform / (1 - uniform), inclusion)
     return odds / (1 + odds)
 
 
@@ -70,9 +75,11 @@ def _limits(slim: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     up to which documents get it (``limit``)."""
     size, target = F.col("source_size"), F.col("target")
     times = F.coalesce(F.try_divide(target, size), F.lit(0.0))
-    targets = targets.withColumn("whole", F.floor(times)).withColumn("chance", times - F.floor(times))
-    drawn = targets.where("chance > 0").select(F.col("source").alias("name"), "chance", (F.col("chance") * size).alias("wanted"))
-    ranked = (slim.join(drawn, F.col("source").eqNullSafe(F.col("name"))).withColumn("rank", _rank(F.col("chance"), seed))
+    means = slim.groupBy(F.col("source").alias("name")).agg(F.greatest(F.avg("size"), F.lit(1.0)).alias("mean_size"))
+    targets = (targets.join(means, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+               .withColumn("whole", F.floor(times)).withColumn("chance", times - F.floor(times)))
+    drawn = targets.where("chance > 0").select(F.col("source").alias("name"), "chance", "mean_size", (F.col("chance") * size).alias("wanted"))
+    ranked = (slim.join(drawn, F.col("source").eqNullSafe(F.col("name"))).withColumn("rank", _rank(F.col("chance"), F.col("mean_size"), seed))
               .withColumn("interval", F.least(F.lit(INTERVALS - 1), F.floor(F.col("rank") * INTERVALS)).cast("int")))
     sums = ranked.groupBy("name", "wanted", "interval").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("name").orderBy("interval").rowsBetween(Window.unboundedPreceding, -1)
@@ -93,7 +100,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int =
     how often the mix takes the document (0 to ``max_copies``).
 
     The words taken from a source differ from its target by less than one document.
-    Null texts have size 0. Rows with equal doc_id and source are taken or left
+    Null texts have size 0. Rows with equal doc_id, source and size are taken or left
     together. Columns with the names of the new ones are replaced.
     """
     docs = docs.drop("size", "source_size", "target", "copies")
@@ -103,7 +110,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int =
     limits = limits.select(F.struct("*").alias(own))
     joined = docs.withColumn("size", words()).join(limits, F.col("source").eqNullSafe(F.col(f"{own}.source")))
     chance = F.col(f"{own}.chance")
-    one_more = (chance > 0) & (_rank(chance, seed) <= F.col(f"{own}.limit"))
+    one_more = (chance > 0) & (_rank(chance, F.col(f"{own}.mean_size"), seed) <= F.col(f"{own}.limit"))
     copies = F.col(f"{own}.whole") + F.coalesce(one_more.cast("int"), F.lit(0))
     return joined.select(*docs.columns, "size", f"{own}.source_size", f"{own}.target", copies.cast("int").alias("copies"))
 

@@ -4,8 +4,9 @@ Every vector belongs to its nearest pivot and is ordered by its distance to it,
 so the vectors of a pivot form rings. By the triangle inequality, a vector at
 distance r from the pivot is at least |d - r| away from a query at distance d,
 which bounds their inner product from above. A query first searches the ring it
-lies in. With the scores found there it goes on to the rings, and within them to
-the vectors outwards from its own distance, whose bound can still beat them.
+lies in, then the rings whose bound can still beat the scores found there. In a
+ring it goes outwards from its own distance. Better scores raise the limit on the
+way, and the search stops at the distance from which no vector can reach it.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from talentlake.llm.vector_places import BestHits, expand_hits, queries_and_clas
 
 PIVOTS = 8
 RINGS = 4
-STEP_ROWS = 2048
+STEP_ROWS = 1024
+BLOCK_QUERIES = 64
 RING = "place long, is_query boolean, id long, vector binary, distance double, enough double"
 
 
@@ -31,6 +33,40 @@ def quantised(vectors: np.ndarray, scale: int) -> np.ndarray:
     return np.floor(scale * vectors)
 
 
+def distance_steps(radius: np.ndarray) -> list[np.ndarray]:
+    """The positions of vectors by their distance to the pivot, in steps of STEP_ROWS."""
+    order = np.argsort(radius, kind="stable")
+    return np.split(order, range(STEP_ROWS, len(order), STEP_ROWS))
+
+
+def compare_outwards(best: BestHits, vectors_held: pa.Table, vectors_asked: pa.Table, kept: int, scale: int) -> None:
+    """Hold each query against the vectors of a ring, those at about its own distance
+    to the pivot first, until no other can be among its ``kept`` best."""
+    both = quantised(stacked([*vectors_asked["vector"].to_pylist(), *vectors_held["vector"].to_pylist()]), scale)
+    wanted, own = both[:vectors_asked.num_rows], both[vectors_asked.num_rows:]
+    ids, asking = vectors_held["id"].to_numpy(), vectors_asked["id"].to_numpy()
+    radius, distance = vectors_held["distance"].to_numpy(), vectors_asked["distance"].to_numpy()
+    enough = vectors_asked["enough"].to_numpy(zero_copy_only=False).astype(float)
+    best_known = np.full((len(wanted), kept), -np.inf)
+    squares, longest = np.linalg.norm(wanted, axis=1) ** 2, (np.linalg.norm(own, axis=1) ** 2).max()
+    steps = distance_steps(radius)
+    low, high = (np.array([radius[step[end]] for step in steps]) for end in (0, -1))
+    by_distance = np.argsort(distance, kind="stable")
+    for block in np.split(by_distance, range(BLOCK_QUERIES, len(by_distance), BLOCK_QUERIES)):
+        away = np.maximum(0, np.maximum(low - distance[block[-1]], distance[block[0]] - high))
+        for number in np.argsort(away, kind="stable"):
+            limit = np.fmax(enough[block], best_known[block].min(axis=1))
+            if (squares[block] + longest - away[number] ** 2 < 2 * limit - 1).all():
+                break  # every step further out is bounded lower still
+            gap = np.maximum(0, np.maximum(low[number] - distance[block], distance[block] - high[number]))
+            going = block[squares[block] + longest - gap ** 2 >= 2 * limit - 1]
+            if len(going):
+                scores = wanted[going] @ own[steps[number]].T
+                best.add(asking[going], ids[steps[number]], scores)
+                known = np.concatenate([best_known[going], scores], axis=1)
+                best_known[going] = np.partition(known, -kept, axis=1)[:, -kept:]
+
+
 def best_products(vectors: DataFrame, is_query: str, neighbours: int = 5, column: str = "embedding", scale: int = 256,
                   pivots: int = PIVOTS, rings: int = RINGS) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` (long): for each row that meets
@@ -75,20 +111,7 @@ def best_products(vectors: DataFrame, is_query: str, neighbours: int = 5, column
     asked = index.join(queries.select(F.col("query_class").alias("id")).distinct(), "id", "left_semi")
 
     def compare(best: BestHits, vectors_held: pa.Table, vectors_asked: pa.Table) -> None:
-        both = quantised(stacked([*vectors_asked["vector"].to_pylist(), *vectors_held["vector"].to_pylist()]), scale)
-        wanted, own = both[:vectors_asked.num_rows], both[vectors_asked.num_rows:]
-        ids, asking = vectors_held["id"].to_numpy(), vectors_asked["id"].to_numpy()
-        radius, distance = vectors_held["distance"].to_numpy(), vectors_asked["distance"].to_numpy()
-        enough = vectors_asked["enough"].to_numpy(zero_copy_only=False).astype(float)
-        lengths = (np.linalg.norm(wanted, axis=1) ** 2, np.linalg.norm(own, axis=1) ** 2)
-        order = np.argsort(radius, kind="stable")
-        for begin in range(0, len(order), STEP_ROWS):
-            step = order[begin:begin + STEP_ROWS]
-            gap = np.maximum(0, np.maximum(radius[step[0]] - distance, distance - radius[step[-1]]))
-            bound = (lengths[0] + lengths[1][step].max() - gap ** 2) / 2
-            open_queries = ~(bound < enough - 0.5)  # also where nothing is known yet
-            if open_queries.any():
-                best.add(asking[open_queries], ids[step], wanted[open_queries] @ own[step].T)
+        compare_outwards(best, vectors_held, vectors_asked, neighbours + 1, scale)
 
     home = asked.select("place", F.lit(True).alias("is_query"), "id", "vector", "distance", F.lit(None).cast("double").alias("enough"))
     first = stored(search_places(split_places(held, home), neighbours + 1, compare), "first-ring")

@@ -70,11 +70,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the token ids of all documents to shard files and describe each
-    document from what the files hold."""
-    shards = id_shards.write_shards(table(spark, folder, "documents"), scratch_path(spark, f"token-ids-{uuid.uuid4().hex}"),
-                                    vocabulary("word_bpe_49k.json"))
-    return id_shards.read_shards(shards).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    """Write the token ids of all documents to shard files, look every document up
+    in them by its id and describe what was found."""
+    docs = table(spark, folder, "documents")
+    shards = id_shards.write_shards(docs, scratch_path(spark, f"token-ids-{uuid.uuid4().hex}"), vocabulary("word_bpe_49k.json"))
+    return id_shards.look_up(shards, docs).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

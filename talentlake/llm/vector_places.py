@@ -4,11 +4,13 @@ the queries sent there.
 
 Equal vectors are searched once, by the smallest ids that have them. Places with
 many vectors are split into segments of bounded size, each of which gets the
-place's queries. Each task returns its best hits per query only.
+place's queries. A task holds one segment and a block of queries at a time, and
+returns its best hits per query only.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from talentlake.llm.stored import stored
 
 SEGMENT_ROWS = 16_384
+QUERY_ROWS = 1_024
 MERGED_AT_ONCE = 1 << 21
 PLACED = "place long, is_query boolean, id long, vector binary"
 HITS = "query_class long, class_id long, score double"
@@ -92,6 +95,10 @@ class BestHits:
             self._parts = [self.merged()]
             self._size = len(self._parts[0][0])
 
+    def full(self) -> bool:
+        """Whether there are so many queries that their hits alone reach the limit for merging."""
+        return self._size > MERGED_AT_ONCE // 2
+
     def merged(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if not self._parts:
             return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
@@ -106,34 +113,52 @@ class BestHits:
         return query[top], found[top], score[top]
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in pieces of at most QUERY_ROWS, each with vectors or queries of one place only."""
+    for batch in batches:
+        changes = (np.diff(batch.column(0).to_numpy()) != 0) | np.diff(batch.column(1).to_numpy(zero_copy_only=False))
+        cuts = [0, *(np.flatnonzero(changes) + 1).tolist(), batch.num_rows]
+        for begin, end in itertools.pairwise(cuts):
+            for at in range(begin, end, QUERY_ROWS):
+                yield batch.slice(at, min(QUERY_ROWS, end - at))
+
+
+def _hit_lists(best: BestHits) -> pa.RecordBatch:
+    query, found, score = best.merged()
+    starts = np.flatnonzero(np.diff(query, prepend=query[:1] - 1))
+    ends = pa.array(np.append(starts, len(query)).astype(np.int32))
+    return pa.RecordBatch.from_arrays([pa.array(query[starts]), pa.ListArray.from_arrays(ends, pa.array(found)),
+                                       pa.ListArray.from_arrays(ends, pa.array(score))], ["query_class", "class_ids", "scores"])
+
+
 def search_places(placed: DataFrame, kept: int, compare: Callable[[BestHits, pa.Table, pa.Table], None]) -> DataFrame:
     """Run ``compare(best, vectors, queries)`` for every place that has both, and
     return the ``kept`` best hits per query over all places as ``HITS``."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best, waiting = BestHits(kept), []
-
-        def finish() -> None:
-            table = pa.Table.from_batches(waiting)
-            n_vectors = table.num_rows - int(np.count_nonzero(table["is_query"].to_numpy()))
-            if 0 < n_vectors < table.num_rows:
-                compare(best, table.slice(0, n_vectors), table.slice(n_vectors))
-            waiting.clear()
-
-        for batch in batches:
-            places = batch.column(0).to_numpy()
-            cuts = np.flatnonzero(np.diff(places)) + 1
-            for begin, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(places)]):
-                if waiting and waiting[-1].column(0)[0].as_py() != places[begin]:
-                    finish()
-                if end > begin:
-                    waiting.append(batch.slice(begin, end - begin))
-        if waiting:
-            finish()
-        query, found, score = best.merged()
-        starts = np.flatnonzero(np.diff(query, prepend=query[:1] - 1))
-        ends = pa.array(np.append(starts, len(query)).astype(np.int32))
-        yield pa.RecordBatch.from_arrays([pa.array(query[starts]), pa.ListArray.from_arrays(ends, pa.array(found)),
-                                          pa.ListArray.from_arrays(ends, pa.array(score))], ["query_class", "class_ids", "scores"])
+        best, place = BestHits(kept), None
+        held, asked = [], []  # the vectors of the place at hand, which come first, and a block of its queries
+
+        def finish_block() -> None:
+            if held and asked:
+                compare(best, pa.Table.from_batches(held), pa.Table.from_batches(asked))
+            asked.clear()
+
+        for part in _parts(batches):
+            if part.column(0)[0].as_py() != place:
+                finish_block()
+                held.clear()
+                place = part.column(0)[0].as_py()
+            if not part.column(1)[0].as_py():
+                held.append(part)
+                continue
+            asked.append(part)
+            if sum(block.num_rows for block in asked) >= QUERY_ROWS:
+                finish_block()
+                if best.full():
+                    yield _hit_lists(best)
+                    best = BestHits(kept)
+        finish_block()
+        yield _hit_lists(best)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = BestHits(kept)

@@ -8,6 +8,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -75,7 +76,7 @@ def test_perfect_hash_fills_all_slots():
 
 def test_shards_give_back_all_ids_and_find_them_by_key(spark, odd_docs, tmp_path):
     shards = id_shards.write_shards(odd_docs, str(tmp_path / "ids"), WORD)
-    rows = id_shards.read_shards(shards).orderBy("start").collect()
+    rows = id_shards.look_up(shards, odd_docs).orderBy("start").collect()
     ids = [r["doc_id"] for r in rows]
     assert ids == sorted(ids, key=lambda i: (i is not None, i or 0)) and len(ids) == len(ODD_TEXTS) + 3
     assert [r["start"] for r in rows] == [0, *itertools.accumulate(r["n_tokens"] for r in rows)][:-1]
@@ -84,12 +85,32 @@ def test_shards_give_back_all_ids_and_find_them_by_key(spark, odd_docs, tmp_path
         assert np.frombuffer(r["ids"], "<u4").tolist() == encoded(WORD, text) + [1]
     keys = spark.createDataFrame([(3,), (11,), (999,), (-5,), (None,)], "doc_id long")
     found = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in id_shards.look_up(shards, keys).collect()}
-    assert found == {i: encoded(WORD, ODD_TEXTS[i]) + [1] for i in (3, 11)}
+    assert found == {i: encoded(WORD, ODD_TEXTS[i]) + [1] for i in (3, 11)} | {None: encoded(WORD, "no id here") + [1]}
+
+
+def test_all_documents_of_a_repeated_id_are_found(spark, tmp_path):
+    rows = [(i // 3, f"text {i}") for i in range(60)] + [(None, "a"), (None, "b c")]
+    shards = id_shards.write_shards(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), str(tmp_path / "ids"), WORD)
+    keys = spark.createDataFrame([(4,), (4,), (7,), (None,), (50,)], "doc_id long")
+    found = sorted((r["doc_id"] or 0, np.frombuffer(r["ids"], "<u4").tolist()) for r in id_shards.look_up(shards, keys).collect())
+    assert found == sorted((i or 0, encoded(WORD, text) + [1]) for i, text in rows if i in (4, 7, None))
+
+
+def test_look_ups_follow_the_stored_hash(tmp_path):
+    path = str(tmp_path / "shard.bin")
+    keys, lengths = [None, 5, 5, 9, 12], [1, 2, 1, 3, 1]
+    with pa.OSFile(path, "wb") as out:
+        out.write(np.arange(8, dtype="<u2").tobytes())
+        id_shards._write_index(out, keys, lengths, "<u2")
+    shard = id_shards.Shard(path)
+    assert shard.rows_of(np.array([5, 6, 12])).tolist() == [1, 2, 4]
+    shard._fingerprints = shard._fingerprints + np.uint32(1)  # without its fingerprint no key is accepted
+    assert shard.rows_of(np.array([5, 6, 12])).tolist() == []
 
 
 def test_shards_of_an_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert id_shards.read_shards(id_shards.write_shards(docs, str(tmp_path / "ids"), WORD)).count() == 0
+    assert id_shards.look_up(id_shards.write_shards(docs, str(tmp_path / "ids"), WORD), docs).count() == 0
 
 
 def test_edited_trees_count_like_the_whole_text():
@@ -271,6 +292,15 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mixed_documents(docs).count() == got["copies"].sum()
 
 
+def test_the_odds_of_a_document_grow_with_its_words(spark):
+    docs = spark.createDataFrame([(i, "w " * (10 if i % 2 else 40), "ab"[i % 4 // 2]) for i in range(8000)], "doc_id long, text string, source string")
+    got = mixing.mix(docs).toPandas()
+    for _, own in got.groupby("source"):
+        extra = own["copies"] - own["copies"].min()
+        odds = [share / (1 - share) for share in (extra[own["size"] == size].mean() for size in (10, 40))]
+        assert 3 < odds[1] / odds[0] < 5.3
+
+
 def test_mixing_an_empty_table(spark):
     assert mixing.mix(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
 

@@ -3,10 +3,13 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from talentlake.llm import pivot_search
 from talentlake.llm.hash_search import nearest_vectors
 from talentlake.llm.pivot_search import best_products
+from talentlake.llm.vector_places import BestHits
 
 
 def brute_force(rows, is_query, neighbours, quantise):
@@ -66,6 +69,33 @@ def test_pivot_search_is_exact(vectors):
     assert answers(best_products(vectors, "vec_id % 50 = 0")) == want
 
 
+def test_pivot_search_stops_where_no_vector_can_be_better(spark, monkeypatch):
+    """Vectors made up for the test: equally long, in tight groups, so that most are far from a query."""
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((40, 8))
+    values = centres[np.arange(4000) % 40] + rng.standard_normal((4000, 8)) * 0.01
+    rows = [(i, (v / np.linalg.norm(v)).tolist()) for i, v in enumerate(values)]
+    monkeypatch.setattr(pivot_search, "STEP_ROWS", 50)
+    asked, held = (pa.table({"id": [i for i, _ in some], "vector": [np.array(v).tobytes() for _, v in some]}) for some in (rows[::50], rows))
+    pivot = np.floor(256 * np.array(rows[7][1]))
+    near = lambda some: np.linalg.norm(np.floor(256 * np.array([v for _, v in some])) - pivot, axis=1)
+    asked = asked.append_column("distance", pa.array(near(rows[::50]))).append_column("enough", pa.array([None] * 80, pa.float64()))
+    held = held.append_column("distance", pa.array(near(rows)))
+    compared = []
+
+    class Counting(BestHits):
+        def add(self, queries, ids, scores):
+            compared.append(scores.size)
+            super().add(queries, ids, scores)
+
+    best = Counting(6)
+    pivot_search.compare_outwards(best, held, asked, 6, 256)
+    assert sum(compared) < 80 * 4000 / 2
+    query, found, _ = best.merged()
+    want = brute_force(rows, lambda i: i % 50 == 0, 5, True)
+    assert all([i for i in found[query == q].tolist() if i != q][:5] == [i for i, _ in want[q]] for q in want)
+
+
 @pytest.mark.parametrize("search, quantise", [(nearest_vectors, False), (best_products, True)])
 def test_odd_vectors(spark, search, quantise):
     """Vectors made up for the test: clusters, many equal ones, and some that take no part."""
