@@ -58,8 +58,7 @@ class WordCachedTokenizer:
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        added = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._whole = re.compile("|".join([_UNSAFE_GAP.pattern, *added]))
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._normalizer, self._splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         self._model = self._tokenizer.model
         self.vocabulary_size = self._tokenizer.get_vocab_size(with_added_tokens=True)
@@ -71,27 +70,30 @@ class WordCachedTokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of ``text`` as unsigned 32-bit integers."""
-        if self._whole.search(text):
+        if self._needs_whole(text):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
         first, *rest = text.split(" ")
         return np.frombuffer(self._chunks[first] + b"".join(map(self._after_space.__getitem__, rest)), dtype="<u4")
 
     def count(self, text: str) -> int:
         """Number of ids of ``text``."""
-        if not text or " " in text[1:] or self._whole.search(text):
+        if not text or " " in text[1:] or self._needs_whole(text):
             return len(self.encode(text))
         return len(self._known(text)) // 4
 
+    def _needs_whole(self, text: str) -> bool:
+        return _UNSAFE_GAP.search(text) is not None or any(token in text for token in self._added)
+
     def _encode_chunk(self, chunk: str) -> bytes:
+        word = chunk[1:] if chunk.startswith(" ") else chunk
+        if word.isalpha() and (word.isascii() or max(word) < _FIRST_SPECIAL_LETTER):  # a run of letters is one piece, letter by letter
+            return self._encode_piece((self._space if word is not chunk else "") + word.translate(self._letters))
         line_end = chunk.find("\n", 1)
         if line_end > 0 and not chunk[line_end - 1].isspace() and chunk[line_end + 1:line_end + 2].isalpha():
             return self._known(chunk[:line_end]) + self._chunks["\n"] + self._chunks[chunk[line_end + 1:]]
         body = chunk.rstrip(_MARKS)
         if body and body != chunk and body[-1].isalpha() and body[-1] < _FIRST_SPECIAL_LETTER:  # marks are encoded apart from it
             return self._known(body) + self._chunks[chunk[len(body):]]
-        word = chunk[1:] if chunk.startswith(" ") else chunk
-        if word.isalpha() and max(word) < _FIRST_SPECIAL_LETTER:  # a run of letters is one piece, letter by letter
-            return self._encode_piece((self._space if word is not chunk else "") + word.translate(self._letters))
         return b"".join([self._pieces[piece] for piece in self._split(chunk)])
 
     def _known(self, chunk: str) -> bytes:
