@@ -177,4 +177,4 @@ def look_up(shards: DataFrame, keys: DataFrame) -> DataFrame:
                 yield from _documents(shard, shard.rows_of(wanted[home == place]), before[keyed[place]])
 
     keys = keys.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    return keys.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(find, DOCUMENTS)
+    return keys.repartitionByRange(max(1, len(listed)), "doc_id").sortWithinPartitions("doc_id").mapInArrow(find, DOCUMENTS)
