@@ -13,10 +13,13 @@ from talentlake.sources.feeds import read_feed
 
 
 def attendance(spark: SparkSession, root: str) -> DataFrame:
-    """One row per employee and day: the last export, corrections included."""
+    """One row per employee and day: the last export, corrections included.
+
+    Rows are dealt by employee before they are sorted: no task sorts a whole file,
+    and what follows per employee needs no other shuffle."""
     hours = ["hours_worked", "overtime_hours", "leave_hours"]
     rows = read_feed(spark, root, "attendance_records").select("employee_id", "work_date", "exported_at", *hours)
-    return latest_per_key(rows, ["employee_id", "work_date"],
+    return latest_per_key(rows.repartition("employee_id"), ["employee_id", "work_date"],
                           [F.col("exported_at").desc(), *[F.col(c).desc() for c in hours]]).drop("exported_at")
 
 

@@ -5,7 +5,7 @@ import datetime as dt
 from collections import Counter
 from decimal import Decimal
 
-from talentlake.metrics import audits
+from talentlake.metrics import audits, operations
 from talentlake.plans import governance
 
 D, T = dt.date, dt.datetime
@@ -23,6 +23,22 @@ def test_working_time_above_the_limits(spark):
         ("E3", "overtime_per_month", D(2025, 5, 1), Decimal("40.5")), ("E4", "overtime_per_year", D(2025, 1, 1), Decimal(220))}
 
 
+def test_attendance_is_shuffled_once(spark, tmp_path, capsys):
+    rows = [("E1", D(2025, 1, 1), T(2025, 1, 2), 13.0, 0.0, None), ("E1", D(2025, 1, 1), T(2025, 1, 3), 8.0, 1.0, None),
+            ("E1", D(2025, 1, 2), T(2025, 1, 3), 12.5, 0.0, None), ("E2", D(2025, 1, 1), T(2025, 1, 3), None, None, 8.0)]
+    columns = "employee_id string, work_date date, exported_at timestamp, hours_worked decimal(4,2), overtime_hours decimal(4,2), leave_hours decimal(4,2)"
+    rows = [(*row[:3], *[None if x is None else Decimal(x) for x in row[3:]]) for row in rows]
+    spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/attendance_records.parquet")
+    limits, summary = audits.check_working_time_limits(spark, str(tmp_path)), operations.attendance_summary(spark, str(tmp_path))
+    for df in limits, summary:
+        capsys.readouterr()
+        df.explain()
+        assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert [tuple(r) for r in limits.collect()] == [("E1", "hours_per_day", D(2025, 1, 2), Decimal("12.5"))]
+    assert {(r.employee_id, r.hours_worked, r.leave_hours, r.days_recorded) for r in summary.collect()} == {
+        ("E1", Decimal("20.5"), 0, 2), ("E2", 0, 8, 1)}
+
+
 def test_access_after_exit(spark):
     events = spark.createDataFrame([
         (1, T(2025, 1, 1), "E1", "exit", D(2025, 3, 1), "A"), (2, T(2025, 3, 10), "E1", "exit", D(2025, 3, 5), "A"),
