@@ -41,7 +41,9 @@ def working_time_limits(attendance: DataFrame, hours_per_day: float = DAILY_HOUR
                        measure("days_in_a_row", days_in_a_row, F.col("run"), F.when(worked == 1, day), worked),
                        measure("overtime_per_month", overtime_per_month, month, month, F.col("overtime")),
                        measure("overtime_per_year", overtime_per_year, year, year, F.col("overtime")))
-    sums = days.select("employee_id", F.inline(measures)).groupBy("employee_id", "limit_name", "allowed", "period").agg(
+    # A day is a row of its own, so only days above the limit need to be grouped; zeros add nothing to a sum.
+    counting = (F.col("value") != 0) & ((F.col("limit_name") != "hours_per_day") | (F.col("value") > F.col("allowed")))
+    sums = days.select("employee_id", F.inline(measures)).filter(counting).groupBy("employee_id", "limit_name", "allowed", "period").agg(
         F.min("start").alias("period_start"), F.sum("value").cast("decimal(14,2)").alias("measured"))
     return sums.filter("measured > allowed").select("employee_id", "limit_name", "period_start", "measured")
 
