@@ -127,17 +127,18 @@ PARENTS = {"department": ("org_units", "department_id"), "position": ("job_posit
 def check_foreign_keys(feeds: Feeds) -> DataFrame:
     """Orphan values per reference.
 
-    All references of a feed are counted per value in one scan, so only
-    distinct values meet the ids of all parents, in one anti-join."""
+    All references of a feed are read in one scan and those of all feeds counted
+    together, so a task holds one table of counts, and only distinct values meet
+    the ids of all parents, in one anti-join."""
     ids = _union([getattr(feeds, table).select(F.lit(kind).alias("of"), F.col(column).alias("id")) for kind, (table, column) in PARENTS.items()]).distinct()
-    counts = []
+    used = []
     for table in dict.fromkeys(table for table, _, _ in FOREIGN_KEYS):
         references = F.array(*[F.struct(F.lit(f"{table}.{column}").alias("reference"), F.lit(kind).alias("kind"), F.col(column).alias("value"))
                                for of, column, kind in FOREIGN_KEYS if of == table])
-        each = getattr(feeds, table).select(F.inline(references)).where("value is not null")
-        counts.append(each.groupBy("reference", "kind", "value").agg(F.count(F.lit(1)).alias("row_count")))
+        used.append(getattr(feeds, table).select(F.inline(references)).where("value is not null"))
+    counts = _union(used).groupBy("reference", "kind", "value").agg(F.count(F.lit(1)).alias("row_count"))
     orphan = (F.col("kind") == F.col("of")) & (F.col("value") == F.col("id"))
-    return _union(counts).join(ids, orphan, "left_anti").select("reference", "value", "row_count")
+    return counts.join(ids, orphan, "left_anti").select("reference", "value", "row_count")
 
 
 # ------------------------------------------------------------------ unique keys

@@ -4,9 +4,10 @@ import calendar
 import datetime as dt
 from collections import Counter
 from decimal import Decimal
+from types import SimpleNamespace
 
 from talentlake.metrics import audits, operations
-from talentlake.plans import governance
+from talentlake.plans import governance, quality
 
 D, T = dt.date, dt.datetime
 EVENTS = "event_id long, recorded_at timestamp, employee_id string, event_type string, effective_date date, department_id string"
@@ -39,6 +40,19 @@ def test_attendance_is_shuffled_once(spark, tmp_path, capsys):
         ("E1", Decimal("20.5"), 0, 2), ("E2", 0, 8, 1)}
 
 
+def test_references_are_counted_together(spark, capsys):
+    columns = {}
+    for table, column in [key[:2] for key in quality.FOREIGN_KEYS] + list(quality.PARENTS.values()):
+        columns.setdefault(table, {})[column] = "known"
+    columns["policy_sales"]["agent_id"] = "gone"
+    feeds = SimpleNamespace(**{table: spark.createDataFrame([tuple(row.values())] * 2, list(row)) for table, row in columns.items()})
+    orphans = quality.check_foreign_keys(feeds)
+    capsys.readouterr()
+    orphans.explain()
+    assert capsys.readouterr().out.count("HashAggregate(") == 4  # counts and parents' ids, each before and after a shuffle
+    assert [tuple(r) for r in orphans.collect()] == [("policy_sales.agent_id", "gone", 2)]
+
+
 def test_access_after_exit(spark):
     events = spark.createDataFrame([
         (1, T(2025, 1, 1), "E1", "exit", D(2025, 3, 1), "A"), (2, T(2025, 3, 10), "E1", "exit", D(2025, 3, 5), "A"),
