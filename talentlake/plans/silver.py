@@ -33,8 +33,9 @@ def replay_extracts(spark: SparkSession, bronze: str, folder: str, now: dt.datet
     them in the place of their employees' records in the silver table in ``folder``.
 
     Only files that hold one of these employees are written anew."""
-    records = clean_employee_records(landing.read_bronze_extracts(spark, bronze, days).drop("year", "month", "day"))
-    replayed, stored = records.select("employee_id"), changes.read_table(spark, folder, with_files=True)
+    landed = landing.read_bronze_extracts(spark, bronze, days)
+    records = clean_employee_records(landed.drop("year", "month", "day"))
+    replayed, stored = landed.select("employee_id"), changes.read_table(spark, folder, with_files=True)
     files = changes.files_of(stored.join(replayed, "employee_id", "left_semi"))
     others = stored.where(F.col(changes.FILE).isin(files)).join(replayed, "employee_id", "left_anti").drop(changes.FILE)
     changes.replace_files(spark, folder, files, others.unionByName(records), now, "replay")

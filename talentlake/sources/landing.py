@@ -20,7 +20,6 @@ from talentlake.sources import schemas
 
 CORRUPT = "_corrupt_record"
 BRONZE_PARTITIONS = ["source_system", "year", "month", "day"]
-LANDING_SALT = 4
 
 
 class SchemaMismatch(ValueError):
@@ -48,10 +47,9 @@ def land_hris_extracts(spark: SparkSession, source: str, bronze: str) -> str:
     """Land employee extracts in bronze, partitioned by source system and
     UTC extract day; rerunning a day replaces only that day's partitions."""
     df = with_extract_day(read_declared(spark, source, schemas.HRIS_EMPLOYEES))
-    # cluster rows by partition so each day is written by few tasks (few
-    # files); a salt spreads a very large source-day over several tasks
-    salt = F.pmod(F.xxhash64("record_id"), F.lit(LANDING_SALT))
-    (df.repartition(*BRONZE_PARTITIONS, salt).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # rows of a source and day go into one file; only a very large day is
+    # spread over several tasks
+    (df.hint("rebalance", *BRONZE_PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*BRONZE_PARTITIONS).parquet(bronze))
     return bronze
 
