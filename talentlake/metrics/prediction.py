@@ -12,10 +12,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,13 +104,23 @@ def flight_risk_score(wh: Warehouse, cutoff: str = "2024-12-31", windows: int =
                                            F.col("employee_id") == F.col("_x"), "left")
         rows = rows.withColumn("label", F.coalesce(F.col("_left"), F.lit(0.0))).drop("_x", "_left")
         train = rows if train is None else train.unionByName(rows)
-    pipeline = Pipeline(stages=[
+    return score(features_on(wh, cutoff), risk_model().fit(train))
+
+
+def risk_model() -> Pipeline:
+    return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=False, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)])
-    model = pipeline.fit(train)
-    scored = model.transform(features_on(wh, cutoff))
-    return scored.select("employee_id", vector_to_array("probability")[1].alias("risk"))
+
+
+def score(rows: DataFrame, model: PipelineModel) -> DataFrame:
+    """Each employee's risk under the fitted model, as a plain expression of its
+    weights: tasks then need ten numbers instead of the model and all it refers to."""
+    _, scaler, regression = model.stages
+    weights = [float(w / s) if s > 0 else 0.0 for w, s in zip(regression.coefficients, scaler.std)]
+    margin = sum((F.col(name) * w for name, w in zip(FEATURES, weights)), F.lit(float(regression.intercept)))
+    return rows.select("employee_id", (1 / (1 + F.exp(-margin))).alias("risk"))
 
 
 def performance_prediction(wh: Warehouse, cutoff: str = "2025-01-01", target: str = "2025-12-15") -> DataFrame:

@@ -4,6 +4,7 @@ rank actual leavers above stayers."""
 import os
 import tempfile
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -79,3 +80,15 @@ def test_rating_line_matches_hand_fit(spark, small_dir):
         slope, icpt = np.polyfit([x for x, _ in pts], [y for _, y in pts], 1)
         want = min(5.0, max(1.0, icpt + slope * (dt.date(2025, 12, 15) - dt.date(2025, 1, 1)).days))
         assert abs(got[emp] - want) < 1e-6
+
+
+def test_risk_is_the_probability_of_the_model(spark, capsys):
+    rows = [(f"E{i}", *[float((i * k) % 7) for k in range(1, len(prediction.FEATURES))], 1.0, float(i % 3 == 0)) for i in range(40)]
+    rows = spark.createDataFrame(rows, ["employee_id", *prediction.FEATURES, "label"])
+    model = prediction.risk_model().fit(rows)
+    expected = {r.employee_id: r.probability[1] for r in model.transform(rows).collect()}
+    scored = prediction.score(rows, model)
+    capsys.readouterr()
+    scored.explain()
+    assert "UDF" not in capsys.readouterr().out
+    assert {r.employee_id: r.risk for r in scored.collect()} == pytest.approx(expected)
