@@ -14,6 +14,7 @@ from talentlake.metrics.reporting import calendar_dimension
 from talentlake.plans import channels, facts, incremental, quality, silver
 from talentlake.plans import snapshot as snap
 from talentlake.plans.warehouse import Warehouse
+from talentlake.session import measured_broadcasts
 from talentlake.sources import landing
 
 
@@ -25,7 +26,11 @@ def load_warehouse(spark: SparkSession, root: str, target: str, now: dt.datetime
     Employee extracts are landed and validated first. An issue of a rule that is
     not ``tolerated`` stops the load with ``quality.BatchRejected`` before any
     silver or gold table is written; the log says which records to mend."""
-    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    with measured_broadcasts(spark):
+        return _load(spark, root, target, now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), tolerated)
+
+
+def _load(spark: SparkSession, root: str, target: str, now: dt.datetime, tolerated: Sequence[str]) -> DataFrame:
     written: list[tuple[str, str, str]] = []
 
     def put(layer: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
