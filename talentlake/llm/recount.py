@@ -88,20 +88,40 @@ def _is_safe_cut(text: str, position: int) -> bool:
     return position >= len(text) or (text[position] == " " and position > 0 and not text[position - 1].isspace())
 
 
+def _with_trees(batches: Iterator[pa.RecordBatch], tokenizer_path: str) -> Iterator[pa.RecordBatch]:
+    tokenizer = load_tokenizer(tokenizer_path)
+    for batch in small(batches):
+        at = batch.schema.get_field_index("text")
+        trees = [TokenTree(text or "", tokenizer) for text in batch.column(at).to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array([t.sums.tobytes() for t in trees], pa.binary()),
+             pa.array([t.tokens for t in trees], pa.int64())], [*batch.schema.names, "token_tree", "n_tokens"])
+
+
+def _edited(batches: Iterator[pa.RecordBatch], tokenizer_path: str) -> Iterator[pa.RecordBatch]:
+    tokenizer = load_tokenizer(tokenizer_path)
+    for batch in small(batches):
+        columns = dict(zip(batch.schema.names, batch.columns))
+        edited = []
+        for text, sums, edits in zip(*[columns[c].to_pylist() for c in ("text", "token_tree", "edits")]):
+            tree = TokenTree(text or "", tokenizer, np.frombuffer(sums, np.int32).reshape(2, -1).copy())
+            for change in edits or ():
+                if change is not None and change["start"] is not None:
+                    start = change["start"]
+                    tree.replace(start, start if change["end"] is None else change["end"], change["replacement"] or "")
+            edited.append(tree)
+        columns |= {"text": pa.array([t.text for t in edited], pa.string()),
+                    "token_tree": pa.array([t.sums.tobytes() for t in edited], pa.binary()),
+                    "n_tokens": pa.array([t.tokens for t in edited], pa.int64()),
+                    "encoded_chars": pa.array([t.encoded_chars for t in edited], pa.int64())}
+        yield pa.RecordBatch.from_pydict(columns)
+
+
 def build_trees(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """All columns of ``docs`` with ``token_tree`` (binary) and ``n_tokens``; a
     null text counts as empty. Columns of these names are replaced."""
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_path)
-        for batch in small(batches):
-            at = batch.schema.get_field_index("text")
-            trees = [TokenTree(text or "", tokenizer) for text in batch.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([t.sums.tobytes() for t in trees], pa.binary()),
-                 pa.array([t.tokens for t in trees], pa.int64())], [*batch.schema.names, "token_tree", "n_tokens"])
-
     docs = docs.drop("token_tree", "n_tokens")
-    return docs.mapInArrow(build, StructType([
+    return docs.mapInArrow(lambda batches: _with_trees(batches, tokenizer_path), StructType([
         *docs.schema.fields, StructField("token_tree", BinaryType()), StructField("n_tokens", LongType())]))
 
 
@@ -114,23 +134,21 @@ def apply_edits(trees: DataFrame, tokenizer_path: str) -> DataFrame:
     Positions beyond the text are moved to its end. A null list, edit or
     start changes nothing; a null end inserts, a null replacement deletes.
     """
-    def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_path)
-        for batch in small(batches):
-            columns = dict(zip(batch.schema.names, batch.columns))
-            edited = []
-            for text, sums, edits in zip(*[columns[c].to_pylist() for c in ("text", "token_tree", "edits")]):
-                tree = TokenTree(text or "", tokenizer, np.frombuffer(sums, np.int32).reshape(2, -1).copy())
-                for change in edits or ():
-                    if change is not None and change["start"] is not None:
-                        start = change["start"]
-                        tree.replace(start, start if change["end"] is None else change["end"], change["replacement"] or "")
-                edited.append(tree)
-            columns |= {"text": pa.array([t.text for t in edited], pa.string()),
-                        "token_tree": pa.array([t.sums.tobytes() for t in edited], pa.binary()),
-                        "n_tokens": pa.array([t.tokens for t in edited], pa.int64()),
-                        "encoded_chars": pa.array([t.encoded_chars for t in edited], pa.int64())}
-            yield pa.RecordBatch.from_pydict(columns)
-
     trees = trees.drop("encoded_chars")
-    return trees.mapInArrow(edit, StructType([*trees.schema.fields, StructField("encoded_chars", LongType())]))
+    return trees.mapInArrow(lambda batches: _edited(batches, tokenizer_path),
+                            StructType([*trees.schema.fields, StructField("encoded_chars", LongType())]))
+
+
+def build_and_edit(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``build_trees`` and then ``apply_edits``, with the count in between as ``tokens_before``.
+
+    Both steps run in one Python worker: texts and trees are not sent back and
+    forth between them, and words encoded for a tree are known to its edits."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees = (batch.append_column("tokens_before", batch.column("n_tokens")) for batch in _with_trees(batches, tokenizer_path))
+        return _edited(trees, tokenizer_path)
+
+    docs = docs.drop("token_tree", "n_tokens", "tokens_before", "encoded_chars")
+    return docs.mapInArrow(run, StructType([
+        *docs.schema.fields, StructField("token_tree", BinaryType()), StructField("n_tokens", LongType()),
+        StructField("tokens_before", LongType()), StructField("encoded_chars", LongType())]))

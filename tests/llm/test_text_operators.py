@@ -139,6 +139,15 @@ def test_edits_encode_only_what_they_touch(spark, odd_docs):
     assert next(r for r in edited if r["doc_id"] == 14)["encoded_chars"] < 50
 
 
+def test_building_and_editing_in_one_worker_gives_the_same_rows(spark, odd_docs):
+    docs = odd_docs.withColumn("edits", F.array(F.struct(F.lit(2).alias("start"), F.lit(4).alias("end"), F.lit("new").alias("replacement"))))
+    once = recount.build_and_edit(docs, BYTE)
+    assert once._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    trees = recount.build_trees(docs, BYTE).withColumn("tokens_before", F.col("n_tokens"))
+    twice = recount.apply_edits(trees, BYTE).select(once.columns)
+    assert sorted(once.collect(), key=str) == sorted(twice.collect(), key=str)
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
