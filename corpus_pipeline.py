@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids in sequences of equal length, with the documents each one holds."""
-    return packing.sequences(packing.pack(docs, vocabulary("byte_bpe_50k.json")))
+    return packing.pack_sequences(docs, vocabulary("byte_bpe_50k.json"))
 
 
 STAGES = [

@@ -31,6 +31,14 @@ def test_stages_keep_the_columns_of_documents(spark, odd_dir):
     assert docs.count() > 0
 
 
+def test_packing_needs_one_python_worker_a_task(spark, odd_dir):
+    """Tasks with several Python steps in a row hold a worker, with its own memory, for each."""
+    packed = corpus_pipeline.pack_sequences(spark, queries.table(spark, odd_dir, "documents"), odd_dir)
+    plan = packed._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    steps = [i for i, line in enumerate(plan) if "MapInArrow" in line]
+    assert steps and all("MapInArrow" not in plan[i + 1] and "MapInArrow" not in plan[i + 2] for i in steps)
+
+
 def test_pipeline_runs_over_all_documents(spark, data_dir):
     sequences = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.01"))
     lengths = [r["length"] for r in sequences.orderBy("sequence_id").collect()]

@@ -64,9 +64,17 @@ def test_sequences_hold_the_pieces_in_order(odd_docs):
     assert all(len(r["ids"]) == 4 * r["length"] and sum(r["lengths"]) == r["length"] for r in got.values())
 
 
+def test_packing_sequences_in_one_worker_gives_the_same_rows(odd_docs):
+    once = packing.pack_sequences(odd_docs, BYTE, 64)
+    twice = packing.sequences(packing.pack(odd_docs, BYTE, 64), 64)
+    assert once.columns == twice.columns
+    assert sorted(once.collect(), key=str) == sorted(twice.collect(), key=str)
+
+
 def test_packing_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.sequences(packing.pack(docs, BYTE)).count() == 0
+    assert packing.pack_sequences(docs, BYTE).count() == 0
 
 
 def test_perfect_hash_fills_all_slots():
