@@ -10,7 +10,6 @@ the sums on the paths to the root. The root's sum is the document's count.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,6 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from talentlake.llm.batches import small
 from talentlake.llm.token_ids import WordCachedTokenizer, load_tokenizer
 
-_SAFE_CUT = re.compile(r"(?<=\S)(?= )")
 CHARS, TOKENS = 0, 1
 
 
@@ -32,11 +30,11 @@ class TokenTree:
     def __init__(self, text: str, tokenizer: WordCachedTokenizer, sums: np.ndarray | None = None):
         self._tokenizer, self.encoded_chars = tokenizer, 0
         if sums is None:
-            stretches = _SAFE_CUT.split(text)
-            width = 1 << max(0, len(stretches) - 1).bit_length()
+            stretches = tokenizer.count_stretches(text)
+            leaves = len(stretches[CHARS])
+            width = 1 << max(0, leaves - 1).bit_length()
             sums = np.zeros((2, 2 * width), dtype=np.int32)
-            sums[CHARS, width:width + len(stretches)] = [len(x) for x in stretches]
-            sums[TOKENS, width:width + len(stretches)] = [tokenizer.count(x) for x in stretches]
+            sums[:, width:width + leaves] = stretches
             while width > 1:
                 sums[:, width // 2:width] = sums[:, width:2 * width:2] + sums[:, width + 1:2 * width:2]
                 width //= 2
@@ -75,7 +73,7 @@ class TokenTree:
         region = edited[begin:stop + grown]
         leaves = self.sums[:, first:last + 1]
         leaves[:] = 0
-        leaves[:, 0] = len(region), sum(map(self._tokenizer.count, _SAFE_CUT.split(region)))
+        leaves[:, 0] = len(region), sum(self._tokenizer.count_stretches(region)[TOKENS])
         self.encoded_chars += len(region)
         low, high = first, last
         while low > 1:

@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 
 CACHE_ENTRIES = 200_000
 _UNSAFE_GAP = re.compile(r"\s ")
+_SAFE_CUT = re.compile(r"(?<=\S)(?= )")
 _FIRST_SPECIAL_LETTER = "\u0130"  # from here on, letters may change with their neighbours or become several
 _MARKS = ".,;:!?*%$#&|"
 
@@ -67,6 +68,7 @@ class WordCachedTokenizer:
         self._space = self._split(" a")[0][:-1]
         self._chunks, self._pieces = _Cache(self._encode_chunk), _Cache(self._encode_piece)
         self._after_space = _Cache(lambda word: self._encode_chunk(" " + word))  # saves building a string per word
+        self._counts = _Cache(self._count)
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of ``text`` as unsigned 32-bit integers."""
@@ -75,11 +77,22 @@ class WordCachedTokenizer:
         first, *rest = text.split(" ")
         return np.frombuffer(self._chunks[first] + b"".join(map(self._after_space.__getitem__, rest)), dtype="<u4")
 
-    def count(self, text: str) -> int:
-        """Number of ids of ``text``."""
-        if not text or " " in text[1:] or self._needs_whole(text):
-            return len(self.encode(text))
-        return len(self._known(text)) // 4
+    def count_stretches(self, text: str) -> tuple[list[int], list[int]]:
+        """Numbers of characters and of ids of the stretches of ``text``, which is cut
+        before every space that follows a visible character."""
+        if self._needs_whole(text):
+            stretches = _SAFE_CUT.split(text)
+            return list(map(len, stretches)), list(map(self._counts.__getitem__, stretches))
+        first, *rest = text.split(" ")
+        chars = [len(first), *[len(word) + 1 for word in rest]]
+        ids = [len(self._chunks[first]) // 4, *[len(x) // 4 for x in map(self._after_space.__getitem__, rest)]]
+        at = 1 if text.startswith(" ") else 0  # nothing stands before that space
+        return chars[at:], ids[at:]
+
+    def _count(self, stretch: str) -> int:
+        if not stretch or " " in stretch[1:] or self._needs_whole(stretch):
+            return len(self.encode(stretch))
+        return len(self._known(stretch)) // 4
 
     def _needs_whole(self, text: str) -> bool:
         return _UNSAFE_GAP.search(text) is not None or any(token in text for token in self._added)

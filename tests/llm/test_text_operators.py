@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from talentlake.llm import html_text, id_shards, line_templates, mixing, packing, perfect_hash, quality, recount, simhash
 from talentlake.llm.components import connected_components
-from talentlake.llm.token_ids import load_tokenizer
+from talentlake.llm.token_ids import WordCachedTokenizer, load_tokenizer
 
 BYTE, WORD = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "word_bpe_49k.json"))
 ODD_TEXTS = [None, "", " ", "  a  b \n c", "a\n b", "a ", "\n", "it's I'LL don't", "x<|endoftext|>y <|endoftext|>", "Ünï çóde ́x ΣΑΣ ς",
@@ -138,6 +138,16 @@ def test_edited_trees_count_like_the_whole_text():
                 assert tree.sums[0, 1] == len(text)
 
 
+def test_known_words_are_not_searched_for_special_strings(monkeypatch):
+    tokenizer, searched = WordCachedTokenizer(BYTE), []
+    search = tokenizer._needs_whole
+    monkeypatch.setattr(tokenizer, "_needs_whole", lambda text: searched.append(text) or search(text))
+    for text in ("some known words " * 300 + "end", " some  known words" * 300):
+        searched.clear()
+        assert recount.TokenTree(text, tokenizer).tokens == len(encoded(BYTE, text))
+        assert len(searched) < 10
+
+
 def test_edits_encode_only_what_they_touch(spark, odd_docs):
     edits = F.array(F.struct(F.lit(2).alias("start"), F.lit(4).alias("end"), F.lit("new").alias("replacement")), F.lit(None))
     edited = recount.apply_edits(recount.build_trees(odd_docs, BYTE).withColumn("edits", edits), BYTE).collect()
